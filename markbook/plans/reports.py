@@ -13,7 +13,8 @@ from markbook.functions.money import dec, div0, round_to
 def book_pnl_unrounded(fact: DataFrame) -> DataFrame:
     """Per book, currency and day: exact sums and the day-on-day PnL, before rounding.
 
-    The difference runs per book over days then currencies, on the
+    The difference runs per book over days then currencies (a NULL
+    currency last), on the
     aggregate (one row per book, currency and day), so each window
     partition is bounded by the date range.
     """
@@ -22,7 +23,7 @@ def book_pnl_unrounded(fact: DataFrame) -> DataFrame:
         F.sum("cumulative_cash").alias("cumulative_cash"),
         F.sum("pnl").alias("pnl"),
     )
-    w = Window.partitionBy("book").orderBy("position_date", "currency")
+    w = Window.partitionBy("book").orderBy("position_date", F.col("currency").asc_nulls_last())
     return sums.withColumn("daily_pnl", F.col("pnl") - F.lag("pnl").over(w))
 
 

@@ -10,7 +10,11 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         shuffle_partitions=4,
-        conf={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))},
+        conf={
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.driver.memory": "6g",
+            "spark.driver.maxResultSize": "2g",
+        },
     )
     yield session
     session.stop()
