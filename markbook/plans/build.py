@@ -9,12 +9,14 @@ lets every later step start from stored data.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.config import PipelineConfig
-from markbook.plans import core, reports, staging
+from markbook.operators.bounds import max_value
+from markbook.plans import checks, core, reports, restatements, staging
 from markbook.session import new_run_folder
 from markbook.sources.tables import Tables
 
@@ -121,3 +123,70 @@ class Build:
     @cached_property
     def feed_completeness(self) -> DataFrame:
         return reports.feed_completeness(self.daily_prices)
+
+    # bounds
+    @cached_property
+    def last_market_day(self):
+        """The calendar's newest day, fetched once and used as a literal."""
+        return max_value(self.calendar, "date_day")
+
+    # restatements
+    @cached_property
+    def price_restatements(self) -> DataFrame:
+        return restatements.price_restatements(self.stock_prices, self.tables.daily_price_store, self.cfg.restatement_check_days)
+
+    @cached_property
+    def restatement_depth(self) -> DataFrame:
+        return restatements.restatement_depth(self.price_restatements)
+
+    # declared checks
+    def declared_checks(self) -> dict[str, DataFrame]:
+        return {
+            "check_seed_books": checks.seed_books(self.tables.books),
+            "check_trade_versions_declared": checks.trade_versions_declared(self.trade_versions),
+            "check_price_rows_declared": checks.price_rows_declared(self.stock_prices),
+            "check_fx_declared": checks.fx_declared(self.fx_rates),
+            "check_live_trades_declared": checks.live_trades_declared(self.live_trades, self.tables.books, self.daily_prices),
+            "check_calendar_declared": checks.calendar_declared(self.daily_prices, self.calendar, self.securities, self.books),
+            "check_positions_declared": checks.positions_declared(self.daily_positions, self.filled_prices),
+            "check_pnl_fact_declared": checks.pnl_fact_declared(self.marked_positions, self.pnl_fact),
+            "check_price_history_declared": checks.price_history_declared(self.price_history),
+            "check_reports_declared": checks.reports_declared(self.book_pnl, self.position_exposure, self.cash_balance),
+            "check_feed_completeness_latest": checks.feed_completeness_latest(self.feed_completeness),
+        }
+
+    def source_freshness(self, now: dt.datetime | None = None) -> DataFrame:
+        return checks.source_freshness(self.spark, self.tables.price_series, self.tables.load_runs, now or utc_now())
+
+    def blocking_checks(self) -> dict[str, DataFrame]:
+        return {
+            "conflicting_replays": checks.conflicting_replays(self.tables.raw_trades),
+            "version_sequence": checks.version_sequence(self.trade_versions),
+            "currency_matches_book": checks.currency_matches_book(self.live_trades, self.books),
+            "trades_on_trading_days": checks.trades_on_trading_days(self.live_trades, self.calendar, self.last_market_day),
+            "exposure_shares": checks.exposure_shares(self.position_exposure, self.cfg.share_tolerance),
+            "finance_vs_treasury": checks.finance_vs_treasury(self.book_pnl, self.cash_balance, self.cfg.finance_treasury_tolerance),
+            "treasury_vs_trades": checks.treasury_vs_trades(self.live_trades, self.cash_balance, self.last_market_day, self.cfg.treasury_trades_tolerance),
+        }
+
+    def warning_checks(self) -> dict[str, DataFrame]:
+        return {
+            "pending_trades": checks.pending_trades(self.live_trades, self.last_market_day),
+            "price_jumps": checks.price_jumps(self.filled_prices, self.cfg.price_jump_limit),
+            "late_restatements": checks.late_restatements(self.price_restatements, self.cfg.lookback_days),
+        }
+
+    def audit_summary(self, now: dt.datetime | None = None) -> DataFrame:
+        """One status line per check, for the publish gate."""
+        parts = list(self.declared_checks().values())
+        parts.append(checks.freshness_summary(self.source_freshness(now)))
+        parts.append(checks.row_count_checks(self.blocking_checks(), self.warning_checks()))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+
+def utc_now() -> dt.datetime:
+    """The current instant as UTC wall time."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

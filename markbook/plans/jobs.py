@@ -8,13 +8,17 @@ jobs whose output is a stored table write it before returning it.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.config import PipelineConfig
-from markbook.plans import reports
+from markbook.operators.incremental import table_diff as diff_tables
+from markbook.plans import checks, core, incremental, reports
 from markbook.plans.build import Build
 
+log = logging.getLogger(__name__)
+
 
 def _build(spark: SparkSession, root: str, cfg: PipelineConfig | None = None, materialize: bool = False) -> Build:
     return Build(spark, root, cfg, materialize=materialize)
@@ -104,3 +108,157 @@ def cash_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_completeness(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root).feed_completeness
+
+
+# restatements and incremental builds
+
+def price_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return _build(spark, root).price_restatements
+
+
+def restatement_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Restatement depth, logged before any upsert; measuring never fails the run."""
+    depth = _build(spark, root).restatement_depth
+    try:
+        for row in depth.collect():
+            log.info("restatements %s %s: %s ticker-days, %s dates, oldest %s days", *row)
+    except Exception as exc:
+        log.warning("restatement depth could not be measured: %s", exc)
+    return depth
+
+
+def daily_prices_incremental(spark: SparkSession, root: str, full_refresh: bool = False) -> DataFrame:
+    """Incremental run over a stored daily price table adopted from the given store."""
+    b = _build(spark, root)
+    store = f"{b.folder}/daily_price_store"
+    incremental.bootstrap_store(spark, b.tables.daily_price_store, store, f"{b.folder}/scratch-bootstrap")
+    return incremental.update_daily_prices(spark, b.stock_prices, store, f"{b.folder}/scratch-daily", b.cfg, full_refresh)
+
+
+def price_history_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Incremental price history: the stored history is built from the stored daily table, then updated."""
+    b = _build(spark, root)
+    daily_store = f"{b.folder}/daily_price_store"
+    incremental.bootstrap_store(spark, b.tables.daily_price_store, daily_store, f"{b.folder}/scratch-bootstrap")
+    history_store = f"{b.folder}/price_history"
+    stored_history = core.price_history(incremental.read_store(spark, daily_store, b.tables.daily_price_store.schema), b.fx_rates, b.cfg)
+    incremental.bootstrap_store(spark, stored_history, history_store, f"{b.folder}/scratch-history-bootstrap")
+    daily = incremental.update_daily_prices(spark, b.stock_prices, daily_store, f"{b.folder}/scratch-daily", b.cfg)
+    return incremental.update_price_history(spark, daily, b.fx_rates, history_store, f"{b.folder}/scratch-history", b.cfg)
+
+
+def table_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Incremental daily price build against a full rebuild, as multisets of rows."""
+    b = _build(spark, root)
+    return diff_tables(daily_prices_incremental(spark, root), b.daily_prices)
+
+
+def check_late_restatements(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root)
+    return checks.late_restatements(b.price_restatements, b.cfg.lookback_days)
+
+
+# declared checks
+
+def check_seed_books(spark: SparkSession, root: str) -> DataFrame:
+    return checks.seed_books(_build(spark, root).tables.books)
+
+
+def check_trade_versions_declared(spark: SparkSession, root: str) -> DataFrame:
+    return checks.trade_versions_declared(_build(spark, root).trade_versions)
+
+
+def check_price_rows_declared(spark: SparkSession, root: str) -> DataFrame:
+    return checks.price_rows_declared(_build(spark, root).stock_prices)
+
+
+def check_fx_declared(spark: SparkSession, root: str) -> DataFrame:
+    return checks.fx_declared(_build(spark, root).fx_rates)
+
+
+def check_live_trades_declared(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root)
+    return checks.live_trades_declared(b.live_trades, b.tables.books, b.daily_prices)
+
+
+def check_calendar_declared(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root, materialize=True)
+    return checks.calendar_declared(b.daily_prices, b.calendar, b.securities, b.books)
+
+
+def check_positions_declared(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root, materialize=True)
+    return checks.positions_declared(b.daily_positions, b.filled_prices)
+
+
+def check_pnl_fact_declared(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root, materialize=True)
+    return checks.pnl_fact_declared(b.marked_positions, b.pnl_fact)
+
+
+def check_price_history_declared(spark: SparkSession, root: str) -> DataFrame:
+    return checks.price_history_declared(_build(spark, root).price_history)
+
+
+def check_reports_declared(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root, materialize=True)
+    return checks.reports_declared(b.book_pnl, b.position_exposure, b.cash_balance)
+
+
+def check_feed_completeness_latest(spark: SparkSession, root: str) -> DataFrame:
+    return checks.feed_completeness_latest(_build(spark, root).feed_completeness)
+
+
+def check_source_freshness(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """Freshness gate at ``now`` (UTC wall time; default: the current time)."""
+    return _build(spark, root).source_freshness(now)
+
+
+# invariant checks
+
+def check_conflicting_replays(spark: SparkSession, root: str) -> DataFrame:
+    return checks.conflicting_replays(_build(spark, root).tables.raw_trades)
+
+
+def check_version_sequence(spark: SparkSession, root: str) -> DataFrame:
+    return checks.version_sequence(_build(spark, root).trade_versions)
+
+
+def check_currency_matches_book(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root)
+    return checks.currency_matches_book(b.live_trades, b.books)
+
+
+def check_trades_on_trading_days(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root, materialize=True)
+    return checks.trades_on_trading_days(b.live_trades, b.calendar, b.last_market_day)
+
+
+def check_pending_trades(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root, materialize=True)
+    return checks.pending_trades(b.live_trades, b.last_market_day)
+
+
+def check_price_jumps(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root)
+    return checks.price_jumps(b.filled_prices, b.cfg.price_jump_limit)
+
+
+def check_exposure_shares(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root, materialize=True)
+    return checks.exposure_shares(b.position_exposure, b.cfg.share_tolerance)
+
+
+def reconcile_finance_treasury(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root, materialize=True)
+    return checks.finance_vs_treasury(b.book_pnl, b.cash_balance, b.cfg.finance_treasury_tolerance)
+
+
+def reconcile_treasury_trades(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root, materialize=True)
+    return checks.treasury_vs_trades(b.live_trades, b.cash_balance, b.last_market_day, b.cfg.treasury_trades_tolerance)
+
+
+def audit_summary(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """Every check's status line; the heavy shared models are stored first."""
+    return _build(spark, root, materialize=True).audit_summary(now)
