@@ -114,7 +114,7 @@ def freshness(spark: SparkSession, newest: DataFrame, rule: FreshnessRule, now:
     UTC wall time).  No row, or a NULL, is an error.
     """
     now_col = F.lit(now).cast("timestamp_ntz")
-    age = F.timestampdiff("SECOND", F.col("newest"), now_col)
+    age = F.timestamp_diff("SECOND", F.col("newest"), now_col)
     status = (
         F.when(F.col("newest").isNull(), "error")
         .when(age > int(rule.error_after.total_seconds()), "error")

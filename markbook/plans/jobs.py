@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from markbook.config import PipelineConfig
+from markbook.operators.bounds import scalar
 from markbook.operators.incremental import table_diff as diff_tables
-from markbook.plans import checks, core, incremental, reports
+from markbook.plans import checks, core, daily, incremental, loader, reports
 from markbook.plans.build import Build
+from markbook.sources import landing
 
 log = logging.getLogger(__name__)
 
@@ -262,3 +266,81 @@ def reconcile_treasury_trades(spark: SparkSession, root: str) -> DataFrame:
 def audit_summary(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
     """Every check's status line; the heavy shared models are stored first."""
     return _build(spark, root, materialize=True).audit_summary(now)
+
+
+# loader
+
+def list_trade_files(spark: SparkSession, root: str) -> DataFrame:
+    return landing.list_trade_files(_build(spark, root).tables.trade_file_lines)
+
+
+def validate_trade_files(spark: SparkSession, root: str) -> DataFrame:
+    """Dry run of the loader: every structural problem of the landing trade files."""
+    lines = _build(spark, root).tables.trade_file_lines
+    return landing.validate_trade_files(lines, landing.list_trade_files(lines))
+
+
+def _loader_run(spark: SparkSession, root: str, run_id: str | None, now: dt.datetime | None):
+    b = _build(spark, root)
+    raw = loader.RawTradeLog(spark, f"{b.folder}/raw_trades", existing=[b.tables.raw_trades])
+    runs = loader.RunLog(spark, f"{b.folder}/load_runs")
+    run_id = run_id or str(uuid.uuid4())
+    try:
+        result = loader.load_trade_files(spark, b.tables.trade_file_lines, raw, runs, run_id, now)
+    except loader.LoadRefused as refused:
+        log.warning("load refused: %s", refused)
+        result = None
+    return result, raw, runs, run_id
+
+
+def ingest_trade_files(spark: SparkSession, root: str, run_id: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Rows one loader run appends; no rows when nothing is new or the run is refused."""
+    result, raw, _, _ = _loader_run(spark, root, run_id, now)
+    return raw.appended().limit(0) if result is None else result.appended
+
+
+def record_load_run(spark: SparkSession, root: str, run_id: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """The run-log row of one loader run; none when validation refused the run."""
+    result, _, runs, run_id = _loader_run(spark, root, run_id, now)
+    return runs.rows().filter(F.col("run_id") == run_id)
+
+
+def loaded_files(spark: SparkSession, root: str) -> DataFrame:
+    return loader.loaded_files(_build(spark, root).tables.raw_trades)
+
+
+def recent_runs(spark: SparkSession, root: str) -> DataFrame:
+    return loader.recent_runs(_build(spark, root).tables.load_runs)
+
+
+def load_file_results(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    return loader.load_file_results(_build(spark, root).tables.load_runs, run_id)
+
+
+def purge_load(spark: SparkSession, root: str, run_id: str | None = None, file: str | None = None) -> DataFrame:
+    """Rewrite the raw log without one file's rows of one run.
+
+    Without parameters the most recently loaded file of the newest run is
+    purged.  The rewritten table is stored in the run folder and returned.
+    """
+    b = _build(spark, root)
+    raw = b.tables.raw_trades
+    if run_id is None and file is None:
+        newest = scalar(raw, F.max(F.struct("_loaded_at", "_load_run_id", "_source_file")))
+        if newest is not None:
+            run_id, file = newest["_load_run_id"], newest["_source_file"]
+    kept = loader.purge_load(raw, run_id, file)
+    return b.store(kept, "raw_trades")
+
+
+# nightly run
+
+def publish_if_clean(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """The published Finance report, or no rows when a blocking check fails."""
+    finance, _, _ = daily.publish_if_clean(_build(spark, root, materialize=True), now)
+    return finance
+
+
+def daily_build(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """Every step of the nightly run, with its outcome."""
+    return daily.daily_build(spark, root, now=now)
