@@ -48,7 +48,7 @@ class Build:
     # staging
     @cached_property
     def trade_versions(self) -> DataFrame:
-        return staging.trade_versions(self.tables.raw_trades)
+        return self._maybe_store(staging.trade_versions(self.tables.raw_trades), "trade_versions")
 
     @cached_property
     def stock_prices(self) -> DataFrame:
@@ -65,7 +65,7 @@ class Build:
     # core
     @cached_property
     def live_trades(self) -> DataFrame:
-        return core.live_trades(self.trade_versions)
+        return self._maybe_store(core.live_trades(self.trade_versions), "live_trades")
 
     @cached_property
     def daily_prices(self) -> DataFrame:
@@ -73,7 +73,7 @@ class Build:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return core.trading_calendar(self.daily_prices, self.cfg)
+        return self._maybe_store(core.trading_calendar(self.daily_prices, self.cfg), "trading_calendar")
 
     @cached_property
     def securities(self) -> DataFrame:
@@ -89,7 +89,7 @@ class Build:
 
     @cached_property
     def filled_prices(self) -> DataFrame:
-        return core.filled_prices(self.live_trades, self.calendar, self.daily_prices, self.cfg)
+        return self._maybe_store(core.filled_prices(self.live_trades, self.calendar, self.daily_prices, self.cfg), "filled_prices")
 
     @cached_property
     def fx_daily(self) -> DataFrame:
@@ -97,7 +97,7 @@ class Build:
 
     @cached_property
     def marked_positions(self) -> DataFrame:
-        return core.marked_positions(self.positions_with_cash, self.filled_prices, self.fx_daily)
+        return self._maybe_store(core.marked_positions(self.positions_with_cash, self.filled_prices, self.fx_daily), "marked_positions")
 
     @cached_property
     def pnl_fact(self) -> DataFrame:

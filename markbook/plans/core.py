@@ -100,6 +100,16 @@ def trading_calendar(daily: DataFrame, cfg: PipelineConfig) -> DataFrame:
     )
 
 
+def grid_partitions(df: DataFrame) -> int:
+    """Partitions for a key table that is about to be densified over the calendar.
+
+    The key table is small but each key expands to one row per trading
+    day, so its exchange uses the full shuffle width with an explicit
+    count, which adaptive execution does not coalesce.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def trading_days(calendar: DataFrame) -> DataFrame:
     return calendar.filter("is_trading_day").select("date_day")
 
@@ -134,7 +144,7 @@ def positions_with_cash(live: DataFrame, calendar: DataFrame) -> DataFrame:
     net = (
         live.groupBy(*key, "trade_date")
         .agg(F.sum("signed_quantity").alias("net_quantity"), F.sum("cash_flow").alias("net_cash"))
-        .repartition(*key)
+        .repartition(grid_partitions(live), *key)
     )
     starts = net.filter(F.col("trade_date").isNotNull()).groupBy(*key).agg(F.min("trade_date").alias("_start"))
     grid = densify(starts, "_start", trading_days(calendar).withColumnRenamed("date_day", "position_date"), "position_date")
@@ -180,13 +190,15 @@ def filled_prices(live: DataFrame, calendar: DataFrame, daily: DataFrame, cfg: P
     Prices are hash-partitioned by ticker, and only traded tickers survive a
     co-partitioned semi join, so the fill window needs no further shuffle.
     """
-    instruments = live.select("instrument").distinct().withColumn("_start", F.lit(cfg.start_date))
+    instruments = (
+        live.select("instrument").distinct().repartition(grid_partitions(live), "instrument").withColumn("_start", F.lit(cfg.start_date))
+    )
     days = trading_days(calendar).withColumnRenamed("date_day", "calendar_date")
     grid = densify(instruments, "_start", days, "calendar_date").drop("_start")
     closes = (
         daily.filter(F.col("close_price").isNotNull())
         .select(F.col("ticker").alias("instrument"), F.col("trade_date").alias("calendar_date"), "close_price")
-        .repartition("instrument")
+        .repartition(grid_partitions(live), "instrument")
         .join(instruments.select("instrument"), "instrument", "left_semi")
     )
     joined = grid.join(closes, ["instrument", "calendar_date"], "left")
