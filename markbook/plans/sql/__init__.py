@@ -30,6 +30,27 @@ DEPENDS = {
     "position_exposure": ["pnl_fact", "securities"],
     "cash_balance": ["pnl_fact"],
     "feed_completeness": ["daily_prices"],
+    "book_pnl_window": ["book_pnl"],
+    "check_conflicting_replays": [],
+    "check_version_sequence": ["trade_versions"],
+    "check_currency_matches_book": ["live_trades", "books_dimension"],
+    "check_trades_on_trading_days": ["live_trades", "trading_calendar"],
+    "check_pending_trades": ["live_trades", "trading_calendar"],
+    "check_price_jumps": ["filled_prices"],
+    "check_exposure_shares": ["position_exposure"],
+    "reconcile_finance_treasury": ["book_pnl", "cash_balance"],
+    "reconcile_treasury_trades": ["live_trades", "trading_calendar", "cash_balance"],
+    "price_restatements": ["stock_prices"],
+    "restatement_depth": ["price_restatements"],
+    "check_late_restatements": ["price_restatements"],
+    "loaded_files": [],
+    "recent_runs": [],
+    "load_file_results": [],
+    "list_trade_files": [],
+    "check_seed_books": [],
+    "check_fx_declared": ["fx_rates"],
+    "check_price_rows_declared": ["stock_prices"],
+    "check_feed_completeness_latest": ["feed_completeness"],
 }
 
 
