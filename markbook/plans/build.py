@@ -22,7 +22,7 @@ from markbook.sources.tables import Tables
 
 
 class Build:
-    def __init__(self, spark: SparkSession, root: str, cfg: PipelineConfig | None = None, materialize: bool = False):
+    def __init__(self, spark: SparkSession, root: str, cfg: PipelineConfig | None = None, materialize: bool | frozenset = False):
         self.spark = spark
         self.root = root
         self.cfg = cfg or PipelineConfig()
@@ -43,7 +43,9 @@ class Build:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _maybe_store(self, df: DataFrame, name: str) -> DataFrame:
-        return self.store(df, name) if self.materialize else df
+        """Store a shared model when the build materializes it (all, or the named ones)."""
+        wanted = self.materialize is True or (not isinstance(self.materialize, bool) and name in self.materialize)
+        return self.store(df, name) if wanted else df
 
     # staging
     @cached_property

@@ -196,13 +196,20 @@ CONTENT_FIELDS = ("status", "book", "trader", "instrument", "side", "quantity",
 
 
 def conflicting_replays(raw: DataFrame) -> DataFrame:
-    """Raw (trade_id, version) groups, compared as stored text, with more than one content."""
+    """Raw (trade_id, version) groups, compared as stored text, with more than one content.
+
+    Both sets are bounded by the distinct contents and files of one trade
+    version, and are built with a partial aggregate before the shuffle.
+    """
     grouped = raw.groupBy("trade_id", "version").agg(
-        F.count_distinct(F.struct(*CONTENT_FIELDS)).alias("distinct_contents"),
-        F.sort_array(F.collect_set("_source_file")).alias("files"),
+        F.collect_set(F.struct(*CONTENT_FIELDS)).alias("_contents"),
+        F.collect_set("_source_file").alias("_files"),
     )
-    return grouped.filter(F.col("distinct_contents") > 1).select(
-        "trade_id", "version", F.col("distinct_contents").cast("bigint").alias("distinct_contents"), "files"
+    return grouped.filter(F.size("_contents") > 1).select(
+        "trade_id",
+        "version",
+        F.size("_contents").cast("bigint").alias("distinct_contents"),
+        F.sort_array("_files").alias("files"),
     )
 
 

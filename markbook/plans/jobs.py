@@ -24,7 +24,12 @@ from markbook.sources import landing
 log = logging.getLogger(__name__)
 
 
-def _build(spark: SparkSession, root: str, cfg: PipelineConfig | None = None, materialize: bool = False) -> Build:
+# Models a job needs as stored tables: the daily price table, so scalar
+# bounds such as the calendar's last day are read from stored data.
+DAILY = frozenset({"daily_prices"})
+
+
+def _build(spark: SparkSession, root: str, cfg: PipelineConfig | None = None, materialize: bool | frozenset = False) -> Build:
     return Build(spark, root, cfg, materialize=materialize)
 
 
@@ -50,7 +55,7 @@ def books_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_prices(spark: SparkSession, root: str) -> DataFrame:
     """Full build of the daily price table, written in full to the run folder."""
-    return _build(spark, root, materialize=True).daily_prices
+    return _build(spark, root, materialize=DAILY).daily_prices
 
 
 def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -79,12 +84,12 @@ def marked_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def pnl_fact(spark: SparkSession, root: str) -> DataFrame:
     """The PnL fact, replaced in full in the run folder on every run."""
-    return _build(spark, root, materialize=True).pnl_fact
+    return _build(spark, root, materialize=frozenset({"pnl_fact"})).pnl_fact
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
     """Full build of the converted price history, written in full."""
-    b = _build(spark, root, materialize=True)
+    b = _build(spark, root)
     return b.store(b.price_history, "price_history")
 
 
@@ -186,17 +191,17 @@ def check_live_trades_declared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_calendar_declared(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=True)
+    b = _build(spark, root, materialize=DAILY)
     return checks.calendar_declared(b.daily_prices, b.calendar, b.securities, b.books)
 
 
 def check_positions_declared(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=True)
+    b = _build(spark, root, materialize=DAILY)
     return checks.positions_declared(b.daily_positions, b.filled_prices)
 
 
 def check_pnl_fact_declared(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=True)
+    b = _build(spark, root, materialize=DAILY)
     return checks.pnl_fact_declared(b.marked_positions, b.pnl_fact)
 
 
@@ -205,7 +210,7 @@ def check_price_history_declared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_reports_declared(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=True)
+    b = _build(spark, root, materialize=DAILY)
     return checks.reports_declared(b.book_pnl, b.position_exposure, b.cash_balance)
 
 
@@ -234,12 +239,12 @@ def check_currency_matches_book(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_trades_on_trading_days(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=True)
+    b = _build(spark, root, materialize=DAILY)
     return checks.trades_on_trading_days(b.live_trades, b.calendar, b.last_market_day)
 
 
 def check_pending_trades(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=True)
+    b = _build(spark, root, materialize=DAILY)
     return checks.pending_trades(b.live_trades, b.last_market_day)
 
 
@@ -249,17 +254,17 @@ def check_price_jumps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_exposure_shares(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=True)
+    b = _build(spark, root, materialize=DAILY)
     return checks.exposure_shares(b.position_exposure, b.cfg.share_tolerance)
 
 
 def reconcile_finance_treasury(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=True)
+    b = _build(spark, root, materialize=DAILY)
     return checks.finance_vs_treasury(b.book_pnl, b.cash_balance, b.cfg.finance_treasury_tolerance)
 
 
 def reconcile_treasury_trades(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=True)
+    b = _build(spark, root, materialize=DAILY)
     return checks.treasury_vs_trades(b.live_trades, b.cash_balance, b.last_market_day, b.cfg.treasury_trades_tolerance)
 
 
