@@ -24,9 +24,14 @@ from markbook.sources import landing
 log = logging.getLogger(__name__)
 
 
-# Models a job needs as stored tables: the daily price table, so scalar
-# bounds such as the calendar's last day are read from stored data.
-DAILY = frozenset({"daily_prices"})
+# Models a job stores before using them.  Live trades feed several
+# branches of one plan (positions, instruments, checks) that column pruning
+# makes different, so they are resolved once and read back; reports read
+# the stored PnL fact, as the fact is a published table; checks with a
+# calendar bound read the stored daily price table.
+LIVE = frozenset({"live_trades"})
+FACT = frozenset({"live_trades", "pnl_fact"})
+DAILY = frozenset({"daily_prices", "live_trades"})
 
 
 def _build(spark: SparkSession, root: str, cfg: PipelineConfig | None = None, materialize: bool | frozenset = False) -> Build:
@@ -55,7 +60,7 @@ def books_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_prices(spark: SparkSession, root: str) -> DataFrame:
     """Full build of the daily price table, written in full to the run folder."""
-    return _build(spark, root, materialize=DAILY).daily_prices
+    return _build(spark, root, materialize=frozenset({"daily_prices"})).daily_prices
 
 
 def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -67,11 +72,11 @@ def securities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_positions(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).daily_positions
+    return _build(spark, root, materialize=LIVE).daily_positions
 
 
 def filled_prices(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).filled_prices
+    return _build(spark, root, materialize=LIVE).filled_prices
 
 
 def fx_asof_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -79,12 +84,12 @@ def fx_asof_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def marked_positions(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).marked_positions
+    return _build(spark, root, materialize=LIVE).marked_positions
 
 
 def pnl_fact(spark: SparkSession, root: str) -> DataFrame:
     """The PnL fact, replaced in full in the run folder on every run."""
-    return _build(spark, root, materialize=frozenset({"pnl_fact"})).pnl_fact
+    return _build(spark, root, materialize=FACT).pnl_fact
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +99,7 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def book_pnl(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).book_pnl
+    return _build(spark, root, materialize=FACT).book_pnl
 
 
 def book_pnl_window(
@@ -104,15 +109,15 @@ def book_pnl_window(
     to_date: dt.date = dt.date(2024, 9, 30),
 ) -> DataFrame:
     """A date range of the Finance report; the default is one quarter."""
-    return reports.book_pnl_window(_build(spark, root).book_pnl, from_date, to_date)
+    return reports.book_pnl_window(_build(spark, root, materialize=FACT).book_pnl, from_date, to_date)
 
 
 def position_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).position_exposure
+    return _build(spark, root, materialize=FACT).position_exposure
 
 
 def cash_balance(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root).cash_balance
+    return _build(spark, root, materialize=FACT).cash_balance
 
 
 def feed_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +191,7 @@ def check_fx_declared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_live_trades_declared(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root)
+    b = _build(spark, root, materialize=LIVE)
     return checks.live_trades_declared(b.live_trades, b.tables.books, b.daily_prices)
 
 
@@ -196,12 +201,12 @@ def check_calendar_declared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_positions_declared(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=DAILY)
+    b = _build(spark, root, materialize=FACT)
     return checks.positions_declared(b.daily_positions, b.filled_prices)
 
 
 def check_pnl_fact_declared(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=DAILY)
+    b = _build(spark, root, materialize=FACT)
     return checks.pnl_fact_declared(b.marked_positions, b.pnl_fact)
 
 
@@ -210,7 +215,7 @@ def check_price_history_declared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_reports_declared(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=DAILY)
+    b = _build(spark, root, materialize=FACT)
     return checks.reports_declared(b.book_pnl, b.position_exposure, b.cash_balance)
 
 
@@ -234,7 +239,7 @@ def check_version_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_currency_matches_book(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root)
+    b = _build(spark, root, materialize=LIVE)
     return checks.currency_matches_book(b.live_trades, b.books)
 
 
@@ -249,22 +254,22 @@ def check_pending_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_price_jumps(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root)
+    b = _build(spark, root, materialize=LIVE)
     return checks.price_jumps(b.filled_prices, b.cfg.price_jump_limit)
 
 
 def check_exposure_shares(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=DAILY)
+    b = _build(spark, root, materialize=FACT)
     return checks.exposure_shares(b.position_exposure, b.cfg.share_tolerance)
 
 
 def reconcile_finance_treasury(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=DAILY)
+    b = _build(spark, root, materialize=FACT)
     return checks.finance_vs_treasury(b.book_pnl, b.cash_balance, b.cfg.finance_treasury_tolerance)
 
 
 def reconcile_treasury_trades(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=DAILY)
+    b = _build(spark, root, materialize=FACT)
     return checks.treasury_vs_trades(b.live_trades, b.cash_balance, b.last_market_day, b.cfg.treasury_trades_tolerance)
 
 
