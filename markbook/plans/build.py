@@ -18,7 +18,7 @@ from markbook.config import PipelineConfig
 from markbook.operators.bounds import max_value
 from markbook.plans import checks, core, reports, restatements, staging
 from markbook.session import new_run_folder
-from markbook.sources.tables import Tables
+from markbook.sources.tables import Tables, write_table
 
 
 class Build:
@@ -38,9 +38,7 @@ class Build:
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write a model in full to the run folder and continue from the written copy."""
-        path = f"{self.folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return write_table(df, f"{self.folder}/{name}")
 
     def _maybe_store(self, df: DataFrame, name: str) -> DataFrame:
         """Store a shared model when the build materializes it (all, or the named ones)."""

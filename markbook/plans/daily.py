@@ -73,7 +73,7 @@ def daily_build(
         result = loader.load_trade_files(spark, build.tables.trade_file_lines, raw, runs, run_id or str(uuid.uuid4()), now)
         steps.append(("load", result.run_row["status"], f"{result.run_row['files_loaded']} files, {result.run_row['rows_loaded']} rows"))
         build = Build(spark, root, cfg, materialize=True)
-        build.tables._cache["raw_trades"] = raw.rows()
+        build.tables.replace("raw_trades", raw.rows())
     except loader.LoadRefused as refused:
         steps.append(("load", "REFUSED", str(refused)[:500]))
 

@@ -62,12 +62,12 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.createDataFrame(listing, "file_path string, file_modified_at timestamp_ntz, file_bytes bigint")
     non_empty = [p for p, _, n in listing if n > 0]
     if non_empty:
-        text = spark.read.option("wholetext", True).text(non_empty).select(
+        text = spark.read.text(non_empty, wholetext=True).select(
             F.col("_metadata.file_path").alias("file_path"), "value"
         )
-        body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+        body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
         lines = text.select("file_path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")).select(
-            "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.regexp_replace("line", r"\r$", "").alias("line")
+            "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.regexp_replace("line", r"\r\z", "").alias("line")
         )
     else:
         lines = spark.createDataFrame([], "file_path string, line_no bigint, line string")

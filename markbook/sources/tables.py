@@ -134,6 +134,18 @@ def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BOOKS).option("header", True).csv(path)
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a stored table in full and continue from the written copy."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def as_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a model to SQL readers as a session view; it stays a lazy plan."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 class Tables:
     """Lazily scanned inputs of one build, each read once per plan."""
 
@@ -142,6 +154,10 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` in place of the stored table ``name`` for this build."""
+        self._cache[name] = df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
