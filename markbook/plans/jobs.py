@@ -26,11 +26,14 @@ log = logging.getLogger(__name__)
 
 # Models a job stores before using them.  Live trades feed several
 # branches of one plan (positions, instruments, checks) that column pruning
-# makes different, so they are resolved once and read back; reports read
-# the stored PnL fact, as the fact is a published table; checks with a
-# calendar bound read the stored daily price table.
-LIVE = frozenset({"live_trades"})
-FACT = frozenset({"live_trades", "pnl_fact"})
+# makes different, so they are resolved once and read back.  The calendar,
+# one row per day, is stored for the same reason: the position grid, the
+# price grid and the rate table each take it, and recomputing it means
+# pivoting the whole long price table again.  Reports read the stored PnL
+# fact, as the fact is a published table; checks with a calendar bound read
+# the stored daily price table.
+LIVE = frozenset({"live_trades", "trading_calendar"})
+FACT = frozenset({"live_trades", "trading_calendar", "pnl_fact"})
 DAILY = frozenset({"daily_prices", "live_trades"})
 
 

@@ -25,6 +25,8 @@ from markbook.sources.tables import LOAD_RUNS, RAW_TRADES
 log = logging.getLogger(__name__)
 
 ERROR_LIMIT = 4000
+# Refused file names shown in the log line of a run.
+REFUSED_SHOWN = 20
 
 
 class LoadRefused(RuntimeError):
@@ -171,16 +173,18 @@ def load_valid_files(
 ) -> tuple[LoadResult, list]:
     """Like ``load_trade_files``, but each file is validated on its own.
 
-    Files with a problem are left out and returned as refused, with their
-    problems; the other new files load.
+    Files with a problem are left out, and their problems are returned as a
+    DataFrame over ``lines`` (a bad file may have a problem on every line,
+    so they stay distributed); the other new files load.
     """
     files = landing.list_trade_files(lines)
-    problems = landing.validate_trade_files(lines, files).collect()
-    refused = sorted({p["file_name"] for p in problems})
-    if refused:
-        log.warning("refused trade files: %s", refused)
-        lines = lines.filter(~F.col("file_name").isin(*refused))
-    return load_trade_files(spark, lines, raw, run_log, run_id, now, clock), [tuple(p) for p in problems]
+    problems = landing.validate_trade_files(lines, files)
+    refused = problems.select("file_name").distinct()
+    shown = [r.file_name for r in refused.orderBy("file_name").limit(REFUSED_SHOWN).collect()]
+    if shown:
+        log.warning("refused trade files (first %d): %s", REFUSED_SHOWN, shown)
+        lines = lines.join(refused, "file_name", "left_anti")
+    return load_trade_files(spark, lines, raw, run_log, run_id, now, clock), problems
 
 
 def loaded_files(raw: DataFrame) -> DataFrame:

@@ -78,10 +78,7 @@ def start_ingest_stream(
         batch = batch.persist()
         try:
             _, problems = loader.load_valid_files(spark, batch, raw, run_log, run_id, now())
-            if problems:
-                spark.createDataFrame(problems, "file_name string, line_no bigint, problem string, field_count bigint").withColumn(
-                    "run_id", F.lit(run_id)
-                ).write.mode("append").parquet(refused_path)
+            problems.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(refused_path)
         finally:
             batch.unpersist()
 
