@@ -60,6 +60,8 @@ class PipelineConfig:
     lookback_days: how far back an incremental run re-reads market data.
     restatement_check_days: how far back restatements are measured.
     fx_lead_days: FX rows kept before start_date so the first day has a rate.
+    fx_gap_limit: trading days a report currency may run on an older rate
+        before the gap is reported.
     """
 
     start_date: dt.date = dt.date(2023, 1, 2)
@@ -68,6 +70,7 @@ class PipelineConfig:
     restatement_check_days: int = 90
     fx_lead_days: int = 10
     price_jump_limit: float = 0.4
+    fx_gap_limit: int = 2
     share_tolerance: float = 0.001
     finance_treasury_tolerance: float = 0.02
     treasury_trades_tolerance: float = 0.01

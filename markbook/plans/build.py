@@ -116,6 +116,10 @@ class Build:
     def position_exposure(self) -> DataFrame:
         return reports.position_exposure(self.pnl_fact, self.securities)
 
+    @cached_property
+    def position_concentration(self) -> DataFrame:
+        return reports.position_concentration(self.position_exposure)
+
     @cached_property
     def cash_balance(self) -> DataFrame:
         return reports.cash_balance(self.pnl_fact)

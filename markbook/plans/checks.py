@@ -263,6 +263,26 @@ def price_jumps(filled: DataFrame, limit: float = 0.4) -> DataFrame:
     return moved.filter(F.abs("relative_move") > limit)
 
 
+def fx_rate_gaps(fx_daily: DataFrame, limit: int = 2) -> DataFrame:
+    """Runs of trading days on which a report currency used an older rate.
+
+    ``fx_daily`` is the as-of rate of every trading day and currency.  A
+    trading day after the date of its rate is stale; the stale days that
+    share one rate (or that have no rate at all, with a NULL ``rate_date``)
+    form one gap, reported when it spans more than ``limit`` trading days.
+    A grouped aggregate, so a long gap is combined before the shuffle.
+    """
+    stale = fx_daily.filter(F.col("rate_date").isNull() | (F.col("date_day") > F.col("rate_date")))
+    gaps = stale.groupBy("currency", "rate_date").agg(
+        F.min("date_day").alias("first_stale_day"),
+        F.max("date_day").alias("last_stale_day"),
+        F.count(F.lit(1)).cast("bigint").alias("stale_trading_days"),
+    )
+    return gaps.filter(F.col("stale_trading_days") > F.lit(limit)).select(
+        "currency", "rate_date", "first_stale_day", "last_stale_day", "stale_trading_days"
+    )
+
+
 def exposure_shares(exposure: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Book-days whose position shares do not add up to one."""
     totals = exposure.groupBy("book", "position_date").agg(F.sum("share_of_book").cast("decimal(38,4)").alias("total_share"))

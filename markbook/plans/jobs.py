@@ -266,6 +266,17 @@ def check_exposure_shares(spark: SparkSession, root: str) -> DataFrame:
     return checks.exposure_shares(b.position_exposure, b.cfg.share_tolerance)
 
 
+def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Report-currency rate gaps longer than the configured number of trading days."""
+    b = _build(spark, root)
+    return checks.fx_rate_gaps(b.fx_daily, b.cfg.fx_gap_limit)
+
+
+def position_exposure_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per book and day, the open position with the largest share of the book."""
+    return _build(spark, root, materialize=FACT).position_concentration
+
+
 def reconcile_finance_treasury(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root, materialize=FACT)
     return checks.finance_vs_treasury(b.book_pnl, b.cash_balance, b.cfg.finance_treasury_tolerance)

@@ -71,6 +71,34 @@ def position_exposure(fact: DataFrame, securities: DataFrame) -> DataFrame:
     )
 
 
+def position_concentration(exposure: DataFrame) -> DataFrame:
+    """Per book and day: open positions and the one holding the largest share of the book.
+
+    The largest share wins; ties go to the smallest instrument, then trader,
+    then currency (NULL first).  Positions without a share are counted but
+    never chosen.  One grouped aggregate over a struct, so a book with most
+    of the positions is still combined map-side.
+    """
+    share_type = exposure.schema["share_of_book"].dataType
+    top = F.when(
+        F.col("share_of_book").isNotNull(),
+        F.struct((-F.col("share_of_book")).alias("neg_share"), "instrument", "trader", "currency"),
+    )
+    per_day = exposure.groupBy("book", "position_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("open_positions"),
+        F.min(top).alias("_top"),
+    )
+    return per_day.select(
+        "book",
+        "position_date",
+        "open_positions",
+        F.col("_top.instrument").alias("top_instrument"),
+        F.col("_top.trader").alias("top_trader"),
+        F.col("_top.currency").alias("top_currency"),
+        (-F.col("_top.neg_share")).cast(share_type).alias("top_share"),
+    )
+
+
 def cash_balance(fact: DataFrame) -> DataFrame:
     """Treasury report: daily cash flow and running balance per currency, in cents."""
     daily = fact.groupBy("currency", "position_date").agg(F.sum("cash_flow").alias("cash_flow"))

@@ -51,6 +51,8 @@ DEPENDS = {
     "check_fx_declared": ["fx_rates"],
     "check_price_rows_declared": ["stock_prices"],
     "check_feed_completeness_latest": ["feed_completeness"],
+    "fx_rate_gaps": ["fx_asof_daily"],
+    "position_exposure_concentration": ["position_exposure"],
 }
 
 

@@ -136,3 +136,22 @@ def test_freshness_limits_are_strict(spark):
 def test_loaded_at_is_an_instant(spark):
     raw = raw_trades(spark, [trade("T1", 1, "NEW", 1, 1, "2025-01-02")])
     assert raw.first()._loaded_at.replace(tzinfo=dt.timezone.utc) == LOADED or raw.first()._loaded_at == LOADED.replace(tzinfo=None)
+
+
+def test_fx_rate_gaps_match_a_brute_force_walk(spark):
+    days = [D(2025, 1, 1) + dt.timedelta(days=i) for i in range(20)]
+    rates = {("EUR", days[0]), ("EUR", days[1]), ("EUR", days[7]), ("GBP", days[5]), ("GBP", days[6]), ("GBP", days[19])}
+    rows = []
+    for ccy in ("EUR", "GBP"):
+        for d in days:
+            known = [r for c, r in rates if c == ccy and r <= d]
+            rows.append((d, ccy, max(known) if known else None))
+    fx_daily = spark.createDataFrame(rows, "date_day date, currency string, rate_date date")
+    expected = {}
+    for d, ccy, rate in rows:
+        if rate is None or d > rate:
+            expected.setdefault((ccy, rate), []).append(d)
+    want = {(c, r, min(v), max(v), len(v)) for (c, r), v in expected.items() if len(v) > 2}
+    got = {tuple(r) for r in checks.fx_rate_gaps(fx_daily, 2).collect()}
+    assert got == want
+    assert ("GBP", None, days[0], days[4], 5) in got and ("EUR", days[1], days[2], days[6], 5) in got

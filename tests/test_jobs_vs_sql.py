@@ -30,6 +30,8 @@ JOBS = [
     "check_fx_declared",
     "check_price_rows_declared",
     "check_feed_completeness_latest",
+    "fx_rate_gaps",
+    "position_exposure_concentration",
 ]
 
 

@@ -150,3 +150,19 @@ def test_book_pnl_lag_runs_across_currencies_of_a_book(spark):
     assert got[("EUR", D(2025, 1, 2))].daily_pnl is None
     assert got[("USD", D(2025, 1, 2))].daily_pnl == Decimal("-1.00") and got[("USD", D(2025, 1, 2))].pnl == Decimal("1.01")
     assert got[("USD", D(2025, 1, 3))].daily_pnl == Decimal("4.00")
+
+
+def test_position_concentration_picks_the_largest_share(spark):
+    exposure = spark.createDataFrame(
+        [("B1", "T1", "AAA", "USD", D(2025, 1, 2), Decimal("0.2500")),
+         ("B1", "T2", "BBB", "USD", D(2025, 1, 2), Decimal("0.7500")),
+         ("B1", "T1", "CCC", "USD", D(2025, 1, 2), None),
+         ("B1", "T1", "BBB", "USD", D(2025, 1, 3), Decimal("0.5000")),
+         ("B1", "T1", "AAA", "USD", D(2025, 1, 3), Decimal("0.5000")),
+         (None, "T1", "AAA", "USD", D(2025, 1, 3), None)],
+        "book string, trader string, instrument string, currency string, position_date date, share_of_book decimal(24,4)",
+    )
+    got = {(r.book, r.position_date): tuple(r)[2:] for r in reports.position_concentration(exposure).collect()}
+    assert got[("B1", D(2025, 1, 2))] == (3, "BBB", "T2", "USD", Decimal("0.7500"))
+    assert got[("B1", D(2025, 1, 3))] == (2, "AAA", "T1", "USD", Decimal("0.5000"))
+    assert got[(None, D(2025, 1, 3))] == (1, None, None, None, None)
