@@ -198,18 +198,30 @@ CONTENT_FIELDS = ("status", "book", "trader", "instrument", "side", "quantity",
 def conflicting_replays(raw: DataFrame) -> DataFrame:
     """Raw (trade_id, version) groups, compared as stored text, with more than one content.
 
-    Both sets are bounded by the distinct contents and files of one trade
-    version, and are built with a partial aggregate before the shuffle.
+    Distinct contents are counted with two aggregations (distinct, then
+    count), so a trade version copied into many files is combined map-side
+    and never gathered.  File lists are built only for the conflicting keys.
+    NULL keys form groups of their own.
     """
-    grouped = raw.groupBy("trade_id", "version").agg(
-        F.collect_set(F.struct(*CONTENT_FIELDS)).alias("_contents"),
-        F.collect_set("_source_file").alias("_files"),
+    keys = ["trade_id", "version"]
+    contents = raw.select(*keys, F.struct(*CONTENT_FIELDS).alias("_content")).distinct()
+    conflicted = (
+        contents.groupBy(*keys)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_contents"))
+        .filter(F.col("distinct_contents") > 1)
     )
-    return grouped.filter(F.size("_contents") > 1).select(
-        "trade_id",
-        "version",
-        F.size("_contents").cast("bigint").alias("distinct_contents"),
-        F.sort_array("_files").alias("files"),
+    pairs = raw.select(*keys, "_source_file").distinct()
+    k = conflicted.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
+    same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in keys]
+    files = (
+        pairs.join(k, same[0] & same[1], "left_semi")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_source_file")).alias("files"))
+    )
+    f = files.select(*[F.col(c).alias(f"_k_{c}") for c in keys], "files")
+    joined = conflicted.join(f, same[0] & same[1], "left")
+    return joined.select(
+        *keys, "distinct_contents", F.coalesce(F.col("files"), F.array().cast("array<string>")).alias("files")
     )
 
 
