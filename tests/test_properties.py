@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from markbook.operators.incremental import table_diff, upsert
 from markbook.operators.timeseries import asof_join, asof_lookup
-from markbook.plans import staging
-from tests.fixtures import raw_trades, trade
+from markbook.config import PipelineConfig
+from markbook.plans import core, staging
+from tests.fixtures import price_rows, raw_trades, trade
+
+CFG = PipelineConfig(start_date=dt.date(2024, 12, 30))
 
 
 def _random_series(seed):
@@ -60,3 +63,27 @@ def test_upsert_is_idempotent(spark):
     first = upsert(stored, batch, ["k"])
     assert table_diff(upsert(first, batch, ["k"]), first).count() == 0
     assert first.filter(F.col("k") == 2).first().v == "B"
+
+
+def test_hot_trade_and_hot_position_key(spark):
+    days = [dt.date(2025, 1, 2) + dt.timedelta(days=i) for i in range(6)]
+    hot = [
+        trade("HOT", 1 + i % 4, "NEW", 1 + i % 5, 10, days[i % 6], _source_file=f"landing/trades_{i % 50}.csv", _source_row_number=i)
+        for i in range(3000)
+    ]
+    others = [trade(f"C{i}", 1, "NEW", 2, 10, days[i % 6], book="B2", _source_row_number=i) for i in range(30)]
+    raw = raw_trades(spark, hot + others).repartition(8)
+    versions = staging.trade_versions(raw)
+    got = {r.version: r.times_loaded for r in versions.filter(F.col("trade_id") == "HOT").collect()}
+    assert got == {v: sum(1 for i in range(3000) if 1 + i % 4 == v) for v in range(1, 5)}
+    earliest = min((r for r in hot if r["version"] == "4"), key=lambda r: (r["_source_file"], r["_source_row_number"]))
+    live = core.live_trades(versions)
+    assert live.filter(F.col("trade_id") == "HOT").first().quantity == int(earliest["quantity"])
+    closes_ = price_rows(spark, [("ZZZ", d, "post-market_close", 1.0) for d in days])
+    cal = core.trading_calendar(core.daily_prices(staging.stock_prices(closes_, CFG)), CFG)
+    held = {r.position_date: r.shares_held for r in core.daily_positions(live, cal).filter(F.col("book") == "B2").collect()}
+    expected, running = {}, 0
+    for d in days:
+        running += 2 * sum(1 for i in range(30) if days[i % 6] == d)
+        expected[d] = running
+    assert held == expected
