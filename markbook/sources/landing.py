@@ -82,7 +82,11 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_trade_files(lines: DataFrame) -> DataFrame:
-    """Trade files of the landing folder, one row each, numbered in binary name order."""
+    """Trade files of the landing folder, one row each, numbered in binary name order.
+
+    Lines are reduced to one row per file first; only those rows meet in the
+    single ordered partition that numbers them.
+    """
     trade = lines.filter(basename("file_name").rlike(TRADE_FILE_PATTERN))
     files = trade.groupBy("file_name").agg(
         F.max("file_bytes").alias("file_bytes"),
