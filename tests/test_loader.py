@@ -110,3 +110,15 @@ def test_purge_and_run_views(spark):
     assert loader.purge_load(raw, "nope", "f1").count() == 3
     files = {r._source_file: (r.rows, r.runs) for r in loader.loaded_files(raw).collect()}
     assert files == {"f1": (2, 2), "f2": (1, 1)}
+
+
+def test_load_valid_files_skips_bad_files_and_keeps_their_problems(spark, tmp_path):
+    bad = [HEADER] + ["T9,1,NEW,B1"] * 500
+    df = lines(spark, {"in/trades_good.csv": GOOD, "in/trades_bad.csv": bad})
+    raw = loader.RawTradeLog(spark, str(tmp_path / "raw"))
+    runs = loader.RunLog(spark, str(tmp_path / "runs"))
+    result, problems = loader.load_valid_files(spark, df, raw, runs, str(uuid.uuid4()), NOW)
+    assert {r.trade_id for r in result.appended.collect()} == {"T1"}
+    assert result.run_row["files_loaded"] == 1 and result.run_row["rows_loaded"] == 1
+    assert problems.filter("file_name = 'in/trades_bad.csv' AND problem = 'bad row'").count() == 500
+    assert problems.filter("file_name = 'in/trades_good.csv'").count() == 0
