@@ -47,7 +47,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     rows is dealt over all partitions and sorted there in parts; fewer than four
     texts per partition can be that frequent, which bounds the broadcast.  The
     runs of one text then meet by digest, one row for each partition.  The hash
-    and digest of every text are written once, to the shared work folder.
+    and digest of every text and the groups are written to the shared work folder.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -75,6 +75,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         .select(_digest("content").alias("text_sha256"), "best", "n")
     )
     groups = runs.groupBy("text_sha256").agg(F.bitwise_not(F.max("best")["inverse"]).alias("keep_id"), F.sum("n").alias("group_size"))
+    # Read back as a table, so that the join can split a text with very many copies.
+    groups.write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
     return digests.join(groups, "text_sha256").select(F.col("id").alias(id_column), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import content_sort, sharding
+from markbook.llm import content_sort, near_duplicates, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,3 +22,8 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = _table(spark, root, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return sharding.shuffle_into_shards(rows).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its component of near duplicates: three-word shingles, similarity 0.85 or more."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), shingle_words=3, percent=85)
