@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import content_sort, near_duplicates, sharding
+from markbook.llm import byte_bpe, content_sort, near_duplicates, sharding, token_counts, token_store
+from markbook.session import new_run_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of equal texts it belongs to and the one that stays."""
     return content_sort.exact_duplicates(_table(spark, root, "documents"))
@@ -27,3 +34,20 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its component of near duplicates: three-word shingles, similarity 0.85 or more."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), shingle_words=3, percent=85)
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds 4,096 tokens."""
+    return token_counts.token_counts(_table(spark, root, "documents"), _tokenizer_file("piece_bpe_32k.model"), limit=4096)
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token ids to ORC files, and return what the files hold per document."""
+    path = f"{new_run_folder(spark, 'tokens')}/ids"
+    token_store.write_token_files(_table(spark, root, "documents"), path, _tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_store.token_index(spark, path)
+
+
+def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return byte_bpe.encode_and_decode(_table(spark, root, "documents"), _tokenizer_file("byte_bpe_multi_50k.tiktoken")).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
