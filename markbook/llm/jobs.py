@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import byte_bpe, content_sort, near_duplicates, sharding, token_counts, token_store
+from markbook.llm import byte_bpe, content_sort, near_duplicates, sharding, templates, token_counts, token_store, warc_bundles
 from markbook.session import new_run_folder
 
 
@@ -51,3 +51,14 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return byte_bpe.encode_and_decode(_table(spark, root, "documents"), _tokenizer_file("byte_bpe_multi_50k.tiktoken")).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with other numbers, names or units."""
+    return templates.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC bundles, and return what the bundles hold per page."""
+    folder = new_run_folder(spark, "warc")
+    return warc_bundles.read_bundles(warc_bundles.write_bundles(_table(spark, root, "pages"), folder), folder)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.components import connected_components
-from markbook.llm.words import sequences, span_hashes, text_slices, word_spans
+from markbook.llm.words import not_space, sequences, span_hashes, text_slices, word_spans
 from markbook.session import new_run_folder
 
 HASHES = 64
@@ -34,8 +34,8 @@ _FACTORS = (np.random.RandomState(11).randint(1, 1 << 31, HASHES, dtype=np.int64
 def _shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for _, data, offsets in text_slices(column):
-        starts, ends, first = word_spans(data, offsets)
-        shingles, begin = sequences(span_hashes(data, starts, ends), first, length)
+        starts, ends, first = word_spans(not_space(data), offsets)
+        shingles, begin, _ = sequences(span_hashes(data, starts, ends), first, length)
         for a, b in zip(begin[:-1], begin[1:]):
             yield np.unique(shingles[a:b])
 

@@ -50,11 +50,14 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the first word of every row (with the number of words last)."""
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_IS_SPACE[data]
-    edge = np.zeros(len(data) + 1, bool)
+def not_space(data: np.ndarray) -> np.ndarray:
+    return ~_IS_SPACE[data]
+
+
+def word_spans(of_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes marked in ``of_word``, and the first one of every row (with their number last)."""
+    inside = np.append(of_word, False)
+    edge = np.zeros(len(inside), bool)
     edge[offsets] = True
     before = np.concatenate([[False], inside[:-1]])
     starts = np.flatnonzero(inside & (edge | ~before))
@@ -71,8 +74,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * back[starts])
 
 
-def sequences(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``length`` words, and where those of each row begin.
+def sequences(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``length`` words, where those of each row begin, and the first word of each run.
 
     A row with fewer words has one run, the whole row; a row without words has none.
     """
@@ -85,4 +88,4 @@ def sequences(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.nda
     total = np.zeros(len(at), np.uint64)
     for k in range(length):
         total = total * _BASE + np.where(at + k < stop, padded[at + k], np.uint64(0))
-    return mix(total), begin
+    return mix(total), begin, at
