@@ -8,19 +8,50 @@ the lineage and lets a lost executor cost one stage at most.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from markbook.llm.byte_bpe import encode_and_decode
 from markbook.llm.content_sort import drop_exact_duplicates
+from markbook.llm.near_duplicates import drop_near_duplicates
+from markbook.llm.templates import find_leaks
+from markbook.llm.toxicity import drop_toxic, train
 from markbook.session import new_run_folder
 
 
+def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the texts that a classifier trained on the ``labels`` table finds toxic."""
+    return drop_toxic(docs, train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+
+
 def exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of texts that are equal but for white space."""
     return drop_exact_duplicates(docs)
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares 80% of its five-word shingles."""
+    return drop_near_duplicates(docs, shingle_words=5, percent=80)
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold an item of the ``benchmark`` table."""
+    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode the texts, with digests of the ids and of the text they decode to."""
+    return encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
 STAGES = [
+    ("toxicity", toxicity),
     ("exact_duplicates", exact_duplicates),
+    ("near_duplicates", near_duplicates),
+    ("decontamination", decontamination),
+    ("token_ids", token_ids),
 ]
 
 

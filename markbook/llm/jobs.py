@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import byte_bpe, content_sort, near_duplicates, sharding, templates, token_counts, token_store, warc_bundles
+from markbook.llm import byte_bpe, content_sort, near_duplicates, page_templates, sharding, templates, token_counts, token_store, toxicity, warc_bundles
 from markbook.session import new_run_folder
 
 
@@ -62,3 +62,14 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to WARC bundles, and return what the bundles hold per page."""
     folder = new_run_folder(spark, "warc")
     return warc_bundles.read_bundles(warc_bundles.write_bundles(_table(spark, root, "pages"), folder), folder)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score, by a model trained on the labelled documents that are not held out."""
+    docs = _table(spark, root, "documents")
+    return toxicity.score_documents(docs, toxicity.train(docs, _table(spark, root, "labels")))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return page_templates.extract_text(_table(spark, root, "pages"))

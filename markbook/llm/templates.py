@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.llm.words import sequences, span_hashes, text_slices, word_spans
+from markbook.llm.words import letters_and_digits, sequences, span_hashes, text_slices, word_spans
 from markbook.session import new_run_folder
 
 WINDOW_WORDS = 5
@@ -31,8 +31,6 @@ UNITS = """
 # The filter keeps one bit for each value of a hash's upper 24 bits, 2 MB whatever the benchmark's size.
 FILTER_BITS = 24
 
-_WORD = np.zeros(256, bool)
-_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 _DIGIT = np.isin(np.arange(256), [*range(ord("0"), ord("9") + 1)])
 _CAPITAL = np.isin(np.arange(256), [*range(ord("A"), ord("Z") + 1)])
 _ENDS_SENTENCE = np.isin(np.arange(256), [ord(c) for c in ".!?:\n"])
@@ -41,7 +39,7 @@ _NUMBER, _UNIT, _NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 
 def _hashes_of(words: list[str]) -> np.ndarray:
     data = np.frombuffer(" ".join(words).encode(), np.uint8)
-    starts, ends, _ = word_spans(_WORD[data], np.array([0, len(data)]))
+    starts, ends, _ = word_spans(letters_and_digits(data), np.array([0, len(data)]))
     return span_hashes(data, starts, ends)
 
 
@@ -54,7 +52,7 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     A number starts with a digit and may hold points and commas between digits.  A
     name is a capitalised word that does not start a sentence.
     """
-    word = _WORD[data]
+    word = letters_and_digits(data)
     digit = _DIGIT[data]
     word[1:-1] |= digit[:-2] & digit[2:] & np.isin(data[1:-1], [ord("."), ord(",")])
     starts, ends, first = word_spans(word, offsets)

@@ -18,6 +18,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.RandomState(7).randint(1, 1 << 62, 256, dtype=np.int64).astype(np.uint64)
 _BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
+_IS_LETTER_OR_DIGIT = np.isin(np.arange(256), [*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -54,6 +55,11 @@ def not_space(data: np.ndarray) -> np.ndarray:
     return ~_IS_SPACE[data]
 
 
+def letters_and_digits(data: np.ndarray) -> np.ndarray:
+    """Bytes of words without punctuation; all bytes of other scripts count."""
+    return _IS_LETTER_OR_DIGIT[data]
+
+
 def word_spans(of_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every run of bytes marked in ``of_word``, and the first one of every row (with their number last)."""
     inside = np.append(of_word, False)
