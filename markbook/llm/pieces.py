@@ -16,7 +16,7 @@ BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 AT_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 BATCH_CHARACTERS = 1 << 20
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 600_000
 REMEMBERED_LENGTH = 64
 
 

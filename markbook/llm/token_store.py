@@ -7,6 +7,7 @@ document id let a reader skip the stripes without the documents it asks for.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -22,6 +23,8 @@ from markbook.llm.positions import running_total
 
 ORC_OPTIONS = {"compression": "zstd", "orc.create.index": "true", "orc.row.index.stride": "1000", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
 
+PIECES_AT_ONCE = 2_000
+
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Write ``doc_id``, ``ids`` and ``place`` of every row, in ascending order of the identifier.
@@ -34,8 +37,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     tokenizer_json = Path(tokenizer_file).read_text()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         tokenizer = Tokenizer.from_str(tokenizer_json)
-        encoder = PieceEncoder(lambda pieces: [np.array(e.ids, "<i4").tobytes() for e in tokenizer.encode_batch(pieces, add_special_tokens=False)], BEFORE_SPACE)
+
+        def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
+            # The library's results are large, so few are held at a time.
+            for start in range(0, len(pieces), PIECES_AT_ONCE):
+                for encoding in tokenizer.encode_batch_fast(pieces[start : start + PIECES_AT_ONCE], add_special_tokens=False):
+                    yield np.array(encoding.ids, "<i4").tobytes()
+
+        encoder = PieceEncoder(encode_pieces, BEFORE_SPACE)
         end = np.array([end_id], "<i4").tobytes()
         for batch in batches:
             row = 0
