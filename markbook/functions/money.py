@@ -31,6 +31,18 @@ def div0(numerator: Column, denominator: Column) -> Column:
     )
 
 
+def rounded_share(part: Column, whole: Column) -> Column:
+    """Part of a whole, both with 6 decimals, rounded once to 4 decimals; 0 for a whole of zero.
+
+    Computed in whole units of the sixth decimal, since a decimal quotient is
+    itself rounded before it could be rounded to 4 decimals.
+    """
+    a, b = (F.abs(dec(c, 24, 6) * 1_000_000).cast("decimal(24,0)") for c in (part, whole))
+    steps = F.call_function("div", a * 20_000 + b, F.nullif(b, F.lit(0).cast("decimal(24,0)")) * 2)
+    sign = F.when((part < 0) != (whole < 0), -1).otherwise(1)
+    return F.when(part.isNull() | whole.isNull(), F.lit(None)).when(whole == 0, F.lit(0)).otherwise(steps * sign).cast("decimal(34,0)") * F.lit("0.0001").cast("decimal(4,4)")
+
+
 def times_rate(price: Column, rate: Column) -> Column:
     """Price decimal(38,6) times a rate decimal(38,10), exact: decimal(37,16)."""
     return dec(price, 18, 6) * dec(rate, 18, 10)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A full date, with or without a time after it.
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}|$|Z|z)"
 # Suffix of an ISO-8601 instant that carries its own offset.
 _OFFSET = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
@@ -35,6 +37,6 @@ def instant_to_utc_wall(ts: Column) -> Column:
 
 
 def try_iso_instant_utc(c: Column) -> Column:
-    """ISO-8601 instant text as UTC wall time; text without an offset is UTC."""
-    with_zone = F.when(c.rlike(_OFFSET), c).otherwise(F.concat(c, F.lit("Z")))
+    """ISO-8601 instant text as UTC wall time; text without an offset is UTC, and a time alone is malformed."""
+    with_zone = F.when(~c.rlike(_ISO), F.lit(None)).when(c.rlike(r"[T ].*" + _OFFSET), c).otherwise(F.concat(c, F.lit("Z")))
     return instant_to_utc_wall(with_zone.try_cast("timestamp"))

@@ -15,6 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from markbook.functions.clock import as_utc
+from markbook.functions.parsing import instant_to_utc_wall
 from pyspark.sql import types as T
 
 BLOCK = "block"
@@ -113,7 +116,7 @@ def freshness(spark: SparkSession, newest: DataFrame, rule: FreshnessRule, now:
     ``newest`` is a one-row DataFrame with column ``newest`` (timestamp_ntz,
     UTC wall time).  No row, or a NULL, is an error.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = instant_to_utc_wall(F.lit(as_utc(now)))
     age = F.timestamp_diff("SECOND", F.col("newest"), now_col)
     status = (
         F.when(F.col("newest").isNull(), "error")

@@ -75,7 +75,7 @@ def daily_build(
         build = Build(spark, root, cfg, materialize=True)
         build.tables.replace("raw_trades", raw.rows())
     except loader.LoadRefused as refused:
-        steps.append(("load", "REFUSED", str(refused)[:500]))
+        steps.append(("load", "REFUSED", str(refused)))
 
     for row in build.source_freshness(now).collect():
         steps.append((f"freshness_{row['source']}", row["status"], f"age {row['age_seconds']} s"))
@@ -84,7 +84,7 @@ def daily_build(
         depth = build.restatement_depth.collect()
         steps.append(("restatement_depth", "measured", "; ".join(f"{r[0]} {r[1]}: {r[2]}" for r in depth) or "none"))
     except Exception as exc:
-        steps.append(("restatement_depth", "not measured", str(exc)[:500]))
+        steps.append(("restatement_depth", "not measured", str(exc)))
 
     steps.append(("models", "stored", f"pnl_fact {build.pnl_fact.count()} rows"))
     _, audit, published = publish_if_clean(build, now)

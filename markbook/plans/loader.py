@@ -16,25 +16,37 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from markbook.functions.clock import as_utc
 from markbook.sources import landing
 from markbook.sources.tables import LOAD_RUNS, RAW_TRADES
 
 log = logging.getLogger(__name__)
 
 ERROR_LIMIT = 4000
-# Refused file names shown in the log line of a run.
-REFUSED_SHOWN = 20
 
 
 class LoadRefused(RuntimeError):
     """Validation found problems in the landing files; nothing was loaded or logged."""
 
-    def __init__(self, problems: list):
-        self.problems = problems
-        super().__init__(f"{len(problems)} problem(s) in landing trade files, first: {problems[:3]}")
+    def __init__(self, problems: DataFrame, count: int):
+        self.problems, self.count = problems, count
+        first = [tuple(p) for p in problems.orderBy("file_name", "line_no").limit(3).collect()]
+        super().__init__(f"{count} problem(s) in landing trade files, first: {first}")
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, empty if nothing was written there yet; any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def require_uuid(run_id: str) -> str:
@@ -57,10 +69,7 @@ class RawTradeLog:
     existing: Sequence[DataFrame] = ()
 
     def appended(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(RAW_TRADES).parquet(self.append_path)
-        except Exception:
-            return self.spark.createDataFrame([], RAW_TRADES)
+        return read_appended(self.spark, self.append_path, RAW_TRADES)
 
     def rows(self) -> DataFrame:
         out = self.appended()
@@ -81,13 +90,11 @@ class RunLog:
     path: str
 
     def append(self, row: dict) -> None:
+        row = row | {name: as_utc(row[name]) for name in ("started_at", "finished_at")}
         self.spark.createDataFrame([row], LOAD_RUNS).coalesce(1).write.mode("append").parquet(self.path)
 
     def rows(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOAD_RUNS).parquet(self.path)
-        except Exception:
-            return self.spark.createDataFrame([], LOAD_RUNS)
+        return read_appended(self.spark, self.path, LOAD_RUNS)
 
 
 @dataclass
@@ -118,9 +125,9 @@ def load_trade_files(
     started = clock()
     loaded_at = now or started
     files = landing.list_trade_files(lines)
-    problems = landing.validate_trade_files(lines, files).orderBy("file_name", "line_no").limit(100).collect()
-    if problems:
-        raise LoadRefused([tuple(p) for p in problems])
+    problems = landing.validate_trade_files(lines, files)
+    if count := problems.count():
+        raise LoadRefused(problems, count)
     _, fresh = new_trade_files(lines, raw)
     fresh = fresh.cache()
     per_file = fresh.select("file_name", F.greatest(F.col("line_count") - 1, F.lit(0)).alias("rows")).orderBy("file_name").collect()
@@ -180,9 +187,8 @@ def load_valid_files(
     files = landing.list_trade_files(lines)
     problems = landing.validate_trade_files(lines, files)
     refused = problems.select("file_name").distinct()
-    shown = [r.file_name for r in refused.orderBy("file_name").limit(REFUSED_SHOWN).collect()]
-    if shown:
-        log.warning("refused trade files (first %d): %s", REFUSED_SHOWN, shown)
+    if count := refused.count():
+        log.warning("refused trade files: %d", count)
         lines = lines.join(refused, "file_name", "left_anti")
     return load_trade_files(spark, lines, raw, run_log, run_id, now, clock), problems
 

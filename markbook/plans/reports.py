@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.money import dec, div0, round_to
+from markbook.functions.money import round_to, rounded_share
 
 
 def book_pnl_unrounded(fact: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def position_exposure(fact: DataFrame, securities: DataFrame) -> DataFrame:
         F.col("book").eqNullSafe(F.col("_tbook")) & (F.col("position_date") == F.col("_tdate")),
         "left",
     )
-    share = div0(dec("market_value", 24, 6), dec("_book_value", 24, 6))
+    share = rounded_share(F.col("market_value"), F.col("_book_value"))
     sec = securities.select(F.col("ticker").alias("_ticker"), "asset_class")
     with_class = joined.join(sec, joined["instrument"] == sec["_ticker"], "left")
     return with_class.select(

@@ -16,18 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from markbook.config import TRADE_FIELDS
-from markbook.sources.tables import TRADE_FILE_LINES
+from markbook.functions.clock import as_utc
 
 # Trade files are named trades_<anything>.csv (case-sensitive), matched on
 # the last path segment.
 TRADE_FILE_PATTERN = r"^trades_.*\.csv$"
 
-# One CSV field: a double-quoted value ("" is a quote inside it) or any run
-# of characters without a comma, each preceded by the start of the line or
-# a comma.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-
-EXPECTED_HEADER = ",".join(TRADE_FIELDS)
+# One CSV field and the comma after it: a double-quoted value ("" is a quote
+# inside it) or any run of characters without a comma.  The possessive
+# quantifiers never go back, so a field of any length is read in one pass.
+CSV_FIELD = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
 
 
 def basename(col: str) -> Column:
@@ -36,7 +34,7 @@ def basename(col: str) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The raw fields of a CSV line, quotes kept."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -45,11 +43,17 @@ def unquote(field: Column) -> Column:
     return F.when(trimmed.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(trimmed)
 
 
+def source_path(encoded: Column) -> Column:
+    """The path of a source file as the file system lists it; Spark reports it URL-encoded."""
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The landing folder as lines, read on executors.
 
     The file listing (names, sizes, times) comes from the file system;
     zero-byte files, which text sources skip, are added from it with line 0.
+    A file with bytes but no lines was not read, which is an error.
     """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
@@ -63,7 +67,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     non_empty = [p for p, _, n in listing if n > 0]
     if non_empty:
         text = spark.read.text(non_empty, wholetext=True).select(
-            F.col("_metadata.file_path").alias("file_path"), "value"
+            source_path(F.col("_metadata.file_path")).alias("file_path"), "value"
         )
         body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
         lines = text.select("file_path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")).select(
@@ -76,7 +80,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("file_path").alias("file_name"),
         "file_modified_at",
         "file_bytes",
-        F.coalesce(F.col("line_no"), F.lit(0)).cast("bigint").alias("line_no"),
+        F.coalesce(F.col("line_no"), F.when(F.col("file_bytes") == 0, F.lit(0)).otherwise(F.raise_error(F.concat(F.lit("no lines read from "), "file_path")))).cast("bigint").alias("line_no"),
         "line",
     )
 
@@ -122,7 +126,7 @@ def validate_trade_files(lines: DataFrame, files: DataFrame) -> DataFrame:
         "file_name", F.lit(0).cast("bigint").alias("line_no"), F.lit("empty file").alias("problem"), F.lit(None).cast("bigint").alias("field_count")
     ).distinct()
     headers = tagged.filter((F.col("line_no") == 1) & (F.col("file_bytes") > 0))
-    bad_headers = headers.filter(F.coalesce(F.array_join(F.transform("_fields", lambda f: F.lower(unquote(f))), ",") != EXPECTED_HEADER, F.lit(True)))
+    bad_headers = headers.filter(F.coalesce(F.transform("_fields", lambda f: F.lower(F.trim(unquote(f)))) != F.array(*map(F.lit, TRADE_FIELDS)), F.lit(True)))
     bad_header_rows = bad_headers.select(
         "file_name", "line_no", F.lit("bad header").alias("problem"), F.lit(None).cast("bigint").alias("field_count")
     )
@@ -134,34 +138,21 @@ def validate_trade_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return empty.unionByName(bad_header_rows).unionByName(bad_rows)
 
 
-RAW_FIELD_SCHEMA = ", ".join(f"{name} string" for name in TRADE_FIELDS)
-
-
 def parse_trade_rows(lines: DataFrame, files: DataFrame, run_id: str, loaded_at: dt.datetime) -> DataFrame:
     """Data lines of the given files as raw trade rows with their lineage.
 
-    Fields are split as CSV (optional double quotes, "" inside them is a
-    quote), trimmed of spaces, and an empty field becomes NULL.
+    Fields are split as the check of the files splits them (optional double
+    quotes, "" inside them is a quote), trimmed of spaces, and an empty field
+    becomes NULL.
     """
     data = lines.join(files.select("file_name"), "file_name", "left_semi").filter(F.col("line_no") >= 2)
-    parsed = F.from_csv(
-        F.col("line"),
-        RAW_FIELD_SCHEMA,
-        {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true", "mode": "PERMISSIVE"},
-    )
-    row = data.select("*", parsed.alias("_r"))
-    cleaned = [
-        F.when(F.trim(F.col(f"_r.{f}")) == "", F.lit(None)).otherwise(F.trim(F.col(f"_r.{f}"))).alias(f) for f in TRADE_FIELDS
-    ]
+    row = data.withColumn("_fields", F.transform(csv_fields(F.col("line")), lambda f: F.trim(unquote(f))))
+    cleaned = [F.nullif(F.get("_fields", F.lit(i)), F.lit("")).alias(name) for i, name in enumerate(TRADE_FIELDS)]
     return row.select(
         *cleaned,
         F.col("file_name").alias("_source_file"),
         (F.col("line_no") - 1).cast("bigint").alias("_source_row_number"),
         F.col("file_modified_at").cast("timestamp_ntz").alias("_source_file_modified_at"),
         F.lit(run_id).alias("_load_run_id"),
-        F.lit(loaded_at).cast("timestamp").alias("_loaded_at"),
+        F.lit(as_utc(loaded_at)).cast("timestamp").alias("_loaded_at"),
     )
-
-
-def empty_lines(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], TRADE_FILE_LINES)

@@ -5,8 +5,8 @@ so a restart never reads a file twice.  Each micro-batch runs the loader
 over its files: every file is validated on its own, refused files are
 reported and skipped, names already in the raw log are skipped, and one
 run-log row is written per batch.  The batch's run id is derived from the
-checkpoint and batch id, so a batch replayed after a failure finds its own
-run row and does nothing.
+checkpoint and batch id.  A batch that is replayed after it succeeded finds its
+own run row and does nothing; one that failed is loaded again.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from markbook.plans import loader
+from markbook.sources import landing
 from markbook.sources.tables import TRADE_FILE_LINES
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ def read_landing_stream(spark: SparkSession, folder: str, files_per_batch: int |
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     text = reader.load(folder).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        landing.source_path(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified_at"),
         F.col("_metadata.file_size").alias("file_bytes"),
         "value",
@@ -72,13 +73,15 @@ def start_ingest_stream(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         run_id = batch_run_id(checkpoint, batch_id)
-        if run_log.rows().filter(F.col("run_id") == run_id).limit(1).count():
+        if run_log.rows().filter((F.col("run_id") == run_id) & (F.col("status") == "SUCCEEDED")).limit(1).count():
             log.info("batch %s already loaded as run %s", batch_id, run_id)
             return
         batch = batch.persist()
         try:
-            _, problems = loader.load_valid_files(spark, batch, raw, run_log, run_id, now())
-            problems.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(refused_path)
+            # The report comes before the run row, in a folder of the run, so a replay replaces it.
+            problems = landing.validate_trade_files(batch, landing.list_trade_files(batch))
+            problems.write.mode("overwrite").parquet(f"{refused_path}/run_id={run_id}")
+            loader.load_valid_files(spark, batch, raw, run_log, run_id, now())
         finally:
             batch.unpersist()
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from markbook.operators.incremental import upsert
+from markbook.plans.loader import read_appended
 from markbook.plans.staging import TYPED_TRADE_COLUMNS, trade_versions
 
 BUCKET = "bucket"
@@ -48,11 +49,7 @@ def start_versions_stream(
             touched = [r[0] for r in updated.select(BUCKET).distinct().collect()]
             if not touched:
                 return
-            try:
-                stored = spark.read.parquet(store_path).filter(F.col(BUCKET).isin(*touched))
-                stored = stored.select(*updated.columns)
-            except Exception:
-                stored = updated.limit(0)
+            stored = read_appended(spark, store_path, updated.schema).filter(F.col(BUCKET).isin(*touched)).select(*updated.columns)
             merged = upsert(stored, updated, KEYS)
             staged = f"{checkpoint}/staged/{batch_id}"
             merged.write.mode("overwrite").parquet(staged)
