@@ -14,6 +14,8 @@ import pyarrow as pa
 # The space belongs to the piece after it, or is dropped for tokenizers that add one.
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 AT_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# A space at an end of the text or next to other white space, where no piece may end.
+_JOINED_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
 
 BATCH_CHARACTERS = 1 << 20
 REMEMBERED_PIECES = 600_000
@@ -34,6 +36,13 @@ def balanced(texts: pa.Array, characters: int = BATCH_CHARACTERS) -> Iterator[li
         yield batch
 
 
+def split_text(text: str, boundary: re.Pattern) -> list[str]:
+    """``boundary.split(text)``, faster for the many texts with single spaces only."""
+    if "\0" in text or _JOINED_SPACE.search(text):
+        return boundary.split(text)
+    return text.split(" ") if boundary is AT_SPACE else text.replace(" ", "\0 ").split("\0")
+
+
 class PieceEncoder:
     """Encodes texts with ``encode``, which takes pieces and returns a result for each.
 
@@ -46,10 +55,10 @@ class PieceEncoder:
 
     def __call__(self, texts: list[str]) -> list[list]:
         """The results of the pieces of each text, in order."""
-        split = [self.boundary.split(text) if self.boundary else [text] for text in texts]
-        new = list({piece for pieces in split for piece in pieces if piece not in self.known})
+        split = [split_text(text, self.boundary) if self.boundary else [text] for text in texts]
+        new = list(set().union(*split).difference(self.known))
         self.known.update(zip(new, self.encode(new)))
-        results = [[self.known[piece] for piece in pieces] for pieces in split]
+        results = [list(map(self.known.__getitem__, pieces)) for pieces in split]
         if len(self.known) > REMEMBERED_PIECES:
             self.known = {}
         for piece in new:

@@ -8,8 +8,11 @@ document id let a reader skip the stripes without the documents it asks for.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +26,50 @@ from markbook.llm.positions import running_total
 
 ORC_OPTIONS = {"compression": "zstd", "orc.create.index": "true", "orc.row.index.stride": "1000", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
 
-PIECES_AT_ONCE = 2_000
+
+# A word of Latin letters and the punctuation after it: most pieces of most texts.
+_LETTERS = [" ", *(chr(c) for c in range(0x250) if chr(c).isalpha())]
+_COMMON_PIECE = re.compile(f"( ?[{''.join(_LETTERS[1:])}]+)([.,;:!?]*)")
+
+
+class WordEncoder:
+    """Encodes pieces of text with a byte-level tokenizer's own parts: its word splitter, then its model once per different word.
+
+    This gives the ids of ``Tokenizer.encode`` for tokenizers without a normaliser,
+    and skips the offsets and masks that it builds for every piece.  Pieces that hold
+    the string of an added token go through ``Tokenizer.encode`` itself.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model, self.splitter = tokenizer, tokenizer.model, tokenizer.pre_tokenizer
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)")
+        # How the splitter writes the bytes of each letter.
+        self.written = str.maketrans({c: self.splitter.pre_tokenize_str(c)[0][0] for c in _LETTERS})
+
+    def _words(self, piece: str) -> list[str]:
+        if common := _COMMON_PIECE.fullmatch(piece):
+            word, marks = common.groups()
+            return [word.translate(self.written), marks] if marks else [word.translate(self.written)]
+        return [word for word, _ in self.splitter.pre_tokenize_str(piece)]
+
+    def __call__(self, pieces: list[str]) -> Iterator[bytes]:
+        known = {}
+        for piece in pieces:
+            if self.added.search(piece):
+                yield array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+                continue
+            words = self._words(piece)
+            for word in words:
+                if word not in known:
+                    known[word] = array("i", [token.id for token in self.model.tokenize(word)]).tobytes()
+            yield b"".join([known[word] for word in words])
+
+
+@lru_cache(maxsize=1)
+def _piece_encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder per Python worker, so that its later tasks know the pieces of the earlier ones."""
+    return PieceEncoder(WordEncoder(Tokenizer.from_str(tokenizer_json)), BEFORE_SPACE)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -38,15 +84,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-
-        def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
-            # The library's results are large, so few are held at a time.
-            for start in range(0, len(pieces), PIECES_AT_ONCE):
-                for encoding in tokenizer.encode_batch_fast(pieces[start : start + PIECES_AT_ONCE], add_special_tokens=False):
-                    yield np.array(encoding.ids, "<i4").tobytes()
-
-        encoder = PieceEncoder(encode_pieces, BEFORE_SPACE)
+        encoder = _piece_encoder(tokenizer_json)
         end = np.array([end_id], "<i4").tobytes()
         for batch in batches:
             row = 0

@@ -1,6 +1,7 @@
 """Token counts, token files and the byte-level round trip against the tokenizer libraries on whole texts."""
 
 import hashlib
+import itertools
 import os
 import zlib
 
@@ -10,7 +11,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from markbook.llm import byte_bpe, token_counts, token_store
+from markbook.llm import byte_bpe, pieces, token_counts, token_store
 
 # Made up for the test, with odd white space, special strings and bytes of every width.
 TEXTS = [
@@ -51,6 +52,17 @@ def test_counts_are_those_of_whole_texts(spark, tokenizer_dir):
     assert got == expected
 
 
+def test_pieces_join_to_the_library_ids(tokenizer_dir):
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    parts = [" ", "  ", "\n", "\0", "a", "Été", "ªß", "don't", "12", ".", "?!", "<|endoftext|>", "漢", "\u3000"]
+    texts = ["".join(row) for row in itertools.product(parts, repeat=3)]
+    for boundary in (pieces.BEFORE_SPACE, pieces.AT_SPACE):
+        assert [pieces.split_text(text, boundary) for text in texts] == [boundary.split(text) for text in texts]
+    encoder = pieces.PieceEncoder(token_store.WordEncoder(tokenizer), pieces.BEFORE_SPACE)
+    for text, ids in zip(texts, encoder(texts)):
+        assert np.frombuffer(b"".join(ids), "<i4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_hold_the_library_ids_in_order(spark, tokenizer_dir, tmp_path):
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
     path = str(tmp_path / "ids")
