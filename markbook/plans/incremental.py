@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from markbook.config import PipelineConfig
 from markbook.operators.bounds import max_value
@@ -30,9 +31,21 @@ from markbook.plans import core
 KEY = ["ticker", "trade_date"]
 
 
-def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
+def stored_table(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """A month-partitioned stored table with the columns and types it was stored with.
+
+    A table without rows has no data files to take them from, so it gets the
+    declared ones.
+    """
+    with_month = T.StructType([*declared.fields, T.StructField(PARTITION_COL, T.StringType())])
+    declared_rows = spark.read.schema(with_month).parquet(path)
+    stored = declared_rows if declared_rows.isEmpty() else spark.read.parquet(path)
+    return stored.drop(PARTITION_COL)
+
+
+def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A month-partitioned stored table with its declared columns and types."""
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return stored_table(spark, path, schema).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def bootstrap_store(spark: SparkSession, df: DataFrame, path: str, scratch: str) -> DataFrame:
@@ -60,7 +73,7 @@ def update_daily_prices(
     Parquet scan.  Only the months of the batch are read back from the
     store (partition pruning) and rewritten.
     """
-    stored = read_store(spark, store_path, stored_schema(spark, store_path))
+    stored = stored_table(spark, store_path, core.daily_prices(stock_prices.limit(0)).schema)
     newest = max_value(stored, "trade_date")
     if full_refresh or newest is None:
         full = core.daily_prices(stock_prices)
@@ -78,11 +91,6 @@ def update_daily_prices(
     return read_store(spark, store_path, stored.schema)
 
 
-def stored_schema(spark: SparkSession, path: str):
-    """Columns and types of a stored table, without its partition column."""
-    return spark.read.parquet(path).drop(PARTITION_COL).schema
-
-
 def update_price_history(
     spark: SparkSession,
     daily: DataFrame,
@@ -98,7 +106,7 @@ def update_price_history(
     in more than one look-back of new days still reaches every stale row.
     """
     history_schema = core.price_history(daily.limit(0), fx, cfg).schema
-    stored = read_store(spark, store_path, history_schema)
+    stored = stored_table(spark, store_path, history_schema)
     newest = max_value(stored, "trade_date")
     if newest is None:
         full = core.price_history(daily, fx, cfg)

@@ -1,12 +1,13 @@
 """Upsert, look-back, restatements and build equality."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 from markbook.config import PipelineConfig
 from markbook.operators.incremental import SchemaChanged, keyed_diff, require_same_schema, table_diff, upsert
 from markbook.plans import core, incremental, restatements, staging
-from tests.fixtures import D, closes
+from tests.fixtures import D, closes, fx_rows
 
 import pytest
 
@@ -36,6 +37,29 @@ def test_incremental_equals_full_when_changes_are_inside_the_window(spark, tmp_p
     assert table_diff(out, core.daily_prices(source)).count() == 0
 
 
+def test_an_empty_store_is_built_in_full(spark, tmp_path):
+    source = staging.stock_prices(closes(spark, [("AAA", D(2025, 1, d), float(d)) for d in (6, 7)]), CFG)
+    rates = staging.fx_rates(fx_rows(spark, [(q, D(2025, 1, 6), 0.9) for q in CFG.report_currencies]), CFG)
+    full = core.daily_prices(source)
+    prices, history = str(tmp_path / "prices"), str(tmp_path / "history")
+    incremental.bootstrap_store(spark, full.limit(0), prices, str(tmp_path / "s0"))
+    incremental.bootstrap_store(spark, core.price_history(full.limit(0), rates, CFG), history, str(tmp_path / "s1"))
+    daily = incremental.update_daily_prices(spark, source, prices, str(tmp_path / "s2"), CFG)
+    assert table_diff(daily, full).count() == 0
+    assert incremental.update_price_history(spark, daily, rates, history, str(tmp_path / "s3"), CFG).count() == 2
+
+
+def test_price_history_refuses_other_report_currencies(spark, tmp_path):
+    daily = core.daily_prices(staging.stock_prices(closes(spark, [("AAA", D(2025, 1, 6), 6.0)]), CFG))
+    rates = staging.fx_rates(fx_rows(spark, [(q, D(2025, 1, 6), 0.9) for q in CFG.report_currencies]), CFG)
+    history = str(tmp_path / "history")
+    stored = incremental.bootstrap_store(spark, core.price_history(daily, rates, CFG), history, str(tmp_path / "s0"))
+    fewer = replace(CFG, report_currencies=CFG.report_currencies[:1])
+    with pytest.raises(SchemaChanged):
+        incremental.update_price_history(spark, daily, rates, history, str(tmp_path / "s1"), fewer)
+    assert incremental.read_store(spark, history, stored.schema).count() == 1
+
+
 def test_schema_change_is_refused(spark):
     a = spark.createDataFrame([(1, "x")], "k int, v string")
     b = spark.createDataFrame([(1, 2)], "k int, v int")
