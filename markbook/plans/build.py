@@ -2,9 +2,9 @@
 
 Models are created once and shared, so a report that needs several of them
 reuses the same plan fragments and Spark can reuse their exchanges.  With
-``materialize`` set, the heavy shared models (daily prices and the PnL fact)
-are written to the run's folder first and read back, which cuts lineage and
-lets every later step start from stored data.
+``materialize`` set, the heavy shared models and the reports are written to the
+run's folder first and read back, which cuts lineage and lets every later step
+start from stored data.
 """
 
 from __future__ import annotations
@@ -105,16 +105,16 @@ class Build:
 
     @cached_property
     def price_history(self) -> DataFrame:
-        return core.price_history(self.daily_prices, self.fx_rates, self.cfg)
+        return self._maybe_store(core.price_history(self.daily_prices, self.fx_rates, self.cfg), "price_history")
 
     # reports
     @cached_property
     def book_pnl(self) -> DataFrame:
-        return reports.book_pnl(self.pnl_fact, self.books)
+        return self._maybe_store(reports.book_pnl(self.pnl_fact, self.books), "book_pnl")
 
     @cached_property
     def position_exposure(self) -> DataFrame:
-        return reports.position_exposure(self.pnl_fact, self.securities)
+        return self._maybe_store(reports.position_exposure(self.pnl_fact, self.securities), "position_exposure")
 
     @cached_property
     def position_concentration(self) -> DataFrame:
@@ -122,7 +122,7 @@ class Build:
 
     @cached_property
     def cash_balance(self) -> DataFrame:
-        return reports.cash_balance(self.pnl_fact)
+        return self._maybe_store(reports.cash_balance(self.pnl_fact), "cash_balance")
 
     @cached_property
     def feed_completeness(self) -> DataFrame:

@@ -32,14 +32,15 @@ STEPS = T.StructType(
 
 
 def publish_if_clean(build: Build, now: dt.datetime | None = None, folder: str | None = None) -> tuple[DataFrame, DataFrame, bool]:
-    """Store the fact, audit it, then publish Finance, Risk and Treasury only when clean.
+    """Audit the reports, then publish Finance, Risk and Treasury only when clean.
 
+    A build that materializes stores the reports before the audit reads them,
+    and the stored rows are the ones published.
     Returns the Finance report as published (empty when blocked), the
     stored audit summary and whether publication happened.
     """
     spark = build.spark
     folder = folder or build.folder
-    build.pnl_fact  # written first when the build materializes
     audit = build.store(build.audit_summary(now), "audit_summary")
     failed = audit.filter(F.col("status") == "fail").select("check_name").collect()
     for w in audit.filter(F.col("status") == "warn").collect():
@@ -74,6 +75,7 @@ def daily_build(
         steps.append(("load", result.run_row["status"], f"{result.run_row['files_loaded']} files, {result.run_row['rows_loaded']} rows"))
         build = Build(spark, root, cfg, materialize=True)
         build.tables.replace("raw_trades", raw.rows())
+        build.tables.replace("load_runs", build.tables.load_runs.unionByName(runs.rows()))
     except loader.LoadRefused as refused:
         steps.append(("load", "REFUSED", str(refused)))
 
