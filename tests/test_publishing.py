@@ -4,21 +4,20 @@ import datetime as dt
 
 from markbook.config import PipelineConfig
 from markbook.plans.build import Build
-from markbook.plans.daily import publish_if_clean
+from markbook.plans.daily import daily_build, publish_if_clean
 from markbook.sources.tables import LOAD_RUNS
-from tests.fixtures import D, books, daily_store, fx_rows, price_rows, raw_trades, trade
+from tests.fixtures import HEADER, D, books, daily_store, fx_rows, lines, price_rows, raw_trades, trade
 
 CFG = PipelineConfig(start_date=D(2025, 1, 6))
 NOW = dt.datetime(2025, 1, 7, 20, 0)
 VARIABLES = ["pre-market_open", "all-day_high", "all-day_low", "post-market_close"]
 
 
-def build(spark, folder, currency="USD"):
+def build(spark, folder, currency="USD", loaded=dt.datetime(2025, 1, 7, 18, 0, tzinfo=dt.timezone.utc)):
     """Two priced days and one trade; every value is made up for the test."""
     days = [D(2025, 1, 6), D(2025, 1, 7)]
     prices = [("AAA", d, f"{v}{kind}", 10.0) for d in days for v in VARIABLES for kind in ("", "_adjusted")]
-    finished = dt.datetime(2025, 1, 7, 18, 0, tzinfo=dt.timezone.utc)
-    run = ("00000000-0000-4000-8000-000000000001", finished, finished, "SUCCEEDED", 1, 1, 1, 1, None, None)
+    run = ("00000000-0000-4000-8000-000000000001", loaded, loaded, "SUCCEEDED", 1, 1, 1, 1, None, None)
     tables = {
         "raw_trades": raw_trades(spark, [trade("T1", 1, "NEW", 5, 9, days[0], currency=currency)]),
         "price_series": price_rows(spark, prices + [("AAA", d, "nasdaq_volume", 100.0) for d in days]),
@@ -26,6 +25,7 @@ def build(spark, folder, currency="USD"):
         "books": books(spark),
         "load_runs": spark.createDataFrame([run], LOAD_RUNS),
         "daily_price_store": daily_store(spark, []),
+        "trade_file_lines": lines(spark, {"trades_new.csv": [HEADER, "T2,1,NEW,B1,T1,AAA,BUY,3,9,USD,2025-01-07,2025-01-07T10:00:00Z"]}),
     }
     for name, rows in tables.items():
         rows.write.parquet(f"{folder}/{name}.parquet")
@@ -46,3 +46,10 @@ def test_a_defect_blocks_publication(spark, tmp_path):
     finance, audit, published = publish_if_clean(build(spark, tmp_path, currency="EUR"), NOW)
     assert [r.check_name for r in audit.where("status = 'fail'").collect()] == ["currency_matches_book"]
     assert not published and finance.count() == 0
+
+
+def test_the_nightly_load_makes_old_loads_fresh_again(spark, tmp_path):
+    build(spark, tmp_path, loaded=dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc))
+    steps = {r.step: (r.status, r.detail) for r in daily_build(spark, str(tmp_path), CFG, NOW).collect()}
+    assert steps["load"] == ("SUCCEEDED", "1 files, 1 rows")
+    assert steps["publish"][0] == "published", steps
