@@ -17,63 +17,83 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from markbook.llm.pieces import BEFORE_SPACE, PieceEncoder, balanced
+from markbook.llm.pieces import BEFORE_SPACE, REMEMBERED_LENGTH, REMEMBERED_PIECES, balanced, split_text
 from markbook.llm.positions import running_total
 
 ORC_OPTIONS = {"compression": "zstd", "orc.create.index": "true", "orc.row.index.stride": "1000", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
 
 
-# A word of Latin letters and the punctuation after it: most pieces of most texts.
-_LETTERS = [" ", *(chr(c) for c in range(0x250) if chr(c).isalpha())]
-_COMMON_PIECE = re.compile(f"( ?[{''.join(_LETTERS[1:])}]+)([.,;:!?]*)")
+# How byte-level tokenizers split a text into words.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Latin text, where every Unicode version has the same letters; the library splits the rest.
+_LATIN = re.compile("[\0-\u024f]*")
+# Their vocabularies write a printable byte as itself and the others as the letters from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_WRITTEN = {byte: chr(0x100 + i) for i, byte in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))}
 
 
-class WordEncoder:
-    """Encodes pieces of text with a byte-level tokenizer's own parts: its word splitter, then its model once per different word.
+class WordIds(dict):
+    """The ids of each word, by the tokenizer's model when the word is first asked for."""
 
-    This gives the ids of ``Tokenizer.encode`` for tokenizers without a normaliser,
-    and skips the offsets and masks that it builds for every piece.  Pieces that hold
-    the string of an added token go through ``Tokenizer.encode`` itself.
+    def __init__(self, tokenizer: Tokenizer):
+        self.model = tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        plain = word.isascii() and word.isprintable()  # then only spaces are written otherwise
+        written = word.replace(" ", _WRITTEN[0x20]) if plain else word.encode().decode("latin-1").translate(_WRITTEN)
+        ids = array("i", [token.id for token in self.model.tokenize(written)]).tobytes()
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
+
+
+class PieceIds(dict):
+    """The ids of each piece of text, put together from those of its words when first asked for.
+
+    They are those of ``Tokenizer.encode`` for byte-level tokenizers without a
+    normaliser, but the offsets and masks that it builds are skipped.  Pieces that
+    hold the string of an added token go through ``Tokenizer.encode`` itself.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.model, self.splitter = tokenizer, tokenizer.model, tokenizer.pre_tokenizer
+        self.tokenizer, self.words = tokenizer, WordIds(tokenizer)
         added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or "(?!)")
-        # How the splitter writes the bytes of each letter.
-        self.written = str.maketrans({c: self.splitter.pre_tokenize_str(c)[0][0] for c in _LETTERS})
-
-    def _words(self, piece: str) -> list[str]:
-        if common := _COMMON_PIECE.fullmatch(piece):
-            word, marks = common.groups()
-            return [word.translate(self.written), marks] if marks else [word.translate(self.written)]
-        return [word for word, _ in self.splitter.pre_tokenize_str(piece)]
-
-    def __call__(self, pieces: list[str]) -> Iterator[bytes]:
-        known = {}
-        for piece in pieces:
-            if self.added.search(piece):
-                yield array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-                continue
-            words = self._words(piece)
-            for word in words:
-                if word not in known:
-                    known[word] = array("i", [token.id for token in self.model.tokenize(word)]).tobytes()
-            yield b"".join([known[word] for word in words])
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.added.search(piece):
+            ids = array("i", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        elif piece.isascii() or _LATIN.fullmatch(piece):
+            one_word = piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())
+            ids = self.words[piece] if one_word else b"".join(map(self.words.__getitem__, _WORD.findall(piece)))
+        else:
+            spans = self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)
+            ids = b"".join([self.words[piece[start:end]] for _, (start, end) in spans])
+        if len(piece) <= REMEMBERED_LENGTH:
+            self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text; what is remembered stays bounded."""
+        for known in (self, self.words):
+            if len(known) > REMEMBERED_PIECES:
+                known.clear()
+        return b"".join(map(self.__getitem__, split_text(text, BEFORE_SPACE)))
 
 
 @lru_cache(maxsize=1)
-def _piece_encoder(tokenizer_json: str) -> PieceEncoder:
-    """One encoder per Python worker, so that its later tasks know the pieces of the earlier ones."""
-    return PieceEncoder(WordEncoder(Tokenizer.from_str(tokenizer_json)), BEFORE_SPACE)
+def _piece_ids(tokenizer_json: str) -> PieceIds:
+    """One per Python worker, so that its later tasks know the pieces of the earlier ones."""
+    return PieceIds(Tokenizer.from_str(tokenizer_json))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
-    """Write ``doc_id``, ``ids`` and ``place`` of every row, in ascending order of the identifier.
+    """Write ``doc_id``, ``ids``, ``n_tokens`` and ``place`` of every row, in ascending order of the identifier.
 
     ``ids`` are those of the whole text without added special tokens, then
     ``end_id``; a null or empty text has the end id only.  ``place`` grows over the
@@ -84,19 +104,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        encoder = _piece_encoder(tokenizer_json)
+        pieces = _piece_ids(tokenizer_json)
         end = np.array([end_id], "<i4").tobytes()
         for batch in batches:
             row = 0
             for texts in balanced(batch.column("text")):
-                ids = [b"".join([*pieces, end]) for pieces in encoder(texts)]
+                ids = [pieces.encode(text) + end for text in texts]
                 offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(texts)), pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "ids"])
                 row += len(texts)
 
     ordered = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(encode, "doc_id long, ids array<int>").withColumn("place", F.monotonically_increasing_id()).write.options(**ORC_OPTIONS).orc(path)
+    ordered.mapInArrow(encode, "doc_id long, ids array<int>").withColumns({"n_tokens": F.size("ids"), "place": F.monotonically_increasing_id()}).write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
@@ -118,7 +138,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it, over all files.
     """
-    rows = spark.read.orc(path).mapInArrow(_checksums, "doc_id long, place long, n_tokens long, ids_crc32 long")
+    stored = spark.read.orc(path)
     # The upper bits of a place are the number of its file.
-    rows = rows.withColumn("file", F.shiftright("place", 33))
-    return running_total(rows, "start", "file", ["place"], amount=F.col("n_tokens")).select("doc_id", "start", "n_tokens", "ids_crc32")
+    file = F.shiftright("place", 33)
+    rows = stored.select("doc_id", "place", "ids").mapInArrow(_checksums, "doc_id long, place long, n_tokens long, ids_crc32 long").withColumn("file", file)
+    lengths = stored.select("n_tokens", file.alias("file"))
+    return running_total(rows, "start", "file", ["place"], amount=F.col("n_tokens"), totals_from=lengths).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -54,13 +54,13 @@ def test_counts_are_those_of_whole_texts(spark, tokenizer_dir):
 
 def test_pieces_join_to_the_library_ids(tokenizer_dir):
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
-    parts = [" ", "  ", "\n", "\0", "a", "Été", "ªß", "don't", "12", ".", "?!", "<|endoftext|>", "漢", "\u3000"]
+    parts = [" ", "  ", "\n", "\0", "a", "Été", "ªß", "don't", "12", ".", "?!", "<|endoftext|>", "漢", "\u3000", "\x1c", "\x85", "\xa0", "\xad", "²", "'ll"]
     texts = ["".join(row) for row in itertools.product(parts, repeat=3)]
     for boundary in (pieces.BEFORE_SPACE, pieces.AT_SPACE):
         assert [pieces.split_text(text, boundary) for text in texts] == [boundary.split(text) for text in texts]
-    encoder = pieces.PieceEncoder(token_store.WordEncoder(tokenizer), pieces.BEFORE_SPACE)
-    for text, ids in zip(texts, encoder(texts)):
-        assert np.frombuffer(b"".join(ids), "<i4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    known = token_store.PieceIds(tokenizer)
+    for text in texts:
+        assert np.frombuffer(known.encode(text), "<i4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_token_files_hold_the_library_ids_in_order(spark, tokenizer_dir, tmp_path):
