@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.config import PipelineConfig
-from markbook.operators.bounds import scalar
+from markbook.operators.bounds import max_value, scalar
 from markbook.operators.incremental import table_diff as diff_tables
-from markbook.plans import checks, core, daily, incremental, loader, reports
+from markbook.plans import analysis, checks, core, daily, incremental, loader, reports
 from markbook.plans.build import Build
 from markbook.sources import landing
 
@@ -277,6 +277,38 @@ def position_exposure_concentration(spark: SparkSession, root: str) -> DataFrame
     return _build(spark, root, materialize=FACT).position_concentration
 
 
+def price_age_report(spark: SparkSession, root: str, max_days: int = 5) -> DataFrame:
+    """Gaps in the prices of traded instruments, with the positions valued on an old price."""
+    b = _build(spark, root, materialize=LIVE)
+    return analysis.price_age_report(b.filled_prices, b.daily_positions, max_days)
+
+
+def trace_pnl_to_files(spark: SparkSession, root: str) -> DataFrame:
+    """The trades behind the PnL figures, each with its file, row and load run."""
+    b = _build(spark, root, materialize=frozenset({"trade_versions"}))
+    return analysis.traced_trades(b.live_trades, b.trade_versions, b.calendar)
+
+
+def pnl_explain(spark: SparkSession, root: str) -> DataFrame:
+    """Each book's daily change in PnL by prices, exchange rates and trading."""
+    return analysis.pnl_explain(_build(spark, root, materialize=LIVE).marked_positions)
+
+
+def book_pnl_revisions(spark: SparkSession, root: str, known_at: dt.datetime = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Book PnL figures that changed after ``known_at`` through trades loaded later."""
+    current = _build(spark, root, materialize=FACT | {"daily_prices"})
+    reported = _build(spark, root, materialize=LIVE)
+    reported.tables.replace("raw_trades", current.tables.raw_trades.filter(F.col("_loaded_at") < F.lit(known_at)))
+    reported.daily_prices = current.daily_prices
+    return analysis.book_pnl_revisions(reported.book_pnl, current.book_pnl, known_at.astimezone(dt.timezone.utc).date())
+
+
+def book_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    """What each book's newest positions would lose in one day, by every past day's price moves."""
+    b = _build(spark, root, materialize=LIVE | {"filled_prices", "marked_positions"})
+    return analysis.book_value_at_risk(b.marked_positions, b.filled_prices, max_value(b.marked_positions, "position_date"))
+
+
 def reconcile_finance_treasury(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root, materialize=FACT)
     return checks.finance_vs_treasury(b.book_pnl, b.cash_balance, b.cfg.finance_treasury_tolerance)

@@ -53,6 +53,9 @@ DEPENDS = {
     "check_feed_completeness_latest": ["feed_completeness"],
     "fx_rate_gaps": ["fx_asof_daily"],
     "position_exposure_concentration": ["position_exposure"],
+    "price_age_report": ["filled_prices", "daily_positions"],
+    "trace_pnl_to_files": ["live_trades", "trade_versions", "trading_calendar"],
+    "pnl_explain": ["marked_positions"],
 }
 
 

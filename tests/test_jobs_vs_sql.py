@@ -32,6 +32,9 @@ JOBS = [
     "check_feed_completeness_latest",
     "fx_rate_gaps",
     "position_exposure_concentration",
+    "price_age_report",
+    "trace_pnl_to_files",
+    "pnl_explain",
 ]
 
 
