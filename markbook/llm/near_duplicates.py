@@ -3,8 +3,9 @@
 A text's signature holds one minimum for each of 64 hash functions over its
 word shingles.  Every tree of the forest sorts the signatures from another
 starting function, so that texts with a long common prefix are neighbours.  A
-region, the texts that share a prefix, is compared in full on the exact shingle
-sets; a region with too many texts is split by a longer prefix.
+region, the texts that share a prefix, is compared on the exact shingle sets.  A
+region with many texts is compared in blocks, and then whatever the blocks left
+apart with the whole region, so it gives the same components as all its pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.llm.components import connected_components
@@ -24,8 +25,9 @@ HASHES = 64
 # Two texts of similarity s share a prefix of 4 in one of the 16 trees with
 # probability 1 - (1 - s^4)^16: 0.99999 at 0.85 and 0.9998 at 0.8.
 PREFIX = 4
-DEPTHS = (4, 6, 8, 12, 16, 24, 32, 64)
+# Texts that one task compares with each other.
 REGION_TEXTS = 2_000
+REPRESENTATIVES = 16
 BROADCAST_IDS = 1_000_000
 
 _FACTORS = (np.random.RandomState(11).randint(1, 1 << 31, HASHES, dtype=np.int64) * 2 + 1).astype(np.uint32)
@@ -110,38 +112,46 @@ def _links(percent: int):
 
 
 def _regions(texts: DataFrame, folder: str) -> DataFrame:
-    """``region`` and ``id``: the texts to compare with each other."""
-    spark = texts.sparkSession
+    """``region``, its number of texts ``n`` and ``id``: the texts that share a prefix in one of the trees."""
     trees = F.explode(F.sequence(F.lit(0), F.lit(HASHES // PREFIX - 1))).alias("tree")
-    open_texts = texts.select("id", "signature", trees)
-    found = []
-    for depth in DEPTHS:
-        around = F.concat("signature", "signature")
-        keyed = open_texts.withColumn("key", F.xxhash64(F.substring(around, F.col("tree") * 4 * PREFIX + 1, F.lit(4 * depth)), "tree", F.lit(depth)))
-        same = keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
-        same.where("n > 1").write.parquet(f"{folder}/prefixes-{depth}")
-        same = spark.read.parquet(f"{folder}/prefixes-{depth}")
-        last = depth == DEPTHS[-1]
-        # Many trees find the same few texts; one region of each kind is enough.
-        regions = same.where("true" if last else f"n <= {REGION_TEXTS}").groupBy("n", "members").agg(F.min("key").alias("key"))
-        members = keyed.join(regions.select("key", "n"), "key").select("key", "n", "id")
-        if last:
-            # Equal signatures: blocks, each with the smallest text of the region.
-            block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / REGION_TEXTS))
-            smallest = members.groupBy("key", "n").agg(F.min("id").alias("id"))
-            smallest = smallest.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("n") / REGION_TEXTS) - 1)))
-            members = members.select("key", "id", block.alias("block")).union(smallest.select("key", "id", "block")).distinct()
-            members = members.select(F.xxhash64("key", "block").alias("key"), "id")
-        found.append(members.select(F.col("key").alias("region"), "id"))
-        large = same.where(f"n > {REGION_TEXTS}")
-        if last or large.isEmpty():
-            break
-        open_texts = keyed.join(large.select("key"), "key").select("id", "signature", "tree")
-    regions = found[0]
-    for more in found[1:]:
-        regions = regions.union(more)
-    regions.write.parquet(f"{folder}/regions")
-    return spark.read.parquet(f"{folder}/regions")
+    prefix = F.substring("signature", F.col("tree") * 4 * PREFIX + 1, F.lit(4 * PREFIX))
+    keyed = texts.select("id", "signature", trees).select("id", F.xxhash64(prefix, "tree").alias("region"))
+    same = keyed.groupBy("region").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"))
+    # Many trees find the same few texts; one region of each kind is enough.
+    regions = same.where("n > 1").groupBy("n", "members").agg(F.min("region").alias("region"))
+    keyed.join(regions.select("region", "n"), "region").select("region", "n", "id").write.parquet(f"{folder}/regions")
+    return texts.sparkSession.read.parquet(f"{folder}/regions")
+
+
+def _blocks(large: DataFrame) -> DataFrame:
+    """Each text of a large region in a block of the largest one it is in, and a few representatives in all blocks."""
+    count = F.ceil(F.col("n") / REGION_TEXTS)
+    own = large.groupBy("id").agg(F.max(F.struct("n", "region")).alias("largest")).select("largest.*", "id")
+    own = own.select("region", F.pmod(F.xxhash64("id"), count).alias("block"), "id")
+    few = large.groupBy("region", "n", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(REPRESENTATIVES))).agg(F.min("id").alias("id"))
+    few = few.select("region", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("block"), "id")
+    return own.union(few).distinct().select(F.xxhash64("region", "block").alias("region"), "id")
+
+
+def _left_apart(large: DataFrame, components: DataFrame) -> DataFrame:
+    """Blocks that bring together all pairs of a large region that may still join two components.
+
+    These are the pairs with a text outside the region's most frequent component.
+    """
+    known = large.join(components, F.col("id") == F.col("node"), "left").select("region", "n", "id", F.coalesce("component", "id").alias("component"))
+    sizes = known.groupBy("region", "n", "component").agg(F.count("*").alias("texts"))
+    most = sizes.groupBy("region", "n").agg(F.max(F.struct("texts", "component")).alias("most"))
+    most = most.where("most.texts < n").select("region", F.col("most.component").alias("main"), (F.col("n") - F.col("most.texts")).alias("others"))
+    half = max(REGION_TEXTS // 2, 1)
+    known = known.join(F.broadcast(most), "region").withColumn("hash", F.xxhash64("id", F.lit(2)))
+    rows, columns = F.ceil(F.col("others") / half), F.ceil(F.col("n") / half)
+
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    others = known.where("component != main").select("region", F.pmod("hash", rows).alias("row"), every(columns).alias("column"), "id")
+    everyone = known.select("region", every(rows).alias("row"), F.pmod("hash", columns).alias("column"), "id")
+    return others.union(everyone).distinct().select(F.xxhash64("region", "row", "column").alias("region"), "id")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -156,9 +166,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     without an identifier, which are kept.  Repeated rows of one identifier count as
     one text each and are linked if similar.  Other columns are not read.
 
-    Equal sets are merged first, so copies of any number cost one comparison.  A
-    region of more than ``REGION_TEXTS`` different texts is split by a longer prefix,
-    where a pair that just reaches the threshold may part in some of the trees.
+    Equal sets are merged first, so copies of any number cost one comparison.
+    Regions of any size are linked in full; one of more than ``REGION_TEXTS`` texts
+    costs more the more of them are outside its largest component.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "near-duplicates")
@@ -170,12 +180,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     distinct = usable.groupBy("set_hash", "n_shingles").agg(F.min("id").alias("id"), F.any_value("signature").alias("signature"))
     regions = _regions(distinct, folder)
 
-    wanted = regions.select("id").distinct()
-    wanted = F.broadcast(wanted) if regions.count() <= BROADCAST_IDS else wanted.hint("shuffle_hash")
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles binary").dropDuplicates(["id"])
-    links = regions.join(sets, "id").groupBy("region").applyInArrow(_links(percent), "a long, b long")
-
+    def compare(regions: DataFrame, name: str) -> DataFrame:
+        regions.write.parquet(f"{folder}/{name}-regions")
+        regions = spark.read.parquet(f"{folder}/{name}-regions")
+        wanted = regions.select("id").distinct()
+        wanted = F.broadcast(wanted) if regions.count() <= BROADCAST_IDS else wanted.hint("shuffle_hash")
+        sets = texts.join(wanted, "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, shingles binary").dropDuplicates(["id"])
+        regions.join(sets, "id").groupBy("region").applyInArrow(_links(percent), "a long, b long").write.parquet(f"{folder}/{name}-links")
+        return spark.read.parquet(f"{folder}/{name}-links")
+
+    large = regions.where(F.col("n") > REGION_TEXTS)
+    links = compare(regions.where(F.col("n") <= REGION_TEXTS).select("region", "id").union(_blocks(large)), "first")
     components = connected_components(links)
+    if not large.isEmpty():
+        more = compare(_left_apart(large, components), "second")
+        if not more.isEmpty():
+            components = connected_components(components.select("node", "component").union(more))
     classes = distinct.select("set_hash", "n_shingles", "id").join(components, F.col("id") == F.col("node"), "left").select("set_hash", "n_shingles", F.coalesce("component", "id").alias("component"))
     return (
         usable.join(classes, ["set_hash", "n_shingles"])

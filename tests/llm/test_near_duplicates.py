@@ -50,12 +50,21 @@ def test_components_match_brute_force(spark, k, percent):
     assert sorted(map(tuple, got.collect())) == brute_force(rows, k, percent)
 
 
-def test_large_regions_are_split_by_longer_prefixes(spark, monkeypatch):
-    monkeypatch.setattr(nd, "REGION_TEXTS", 4)
-    rows = corpus(20)
+@pytest.mark.parametrize("region_texts", [20, 60])
+def test_large_regions_match_brute_force(spark, monkeypatch, region_texts):
+    monkeypatch.setattr(nd, "REGION_TEXTS", region_texts)
+    rng = random.Random(5)
+    letter = [f"w{i}" for i in range(200)]
+    # Made-up form letters: each differs in one word, a few in so many that only some others are near.
+    letters = []
+    for i in range(120):
+        words = list(letter)
+        for _ in range(1 if i % 10 else 5):
+            words[rng.randrange(len(words))] = f"name{i}"
+        letters.append((500_000 + i, " ".join(words), None))
+    rows = [row for row in corpus(20) if len(row[1] or "") < 10_000] + letters
     got = nd.near_duplicates(spark.createDataFrame(rows, SCHEMA), 3, 85)
-    expected = {i: c for i, _, c, _ in brute_force(rows, 3, 85)}
-    assert sum(expected[r.doc_id] == r.component_id for r in got.collect()) >= 0.95 * len(rows)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 3, 85)
 
 
 def test_empty_table_and_missing_or_repeated_identifiers(spark):
