@@ -34,6 +34,15 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 MAIN = ("article", "main")
+# What an opening tag ends if it is the innermost open element: end tags that HTML lets a page omit.
+_ROWS = ("td", "th", "tr")
+ENDS = dict.fromkeys("p div ul ol dl table h1 h2 h3 h4 h5 h6 section article main nav aside footer header form blockquote pre address figure fieldset details".split(), frozenset(["p"])) | {
+    "li": frozenset(["p", "li"]),
+    **dict.fromkeys(("dt", "dd"), frozenset(["p", "dt", "dd"])),
+    **dict.fromkeys(("td", "th"), frozenset(["p", "td", "th"])),
+    "tr": frozenset(["p", *_ROWS]),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), frozenset(["p", *_ROWS, "thead", "tbody", "tfoot"])),
+}
 LEFT_OUT = frozenset("nav footer aside form button dialog menu".split())
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement banner sidebar menu nav navigation navbar footer masthead comment comments cookie cookies notice promo related share social "
@@ -130,6 +139,16 @@ def main_text(page: str, frame: frozenset[str], pages: int) -> str:
 
     blocks, block, stack = [], [], []
     inside = skipped = 0
+    still_open = Counter()
+
+    def end_innermost() -> str:
+        nonlocal inside, skipped
+        last, skip = stack.pop()
+        still_open[last] -= 1
+        skipped -= skip
+        inside -= last == main
+        return last
+
     for kind, name, value in tokens:
         if kind == "text":
             if not skipped and (inside or not main) and (main or pages < 3 or f"text {_clean(value)}" not in frame):
@@ -139,18 +158,17 @@ def main_text(page: str, frame: frozenset[str], pages: int) -> str:
             blocks.append("".join(block))
             block = []
         if kind == "open" and name not in EMPTY:
+            while stack and stack[-1][0] in ENDS.get(name, ()):
+                end_innermost()
             skip = _left_out(name, value) or name == "header" and not inside
             stack.append((name, skip))
+            still_open[name] += 1
             skipped += skip
             inside += name == main
-        elif kind == "close" and any(name == opened_name for opened_name, _ in stack[-64:]):
+        elif kind == "close" and still_open[name]:
             # An end tag also ends the elements left open inside.
-            while True:
-                last, skip = stack.pop()
-                skipped -= skip
-                inside -= last == main
-                if last == name:
-                    break
+            while end_innermost() != name:
+                pass
     blocks.append("".join(block))
     return "\n".join(filter(None, map(_clean, blocks)))
 

@@ -1,6 +1,6 @@
 """Main text of made-up pages with menus, adverts, comments and broken markup."""
 
-from markbook.llm.page_templates import extract_text
+from markbook.llm.page_templates import extract_text, main_text
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -36,5 +36,11 @@ def test_shared_texts_are_no_content_without_an_article(spark):
     assert {r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()} == {f"news {i}" for i in range(5)}
 
 
+def test_omitted_end_tags():
+    menu = "<nav><ul>" + "<li>entry" * 200 + "</ul></nav>"
+    assert main_text(f"{menu}<article><p>story</article>", frozenset(), 1) == "story"
+    assert main_text("<article><p class=notice>cookies<p>story<table><tr><td class=ad>buy<td>cell</table></article>", frozenset(), 1) == "story\ncell"
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
