@@ -34,6 +34,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 MAIN = ("article", "main")
+KEPT = frozenset(["html", "body", *MAIN])
 # What an opening tag ends if it is the innermost open element: end tags that HTML lets a page omit.
 _ROWS = ("td", "th", "tr")
 ENDS = dict.fromkeys("p div ul ol dl table h1 h2 h3 h4 h5 h6 section article main nav aside footer header form blockquote pre address figure fieldset details".split(), frozenset(["p"])) | {
@@ -62,7 +63,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
             if match[2]:
                 yield "close", name, ""
             else:
-                yield "open", name, " ".join("".join(groups) for groups in _NAMES.findall(match[4])).lower() if "=" in match[4] else ""
+                yield "open", name, " ".join(" ".join(groups).strip() for groups in _NAMES.findall(match[4])).lower() if "=" in match[4] else ""
     if at < len(page):
         yield "text", "", page[at:]
 
@@ -72,21 +73,24 @@ def _clean(text: str) -> str:
 
 
 def _left_out(name: str, names: str) -> bool:
-    return name in LEFT_OUT or bool(names) and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    """Whether the element is no main text by its tag, or by a class name, id or role that is a listed word."""
+    return name in LEFT_OUT or name not in KEPT and not LEFT_OUT_NAMES.isdisjoint(names.split())
+
+
+def _compound(name: str, names: str) -> bool:
+    """Whether a listed word is only a part of a name, as in ``widget-text``: what the host's pages share is left out there."""
+    return bool(names) and name not in KEPT and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
 def _page_counts(page: str) -> Counter:
-    """How often each token stands on the page: elements with their class names, and short texts outside an article."""
-    counts, inside = Counter({"page": 1}), 0
+    """How often each token stands on the page: elements with their class names, and short texts."""
+    counts = Counter({"page": 1})
     for kind, name, value in _tokens(page):
         if kind == "text":
-            if not inside and len(value) <= 200 and (text := _clean(value)):
+            if len(value) <= 200 and (text := _clean(value)):
                 counts[f"text {text}"] += 1
         elif kind == "open":
             counts[f"<{name} {value}>"] += 1
-            inside += name in MAIN
-        else:
-            inside -= name in MAIN and inside > 0
     return counts
 
 
@@ -130,7 +134,7 @@ def main_text(page: str, frame: frozenset[str], pages: int) -> str:
 
     The article of the frame holds them, or the page's only article or main element.
     Without one, every slot counts that is not left out, but for texts that the
-    pages of the host share.
+    pages of the host share.  An element that holds the article is never left out.
     """
     tokens = list(_tokens(page))
     opened = Counter(name for kind, name, _ in tokens if kind == "open" and name in MAIN)
@@ -138,20 +142,21 @@ def main_text(page: str, frame: frozenset[str], pages: int) -> str:
     main = next(iter(framed or [name for name in MAIN if opened[name] == 1]), None)
 
     blocks, block, stack = [], [], []
-    inside = skipped = 0
+    inside = skipped = compound = 0
     still_open = Counter()
 
     def end_innermost() -> str:
-        nonlocal inside, skipped
-        last, skip = stack.pop()
+        nonlocal inside, skipped, compound
+        last, skip, part = stack.pop()
         still_open[last] -= 1
         skipped -= skip
+        compound -= part
         inside -= last == main
         return last
 
     for kind, name, value in tokens:
         if kind == "text":
-            if not skipped and (inside or not main) and (main or pages < 3 or f"text {_clean(value)}" not in frame):
+            if not skipped and (inside or not main) and (main and not compound or pages < 3 or f"text {_clean(value)}" not in frame):
                 block.append(value)
             continue
         if name not in INLINE and block:
@@ -161,7 +166,12 @@ def main_text(page: str, frame: frozenset[str], pages: int) -> str:
             while stack and stack[-1][0] in ENDS.get(name, ()):
                 end_innermost()
             skip = _left_out(name, value) or name == "header" and not inside
-            stack.append((name, skip))
+            part = not skip and _compound(name, value)
+            if skipped and name == main and not inside and opened[main] == 1:
+                stack = [(outer, False, part) for outer, _, part in stack]
+                skipped = 0
+            stack.append((name, skip, part))
+            compound += part
             still_open[name] += 1
             skipped += skip
             inside += name == main

@@ -42,5 +42,13 @@ def test_omitted_end_tags():
     assert main_text("<article><p class=notice>cookies<p>story<table><tr><td class=ad>buy<td>cell</table></article>", frozenset(), 1) == "story\ncell"
 
 
+def test_names_that_only_contain_a_listed_word():
+    story = '<div class="elementor-widget-text-editor"><p>story</p><p>Share this</p></div>'
+    assert main_text(f'<body class="right-sidebar"><article>{story}</article>', frozenset(), 1) == "story\nShare this"
+    assert main_text(f'<body class="sidebar">{story}', frozenset(["text Share this"]), 9) == "story"
+    assert main_text(f"<article>{story}</article>", frozenset(["text Share this", "<article >"]), 9) == "story"
+    assert main_text(f'<form id=page><div class="sidebar"><article>{story}</article>x</div></form>', frozenset(), 1) == "story\nShare this"
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
