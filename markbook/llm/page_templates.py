@@ -10,6 +10,7 @@ the like are left out.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -72,6 +73,14 @@ def _clean(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def _text_token(value: str) -> str:
+    """The token of a text, of bounded size; empty for white space."""
+    text = _clean(value)
+    if len(text) > 40:
+        text = hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).hexdigest()
+    return text and f"text {text}"
+
+
 def _left_out(name: str, names: str) -> bool:
     """Whether the element is no main text by its tag, or by a class name, id or role that is a listed word."""
     return name in LEFT_OUT or name not in KEPT and not LEFT_OUT_NAMES.isdisjoint(names.split())
@@ -83,12 +92,12 @@ def _compound(name: str, names: str) -> bool:
 
 
 def _page_counts(page: str) -> Counter:
-    """How often each token stands on the page: elements with their class names, and short texts."""
+    """How often each token stands on the page: elements with their class names, and texts."""
     counts = Counter({"page": 1})
     for kind, name, value in _tokens(page):
         if kind == "text":
-            if len(value) <= 200 and (text := _clean(value)):
-                counts[f"text {text}"] += 1
+            if token := _text_token(value):
+                counts[token] += 1
         elif kind == "open":
             counts[f"<{name} {value}>"] += 1
     return counts
@@ -156,7 +165,7 @@ def main_text(page: str, frame: frozenset[str], pages: int) -> str:
 
     for kind, name, value in tokens:
         if kind == "text":
-            if not skipped and (inside or not main) and (main and not compound or pages < 3 or f"text {_clean(value)}" not in frame):
+            if not skipped and (inside or not main) and (main and not compound or pages < 3 or _text_token(value) not in frame):
                 block.append(value)
             continue
         if name not in INLINE and block:

@@ -50,5 +50,11 @@ def test_names_that_only_contain_a_listed_word():
     assert main_text(f'<form id=page><div class="sidebar"><article>{story}</article>x</div></form>', frozenset(), 1) == "story\nShare this"
 
 
+def test_long_shared_texts_are_no_content_without_an_article(spark):
+    notice = "This site stores small files on your device. " * 20
+    rows = [(i, "http://h.example/", f"<div>{notice}</div><div>news {i}</div>", None) for i in range(5)]
+    assert {r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()} == {f"news {i}" for i in range(5)}
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
