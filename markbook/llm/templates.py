@@ -19,6 +19,8 @@ from markbook.llm.words import letters_and_digits, sequences, span_hashes, text_
 from markbook.session import new_run_folder
 
 WINDOW_WORDS = 5
+# Windows of an item whose shifts differ by at most half of this are taken as one occurrence.
+PLACE_WORDS = 32
 # Words taken as a unit where they follow a number.
 UNITS = """
     mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometer kilometers
@@ -115,8 +117,8 @@ def _filter(items: DataFrame) -> np.ndarray:
 def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, item_column: str = "item_id", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents that hold an item of ``items``, word for word or with other values.
 
-    One row per document and item: both identifiers, ``coverage`` (the share of the
-    item's template windows found in the document) and ``consistency`` (how far each
+    One row per document and item, for the occurrence that covers most of the item:
+    both identifiers, ``coverage`` (the share of the item's windows found there) and ``consistency`` (how far each
     value of the item is replaced by one value throughout, 1 without placeholders);
     both are at least ``percent`` / 100.
 
@@ -134,24 +136,39 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 80, item_column
     texts(items, item_column).mapInArrow(_windows(WINDOW_WORDS, None), schema).write.parquet(f"{folder}/items")
     items = docs.sparkSession.read.parquet(f"{folder}/items")
     found = texts(docs, id_column).mapInArrow(_windows(WINDOW_WORDS, _filter(items)), schema)
-    found.alias("d").join(items.alias("i"), "window").selectExpr(
+    matches = found.alias("d").join(items.alias("i"), "window").selectExpr(
         "d.id as doc", "i.id as item", "i.position as position", "d.position - i.position as shift", "filter(zip_with(i.slots, d.slots, (old, new) -> struct(old, new)), s -> s.old != 0) as slots"
-    ).write.parquet(f"{folder}/matches")
-    matches = docs.sparkSession.read.parquet(f"{folder}/matches")
-
+    )
+    # Words put in or left out move the rest of an item a little, so nearby shifts are one occurrence:
+    # two rows of places, half a place apart.  Each window counts where most of the item matches.
+    shifts = matches.groupBy("doc", "item", "shift").agg(F.collect_set(F.struct("position", "slots")).alias("found"))
+    places = F.explode(F.expr(f"array(2 * floor(shift / {PLACE_WORDS}), 2 * floor((shift + {PLACE_WORDS // 2}) / {PLACE_WORDS}) + 1)")).alias("place")
+    placed = shifts.select("doc", "item", "shift", places, F.size("found").alias("support"), F.explode("found").alias("match"))
+    best = placed.groupBy("doc", "item", "place", "match.position").agg(F.max_by("match.slots", F.struct("support", "shift")).alias("slots"))
     windows = items.groupBy(F.col("id").alias("item")).agg((F.max("position") + 1).alias("windows"))
-    covered = (
-        matches.groupBy("doc", "item").agg(F.count_distinct("position").alias("found")).join(windows, "item").where(100 * F.col("found") >= percent * F.col("windows"))
+    (
+        best.groupBy("doc", "item", "place")
+        .agg(F.count("*").alias("found"), F.flatten(F.collect_list("slots")).alias("slots"))
+        .join(windows, "item")
+        .where(100 * F.col("found") >= percent * F.col("windows"))
+        .select("doc", "item", "place", (F.col("found") / F.col("windows")).alias("coverage"), "slots")
+        .write.parquet(f"{folder}/occurrences")
     )
-    values = matches.select("doc", "item", "shift", F.explode("slots").alias("slot")).groupBy("doc", "item", "shift", "slot.old", "slot.new").agg(F.count("*").alias("n"))
+    covered = docs.sparkSession.read.parquet(f"{folder}/occurrences")
+
+    values = covered.select("doc", "item", "place", F.explode("slots").alias("slot")).groupBy("doc", "item", "place", "slot.old", "slot.new").agg(F.count("*").alias("n"))
     agreed = (
-        values.groupBy("doc", "item", "shift", "old")
+        values.groupBy("doc", "item", "place", "old")
         .agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-        .groupBy("doc", "item")
+        .groupBy("doc", "item", "place")
         .agg((F.sum("most") / F.sum("n")).alias("consistency"))
     )
     return (
-        covered.join(agreed, ["doc", "item"], "left")
-        .select(F.col("doc").alias(id_column), F.col("item").alias(item_column), (F.col("found") / F.col("windows")).alias("coverage"), F.coalesce("consistency", F.lit(1.0)).alias("consistency"))
+        covered.drop("slots")
+        .join(agreed, ["doc", "item", "place"], "left")
+        .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
         .where(F.col("consistency") * 100 >= percent)
+        .groupBy("doc", "item")
+        .agg(F.max(F.struct("coverage", "consistency")).alias("best"))
+        .select(F.col("doc").alias(id_column), F.col("item").alias(item_column), "best.coverage", "best.consistency")
     )

@@ -1,5 +1,7 @@
 """Leaked benchmark items: planted copies are found, other texts are left alone."""
 
+import random
+
 from markbook.llm.templates import find_leaks
 
 # Made up for the test.
@@ -39,6 +41,15 @@ def test_planted_items(spark):
     assert got == {(10, 1), (11, 1), (13, 2), (17, 5), (19, 2)}
 
 
+def test_copies_with_a_run_of_repeated_numbers(spark):
+    # Made up for the test: lists of zeros and ones, with a table of numbers elsewhere in the document.
+    rng = random.Random(2)
+    rows = [(i, f"sort the list {' '.join(rng.choice('01') for _ in range(20))} and return it") for i in range(20)]
+    docs = [(i, f"{FILL}{text} today {'4 5 6 ' * 50}") for i, text in rows]
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(rows, "item_id long, text string"))
+    assert {(i, i) for i in range(20)} <= {(r.doc_id, r.item_id) for r in got.collect()}
+
+
 def test_empty_tables(spark):
     items, none = spark.createDataFrame(ITEMS, "item_id long, text string"), spark.createDataFrame([], "doc_id long, text string")
     assert find_leaks(none, items).count() == 0
