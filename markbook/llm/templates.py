@@ -1,7 +1,7 @@
 """Benchmark questions hidden in a corpus, also with other numbers, names or units.
 
 Numbers, names and units become typed placeholders.  Windows of the remaining
-template are hashed and joined with those of the benchmark.  A question that was
+template, and of the plain words, are hashed and joined with those of the benchmark.  A question that was
 only re-parameterised keeps its template, and each of its values is replaced by
 the same other value throughout; the slots of the matching windows show that.
 """
@@ -49,7 +49,7 @@ _UNIT_HASHES = _hashes_of(UNITS)
 
 
 def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every template word, its value if it is a placeholder (else 0), and the first word of each row.
+    """Hash of every template word, of the word itself, and the first word of each row; the two differ at placeholders.
 
     A number starts with a digit and may hold points and commas between digits.  A
     name is a capitalised word that does not start a sentence.
@@ -73,11 +73,14 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     template = values.copy()
     for placeholder, at in ((_NAME, name), (_UNIT, unit), (_NUMBER, number)):
         template[at] = placeholder
-    return template, np.where(number | unit | name, values, np.uint64(0)), first
+    return template, values, first
 
 
 def _windows(length: int, wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Template windows of each text, only those the filter lets through if there is one."""
+    """Template and plain windows of each text, only those the filter lets through if there is one.
+
+    Plain windows find copies in which other case hides or adds names.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,19 +88,25 @@ def _windows(length: int, wanted: np.ndarray | None) -> Callable[[Iterator[pa.Re
             for row, data, offsets in text_slices(batch.column("text")):
                 template, values, first = template_words(data, offsets)
                 hashes, begin, at = sequences(template, first, length)
-                kept = np.arange(len(hashes))
+                plain, _, _ = sequences(values, first, length)
+                other = np.flatnonzero(plain != hashes)
+                run = np.concatenate([np.arange(len(hashes)), other])
+                hashes = np.concatenate([hashes, plain[other]])
                 if wanted is not None:
                     bit = hashes >> np.uint64(64 - FILTER_BITS)
                     kept = np.flatnonzero((wanted[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
-                owner = np.searchsorted(begin, kept, side="right") - 1
+                    run, hashes = run[kept], hashes[kept]
+                else:
+                    values = np.where(template != values, values, np.uint64(0))
+                owner = np.searchsorted(begin, run, side="right") - 1
                 padded = np.concatenate([values, np.zeros(length, np.uint64)])
-                slots = padded[at[kept][:, None] + np.arange(length)].reshape(-1).view(np.int64)
+                slots = padded[at[run][:, None] + np.arange(length)].reshape(-1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.take(pa.array(row + owner)),
-                        pa.array(hashes[kept].view(np.int64)),
-                        pa.array(at[kept] - first[owner]),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(kept) + 1, dtype=np.int32) * length), pa.array(slots)),
+                        pa.array(hashes.view(np.int64)),
+                        pa.array(at[run] - first[owner]),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(run) + 1, dtype=np.int32) * length), pa.array(slots)),
                     ],
                     ["id", "window", "position", "slots"],
                 )

@@ -50,6 +50,12 @@ def test_copies_with_a_run_of_repeated_numbers(spark):
     assert {(i, i) for i in range(20)} <= {(r.doc_id, r.item_id) for r in got.collect()}
 
 
+def test_copies_in_other_case(spark):
+    docs = [(1, FILL + ITEMS[0][1].lower()), (2, FILL.upper() + ITEMS[0][1].upper())]
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(ITEMS, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 1), (2, 1)}
+
+
 def test_empty_tables(spark):
     items, none = spark.createDataFrame(ITEMS, "item_id long, text string"), spark.createDataFrame([], "doc_id long, text string")
     assert find_leaks(none, items).count() == 0
