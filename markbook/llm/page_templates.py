@@ -2,10 +2,9 @@
 
 Elements and fixed texts are the tokens of a page.  Tokens that occur equally often
 on every page of a host share an occurrence vector and form an equivalence class.
-The class that occurs once per page is the frame of the template, classes that
-repeat are nested inside it, and what lies between the elements of the frame are the
-slots.  The main text is in the slots of the article; slots of menus, adverts and
-the like are left out.
+Classes that occur once per page are the frame of the template.  The main text is in
+the page's article, found by its tag; menus, adverts and the like are left out by their
+tags and class names, and without an article also the texts of the frame.
 """
 
 from __future__ import annotations
