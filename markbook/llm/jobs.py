@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markbook.llm import byte_bpe, content_sort, near_duplicates, page_templates, sharding, templates, token_counts, token_store, toxicity, warc_bundles
+from markbook.llm import byte_bpe, content_sort, disclosure, near_duplicates, page_templates, sharding, templates, token_counts, token_store, toxicity, warc_bundles
 from markbook.session import new_run_folder
 
 
@@ -73,3 +73,18 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return page_templates.extract_text(_table(spark, root, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's direct identifiers, counted and digested, and all its spans of personal data."""
+    found = disclosure.personal_data(_table(spark, root, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in ("email", "ip", "card", "phone")]
+    direct = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *counts, F.sha2(listed(direct), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
