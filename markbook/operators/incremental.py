@@ -1,11 +1,7 @@
-"""Incremental maintenance of stored tables.
-
-Stored tables are Parquet datasets partitioned by month.  An incremental
-run computes a batch from a look-back window, merges it with the stored
-rows of the months it touches, and overwrites only those months
-(dynamic partition overwrite).  The merged months are first written to a
-scratch folder of the run, so the stored table is never read and
-overwritten by the same job.
+"""Incremental maintenance of stored tables: look-back, merge, stale rows and differences.
+
+An incremental run computes a batch from a look-back window and merges it
+with the stored rows of the months it touches.
 """
 
 from __future__ import annotations
@@ -13,11 +9,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PARTITION_COL = "month"
-
 
 class SchemaChanged(ValueError):
     """A batch's columns or types differ from the stored table's."""
@@ -60,46 +54,6 @@ def delete_missing(df: DataFrame, valid_keys: DataFrame, keys: Sequence[str], da
     return older.unionByName(recent.join(vk, cond, "left_semi"))
 
 
-def month_of(date_col: str) -> Column:
-    return F.date_format(F.col(date_col), "yyyy-MM")
-
-
-def write_months(
-    spark: SparkSession,
-    df: DataFrame,
-    path: str,
-    date_col: str,
-    scratch: str,
-    full: bool = False,
-) -> None:
-    """Write ``df`` into the month-partitioned table at ``path``.
-
-    With ``full`` the table is replaced; otherwise only the months present
-    in ``df`` are replaced.  ``df`` is staged in ``scratch`` first.
-    """
-    staged = f"{scratch}/staged"
-    df.withColumn(PARTITION_COL, month_of(date_col)).write.mode("overwrite").parquet(staged)
-    data = spark.read.parquet(staged)
-    writer = data.repartition(PARTITION_COL).write.partitionBy(PARTITION_COL).mode("overwrite")
-    mode = "static" if full else "dynamic"
-    writer.option("partitionOverwriteMode", mode).parquet(path)
-
-
-def read_months(spark: SparkSession, path: str, columns: Sequence[str], schema=None) -> DataFrame:
-    reader = spark.read
-    return reader.parquet(path).select(*columns) if schema is None else reader.parquet(path).select(
-        *[F.col(f.name).cast(f.dataType) for f in schema.fields]
-    )
-
-
-def months_between(first: dt.date, last: dt.date) -> list[str]:
-    out, y, m = [], first.year, first.month
-    while (y, m) <= (last.year, last.month):
-        out.append(f"{y:04d}-{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
 def keyed_diff(stored: DataFrame, source: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Align two versions of a keyed table and label the rows that differ.
 
@@ -147,3 +101,20 @@ def table_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     side = F.when(F.col("_na") > F.col("_nb"), "only_in_a").otherwise("only_in_b")
     surplus = F.abs(F.col("_na") - F.col("_nb")).cast("bigint")
     return differ.select(side.alias("side"), surplus.alias("surplus"), *cols)
+
+
+def change_counts(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+    """How many keys were added, changed (any other column differs, NULL equal to NULL) and deleted."""
+    values = F.struct(*[F.col(c) for c in before.columns if c not in keys])
+    old = before.select(*[F.col(k).alias(f"_old_{k}") for k in keys], values.alias("_old"))
+    new = after.select(*keys, values.alias("_new"))
+    match = None
+    for k in keys:
+        same = F.col(k).eqNullSafe(F.col(f"_old_{k}"))
+        match = same if match is None else match & same
+    added, deleted = F.col("_old").isNull(), F.col("_new").isNull()
+    return old.join(new, match, "full").agg(
+        F.count_if(added).alias("added"),
+        F.count_if(~added & ~deleted & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("changed"),
+        F.count_if(deleted).alias("deleted"),
+    ).first().asDict()

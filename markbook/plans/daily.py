@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from markbook.config import PipelineConfig
 from markbook.plans import loader
 from markbook.plans.build import Build, utc_now
+from markbook.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +32,26 @@ STEPS = T.StructType(
 )
 
 
-def publish_if_clean(build: Build, now: dt.datetime | None = None, folder: str | None = None) -> tuple[DataFrame, DataFrame, bool]:
-    """Audit the reports, then publish Finance, Risk and Treasury only when clean.
+# The fact and the reports go to the table store, from which later steps read them;
+# the models that they share are stored in the run's own folder.
+REPORTS = ("book_pnl", "position_exposure", "cash_balance")
+SHARED = frozenset({"trade_versions", "live_trades", "daily_prices", "trading_calendar", "filled_prices", "marked_positions", "price_history"})
 
-    A build that materializes stores the reports before the audit reads them,
-    and the stored rows are the ones published.
+
+def publish_if_clean(build: Build, now: dt.datetime | None = None, store: TableStore | None = None) -> tuple[DataFrame, DataFrame, bool]:
+    """Store the fact and the reports, audit them, then publish Finance, Risk and Treasury only when clean.
+
+    Readers of the ``published_`` tables see the three new reports at once, or keep
+    the three old ones.  Without a ``store`` the tables go to the run's folder.
     Returns the Finance report as published (empty when blocked), the
     stored audit summary and whether publication happened.
     """
-    spark = build.spark
-    folder = folder or build.folder
+    store = store or TableStore(build.spark, f"{build.folder}/reports")
+    change = store.change()
+    for name in ("pnl_fact", *REPORTS):
+        change.replace(name, getattr(build, name), "position_date")
+        setattr(build, name, change.read(name))
+    change.commit({"stored": list(REPORTS)})
     audit = build.store(build.audit_summary(now), "audit_summary")
     failed = audit.filter(F.col("status") == "fail").select("check_name").collect()
     for w in audit.filter(F.col("status") == "warn").collect():
@@ -48,12 +59,10 @@ def publish_if_clean(build: Build, now: dt.datetime | None = None, folder: str |
     if failed:
         log.error("publication blocked by %s", [r[0] for r in failed])
         return build.book_pnl.limit(0), audit, False
-    published = {}
-    for name in ("book_pnl", "position_exposure", "cash_balance"):
-        path = f"{folder}/published/{name}"
-        getattr(build, name).write.mode("overwrite").parquet(path)
-        published[name] = spark.read.parquet(path)
-    return published["book_pnl"], audit, True
+    for name in REPORTS:
+        change.share(f"published_{name}", name)
+    change.commit({"published": list(REPORTS)})
+    return change.read("published_book_pnl"), audit, True
 
 
 def daily_build(
@@ -65,7 +74,7 @@ def daily_build(
 ) -> DataFrame:
     """Run every step over the tables in ``root`` and report each step's outcome."""
     now = now or utc_now()
-    build = Build(spark, root, cfg, materialize=True)
+    build = Build(spark, root, cfg, materialize=SHARED)
     steps: list[tuple[str, str, str]] = []
 
     raw = loader.RawTradeLog(spark, f"{build.folder}/raw_trades", existing=[build.tables.raw_trades])
@@ -73,7 +82,7 @@ def daily_build(
     try:
         result = loader.load_trade_files(spark, build.tables.trade_file_lines, raw, runs, run_id or str(uuid.uuid4()), now)
         steps.append(("load", result.run_row["status"], f"{result.run_row['files_loaded']} files, {result.run_row['rows_loaded']} rows"))
-        build = Build(spark, root, cfg, materialize=True)
+        build = Build(spark, root, cfg, materialize=SHARED)
         build.tables.replace("raw_trades", raw.rows())
         build.tables.replace("load_runs", build.tables.load_runs.unionByName(runs.rows()))
     except loader.LoadRefused as refused:

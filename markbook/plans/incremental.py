@@ -1,136 +1,105 @@
 """Incremental builds of the stored daily price table and the price history.
 
 Both re-read a look-back window anchored on the stored table's newest date
-(not on today), upsert it, and rewrite only the months they touch.  A
+(not on today), upsert it, and replace only the months they touch.  A
 second run with the same inputs finds the same anchor and batch, so it
-changes nothing.
+changes nothing.  Callers commit the change, with both tables in it if they
+belong together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from markbook.config import PipelineConfig
 from markbook.operators.bounds import max_value
-from markbook.operators.incremental import (
-    PARTITION_COL,
-    delete_missing,
-    lookback_start,
-    month_of,
-    months_between,
-    require_same_schema,
-    upsert,
-    write_months,
-)
+from markbook.operators.incremental import delete_missing, lookback_start, require_same_schema, upsert
 from markbook.plans import core
+from markbook.sources.store import Change, month_name
 
 KEY = ["ticker", "trade_date"]
+DATE = "trade_date"
 
+DAILY_PRICES = "daily_prices"
+PRICE_HISTORY = "price_history"
 
-def stored_table(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """A month-partitioned stored table with the columns and types it was stored with.
 
-    A table without rows has no data files to take them from, so it gets the
-    declared ones.
-    """
-    with_month = T.StructType([*declared.fields, T.StructField(PARTITION_COL, T.StringType())])
-    declared_rows = spark.read.schema(with_month).parquet(path)
-    stored = declared_rows if declared_rows.isEmpty() else spark.read.parquet(path)
-    return stored.drop(PARTITION_COL)
+def newest_date(change: Change, name: str) -> dt.date | None:
+    """The newest stored date, read from the newest month only."""
+    return max_value(change.read(name, change.months(name)[-1:]), DATE)
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A month-partitioned stored table with its declared columns and types."""
-    return stored_table(spark, path, schema).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+def _months_from(change: Change, name: str, first: dt.date) -> list[str]:
+    return [month for month in change.months(name) if month >= month_name(first)]
 
 
-def bootstrap_store(spark: SparkSession, df: DataFrame, path: str, scratch: str) -> DataFrame:
-    """Write ``df`` as a new month-partitioned stored table at ``path``."""
-    write_months(spark, df, path, "trade_date", f"{scratch}/bootstrap", full=True)
-    return read_store(spark, path, df.schema)
+def adopt_prices(change: Change, daily: DataFrame, fx: DataFrame, cfg: PipelineConfig) -> None:
+    """Store a daily price table from elsewhere, and the price history that follows from it."""
+    change.replace(DAILY_PRICES, daily, DATE)
+    change.replace(PRICE_HISTORY, core.price_history(change.read(DAILY_PRICES), fx, cfg), DATE)
 
 
-def _months(df: DataFrame) -> list[str]:
-    """Months present in a batch: one value per month, so the list stays small."""
-    return [r[0] for r in df.select(month_of("trade_date").alias("m")).distinct().collect()]
+def refresh_prices(change: Change, stock_prices: DataFrame, fx: DataFrame, cfg: PipelineConfig) -> None:
+    """Replace both tables by full builds from all source rows, whatever was stored and with which columns."""
+    adopt_prices(change, core.daily_prices(stock_prices), fx, cfg)
 
 
-def update_daily_prices(
-    spark: SparkSession,
-    stock_prices: DataFrame,
-    store_path: str,
-    scratch: str,
-    cfg: PipelineConfig,
-    full_refresh: bool = False,
-) -> DataFrame:
+def update_daily_prices(change: Change, stock_prices: DataFrame, cfg: PipelineConfig) -> DataFrame:
     """Upsert the last ``lookback_days`` of re-pivoted prices into the stored daily table.
 
     The window filter is a literal on the source date, so it reaches the
-    Parquet scan.  Only the months of the batch are read back from the
-    store (partition pruning) and rewritten.
+    Parquet scan, and only the months from the window's start on are read back
+    and rewritten.  An empty table is built in full.
     """
-    stored = stored_table(spark, store_path, core.daily_prices(stock_prices.limit(0)).schema)
-    newest = max_value(stored, "trade_date")
-    if full_refresh or newest is None:
+    newest = newest_date(change, DAILY_PRICES)
+    stored = change.read(DAILY_PRICES)
+    if newest is None:
         full = core.daily_prices(stock_prices)
-        write_months(spark, full, store_path, "trade_date", f"{scratch}/full", full=True)
-        return read_store(spark, store_path, full.schema)
+        require_same_schema(stored, full)
+        change.replace(DAILY_PRICES, full, DATE)
+        return change.read(DAILY_PRICES)
     start = lookback_start(newest, cfg.lookback_days)
-    batch = core.daily_prices(stock_prices.filter(F.col("trade_date") >= F.lit(start)))
+    batch = core.daily_prices(stock_prices.filter(F.col(DATE) >= F.lit(start)))
     require_same_schema(stored, batch)
-    months = _months(batch)
-    if months:
-        touched = spark.read.parquet(store_path).filter(F.col(PARTITION_COL).isin(*months)).select(*stored.columns)
-        touched = touched.select(*[F.col(f.name).cast(f.dataType) for f in stored.schema.fields])
-        merged = upsert(touched, batch, KEY)
-        write_months(spark, merged, store_path, "trade_date", f"{scratch}/upsert")
-    return read_store(spark, store_path, stored.schema)
-
-
-def update_price_history(
-    spark: SparkSession,
-    daily: DataFrame,
-    fx: DataFrame,
-    store_path: str,
-    scratch: str,
-    cfg: PipelineConfig,
-) -> DataFrame:
-    """Upsert the converted history from the daily table, then drop recent rows that lost their close.
+    months = _months_from(change, DAILY_PRICES, start)
+    change.replace_months(DAILY_PRICES, upsert(change.read(DAILY_PRICES, months), batch, KEY), months)
+    return change.read(DAILY_PRICES)
+
+
+def update_price_history(change: Change, fx: DataFrame, cfg: PipelineConfig) -> DataFrame:
+    """Upsert the converted history from the stored daily table, then drop recent rows that lost their close.
 
     The stale-row window starts at the earlier of the look-back start and
     ``2 * lookback_days`` before the merged maximum, so a run that brings
     in more than one look-back of new days still reaches every stale row.
+    A month that loses all its rows is dropped; other months stay as they are.
     """
-    history_schema = core.price_history(daily.limit(0), fx, cfg).schema
-    stored = stored_table(spark, store_path, history_schema)
-    newest = max_value(stored, "trade_date")
+    stored, daily = change.read(PRICE_HISTORY), change.read(DAILY_PRICES)
+    newest = newest_date(change, PRICE_HISTORY)
     if newest is None:
         full = core.price_history(daily, fx, cfg)
-        write_months(spark, full, store_path, "trade_date", f"{scratch}/full", full=True)
-        return read_store(spark, store_path, history_schema)
+        require_same_schema(stored, full)
+        change.replace(PRICE_HISTORY, full, DATE)
+        return change.read(PRICE_HISTORY)
     start = lookback_start(newest, cfg.lookback_days)
-    batch = core.price_history(daily.filter(F.col("trade_date") >= F.lit(start)), fx, cfg)
+    batch = core.price_history(change.read(DAILY_PRICES, _months_from(change, DAILY_PRICES, start)).filter(F.col(DATE) >= F.lit(start)), fx, cfg)
     require_same_schema(stored, batch)
-    batch_newest = max_value(batch, "trade_date")
-    merged_newest = max(d for d in (newest, batch_newest) if d is not None)
+    closes = daily.filter(F.col("close_price").isNotNull())
+    newest_close = max_value(closes.filter(F.col(DATE) >= F.lit(start)), DATE)
+    merged_newest = max(newest, newest_close or newest)
     delete_from = min(start, merged_newest - dt.timedelta(days=2 * cfg.lookback_days))
-    months = months_between(min(delete_from, start), merged_newest)
-    touched = spark.read.parquet(store_path).filter(F.col(PARTITION_COL).isin(*months))
-    touched = touched.select(*[F.col(f.name).cast(f.dataType) for f in history_schema.fields])
-    merged = upsert(touched, batch, KEY)
-    valid = daily.filter(F.col("close_price").isNotNull() & (F.col("trade_date") >= F.lit(delete_from))).select(*KEY)
-    kept = delete_missing(merged, valid, KEY, "trade_date", delete_from)
-    kept_months = set(_months(kept))
-    stored_months = {r[0] for r in spark.read.parquet(store_path).select(PARTITION_COL).distinct().collect()}
-    emptied = (stored_months & set(months)) - kept_months
-    if emptied:
-        untouched = spark.read.parquet(store_path).filter(~F.col(PARTITION_COL).isin(*months))
-        untouched = untouched.select(*[F.col(f.name).cast(f.dataType) for f in history_schema.fields])
-        write_months(spark, untouched.unionByName(kept), store_path, "trade_date", f"{scratch}/rewrite", full=True)
-    else:
-        write_months(spark, kept, store_path, "trade_date", f"{scratch}/merge")
-    return read_store(spark, store_path, history_schema)
+    months = _months_from(change, PRICE_HISTORY, delete_from)
+    merged = upsert(change.read(PRICE_HISTORY, months), batch, KEY)
+    valid = closes.filter(F.col(DATE) >= F.lit(delete_from)).select(*KEY)
+    change.replace_months(PRICE_HISTORY, delete_missing(merged, valid, KEY, DATE, delete_from), months)
+    return change.read(PRICE_HISTORY)
+
+
+def update_prices(change: Change, stock_prices: DataFrame, fx: DataFrame, cfg: PipelineConfig) -> None:
+    """Update both tables, or neither if the history has other columns than ``cfg`` asks for."""
+    require_same_schema(change.read(PRICE_HISTORY), core.price_history(change.read(DAILY_PRICES, []), fx, cfg))
+    update_daily_prices(change, stock_prices, cfg)
+    update_price_history(change, fx, cfg)

@@ -10,16 +10,21 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.config import PipelineConfig
 from markbook.operators.bounds import max_value, scalar
+from markbook.operators.incremental import SchemaChanged
 from markbook.operators.incremental import table_diff as diff_tables
-from markbook.plans import analysis, checks, core, daily, incremental, loader, reports
+from markbook.plans import analysis, checks, core, daily, incremental, loader, nightly, reports
 from markbook.plans.build import Build
+from markbook.session import new_run_folder
 from markbook.sources import landing
+from markbook.sources.store import TableStore
+from markbook.sources.tables import read_seed_csv
 
 log = logging.getLogger(__name__)
 
@@ -144,24 +149,94 @@ def restatement_depth(spark: SparkSession, root: str) -> DataFrame:
     return depth
 
 
+def _open_store(spark: SparkSession, store: str | None) -> TableStore:
+    """The table store in the folder ``store``; without one, a new store of this run."""
+    return TableStore(spark, store or new_run_folder(spark, "store"))
+
+
 def daily_prices_incremental(spark: SparkSession, root: str, full_refresh: bool = False) -> DataFrame:
     """Incremental run over a stored daily price table adopted from the given store."""
-    b = _build(spark, root)
-    store = f"{b.folder}/daily_price_store"
-    incremental.bootstrap_store(spark, b.tables.daily_price_store, store, f"{b.folder}/scratch-bootstrap")
-    return incremental.update_daily_prices(spark, b.stock_prices, store, f"{b.folder}/scratch-daily", b.cfg, full_refresh)
+    b, change = _build(spark, root), _open_store(spark, None).change()
+    change.replace(incremental.DAILY_PRICES, core.daily_prices(b.stock_prices) if full_refresh else b.tables.daily_price_store, "trade_date")
+    if not full_refresh:
+        incremental.update_daily_prices(change, b.stock_prices, b.cfg)
+    change.commit()
+    return change.read(incremental.DAILY_PRICES)
 
 
 def price_history_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Incremental price history: the stored history is built from the stored daily table, then updated."""
-    b = _build(spark, root)
-    daily_store = f"{b.folder}/daily_price_store"
-    incremental.bootstrap_store(spark, b.tables.daily_price_store, daily_store, f"{b.folder}/scratch-bootstrap")
-    history_store = f"{b.folder}/price_history"
-    stored_history = core.price_history(incremental.read_store(spark, daily_store, b.tables.daily_price_store.schema), b.fx_rates, b.cfg)
-    incremental.bootstrap_store(spark, stored_history, history_store, f"{b.folder}/scratch-history-bootstrap")
-    daily = incremental.update_daily_prices(spark, b.stock_prices, daily_store, f"{b.folder}/scratch-daily", b.cfg)
-    return incremental.update_price_history(spark, daily, b.fx_rates, history_store, f"{b.folder}/scratch-history", b.cfg)
+    b, change = _build(spark, root), _open_store(spark, None).change()
+    incremental.adopt_prices(change, b.tables.daily_price_store, b.fx_rates, b.cfg)
+    incremental.update_prices(change, b.stock_prices, b.fx_rates, b.cfg)
+    change.commit()
+    return change.read(incremental.PRICE_HISTORY)
+
+
+def nightly_catch_up(spark: SparkSession, root: str, store: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Run every missed night on the stored price tables, then build, audit and publish the reports from them.
+
+    Returns what each night changed.  Give the same ``store`` folder every night: the
+    tables last in it, and a run with nothing missed returns no rows.
+    """
+    b, tables = _build(spark, root), _open_store(spark, store)
+    nights = nightly.catch_up(tables, b.tables.daily_price_store, b.stock_prices, b.fx_rates, b.cfg)
+    stored = _build(spark, root, materialize=daily.SHARED)
+    stored.daily_prices, stored.price_history = tables.read(incremental.DAILY_PRICES), tables.read(incremental.PRICE_HISTORY)
+    stored.tables.replace("daily_price_store", stored.daily_prices)
+    if tables.holds("books"):
+        stored.tables.replace("books", tables.read("books"))
+    daily.publish_if_clean(stored, now, tables)
+    return nights
+
+
+def undo_catch_up(spark: SparkSession, root: str, store: str | None = None, first_night: dt.date | None = None) -> DataFrame:
+    """Take back the nights from ``first_night`` on (default: all) and return the restored price history.
+
+    A store without any nights runs them first.
+    """
+    b, tables = _build(spark, root), _open_store(spark, store)
+    if not tables.holds(incremental.PRICE_HISTORY):
+        nightly.catch_up(tables, b.tables.daily_price_store, b.stock_prices, b.fx_rates, b.cfg)
+    nightly.undo_nights(tables, first_night)
+    return tables.read(incremental.PRICE_HISTORY)
+
+
+def full_refresh_market_data(spark: SparkSession, root: str, currencies: tuple[str, ...] = ("EUR", "GBP", "CHF", "JPY"), store: str | None = None) -> DataFrame:
+    """Report prices in ``currencies`` from now on, and return the new price history.
+
+    An incremental run is enough while the stored columns fit.  Otherwise it is
+    refused, and both stored tables are rebuilt from all history in one commit.
+    """
+    b, tables = _build(spark, root), _open_store(spark, store)
+    wider = _build(spark, root, replace(b.cfg, report_currencies=currencies))
+    change = tables.change()
+    if not tables.holds(incremental.PRICE_HISTORY):
+        incremental.adopt_prices(change, b.tables.daily_price_store, b.fx_rates, b.cfg)
+        change.commit({"adopted": True})
+    try:
+        incremental.update_prices(change, wider.stock_prices, wider.fx_rates, wider.cfg)
+    except SchemaChanged as refused:
+        log.warning("full refresh: %s", refused)
+        incremental.refresh_prices(change, wider.stock_prices, wider.fx_rates, wider.cfg)
+    change.commit({"currencies": list(currencies)})
+    return change.read(incremental.PRICE_HISTORY)
+
+
+def replace_book_seed(spark: SparkSession, seed: str, store: str | None = None) -> DataFrame:
+    """Replace the stored book list by the CSV file ``seed``, and return it.
+
+    A file that breaks a rule of the book list changes nothing and returns no rows.
+    Jobs that take the same ``store`` read the new list from then on.
+    """
+    books, change = read_seed_csv(spark, seed), _open_store(spark, store).change()
+    broken = [row["check_name"] for row in checks.seed_books(books).filter(F.col("status") == "fail").collect()]
+    if broken:
+        log.error("the book list %s is refused: %s", seed, broken)
+        return books.limit(0)
+    change.replace("books", books)
+    change.commit({"books": seed})
+    return change.read("books")
 
 
 def table_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -349,6 +424,17 @@ def _loader_run(spark: SparkSession, root: str, run_id: str | None, now: dt.date
     return result, raw, runs, run_id
 
 
+def load_landing_folder(spark: SparkSession, root: str, folder: str, store: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Load the new good trade files of ``folder``, set the refused ones aside, and return the rows loaded.
+
+    Give the same ``store`` every time: it keeps the rows, the names of loaded files,
+    the refused files and the run log.  Files in the ``raw_trades`` table count as loaded.
+    """
+    store = store or new_run_folder(spark, "store")
+    raw = loader.RawTradeLog(spark, f"{store}/trades", existing=[_build(spark, root).tables.raw_trades])
+    return loader.load_folder(spark, folder, raw, loader.RunLog(spark, f"{store}/load_runs"), run_id or str(uuid.uuid4())).appended
+
+
 def ingest_trade_files(spark: SparkSession, root: str, run_id: str | None = None, now: dt.datetime | None = None) -> DataFrame:
     """Rows one loader run appends; no rows when nothing is new or the run is refused."""
     result, raw, _, _ = _loader_run(spark, root, run_id, now)
@@ -374,26 +460,27 @@ def load_file_results(spark: SparkSession, root: str, run_id: str | None = None)
 
 
 def purge_load(spark: SparkSession, root: str, run_id: str | None = None, file: str | None = None) -> DataFrame:
-    """Rewrite the raw log without one file's rows of one run.
+    """Take one file's rows of one run out of the stored raw log.
 
     Without parameters the most recently loaded file of the newest run is
-    purged.  The rewritten table is stored in the run folder and returned.
+    purged.  Only the months that held its rows are rewritten.
     """
-    b = _build(spark, root)
-    raw = b.tables.raw_trades
+    raw = _build(spark, root).tables.raw_trades
     if run_id is None and file is None:
         newest = scalar(raw, F.max(F.struct("_loaded_at", "_load_run_id", "_source_file")))
         if newest is not None:
             run_id, file = newest["_load_run_id"], newest["_source_file"]
-    kept = loader.purge_load(raw, run_id, file)
-    return b.store(kept, "raw_trades")
+    stored = loader.RawTradeLog(spark, new_run_folder(spark, "trades"))
+    stored.append(raw, spark.createDataFrame([], loader.LEDGER))
+    stored.purge(run_id, file)
+    return stored.appended()
 
 
 # nightly run
 
 def publish_if_clean(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
     """The published Finance report, or no rows when a blocking check fails."""
-    finance, _, _ = daily.publish_if_clean(_build(spark, root, materialize=True), now)
+    finance, _, _ = daily.publish_if_clean(_build(spark, root, materialize=daily.SHARED), now)
     return finance
 
 

@@ -2,8 +2,8 @@
 
 A run validates every listed trade file first and refuses the whole run on
 any problem, before anything is written or logged.  Otherwise it appends
-the rows of files whose names are not yet in the raw log, in one write,
-and appends one audit row to the run log, also when nothing was new.  A
+the rows of files whose names it has not loaded yet, in one commit with
+their names, and appends one audit row to the run log, also when nothing was new.  A
 failed append is logged as FAILED and then raised; a failure to write the
 log never hides the load's own error.
 """
@@ -17,18 +17,22 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from markbook.functions.clock import as_utc
 from markbook.sources import landing
+from markbook.sources.store import TableStore
 from markbook.sources.tables import LOAD_RUNS, RAW_TRADES
 
 log = logging.getLogger(__name__)
 
 ERROR_LIMIT = 4000
 
+LEDGER = "file_name string, file_modified_at timestamp_ntz, file_bytes bigint, rows bigint, run_id string, loaded_at timestamp"
+REFUSED = "file_name string, file_modified_at timestamp_ntz, file_bytes bigint, run_id string, line_no bigint, problem string, field_count bigint"
+
 
 class LoadRefused(RuntimeError):
     """Validation found problems in the landing files; nothing was loaded or logged."""
@@ -62,14 +66,34 @@ def utc_now() -> dt.datetime:
 
 @dataclass
 class RawTradeLog:
-    """The raw trade table: rows already stored, plus the folder new loads append to."""
+    """The raw trade table: rows loaded elsewhere, plus the table store that new loads append to.
+
+    The store also keeps a ledger of loaded files, since a file with only a header
+    leaves no rows, and the files set aside with their problems.
+    """
 
     spark: SparkSession
     append_path: str
     existing: Sequence[DataFrame] = ()
 
+    @property
+    def store(self) -> TableStore:
+        return TableStore(self.spark, self.append_path)
+
+    def _stored(self, name: str, schema: str | StructType) -> DataFrame:
+        change = self.store.change()
+        return change.read(name) if name in change.tables else self.spark.createDataFrame([], schema)
+
     def appended(self) -> DataFrame:
-        return read_appended(self.spark, self.append_path, RAW_TRADES)
+        return self._stored("raw_trades", RAW_TRADES)
+
+    def ledger(self) -> DataFrame:
+        """Every file loaded into the store, with its size, time, rows and run."""
+        return self._stored("loaded_files", LEDGER)
+
+    def refused(self) -> DataFrame:
+        """The files set aside, one row per problem."""
+        return self._stored("refused_files", REFUSED)
 
     def rows(self) -> DataFrame:
         out = self.appended()
@@ -78,10 +102,35 @@ class RawTradeLog:
         return out
 
     def loaded_names(self) -> DataFrame:
-        return self.rows().select(F.col("_source_file").alias("file_name")).distinct()
-
-    def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.append_path)
+        return self.rows().select(F.col("_source_file").alias("file_name")).union(self.ledger().select("file_name")).distinct()
+
+    def append(self, rows: DataFrame, files: DataFrame) -> None:
+        """Add the rows of all ``files`` and their ledger entries in one commit."""
+        change = self.store.change()
+        change.append("raw_trades", rows, "_loaded_at")
+        change.append("loaded_files", files)
+        change.commit()
+
+    def set_aside(self, problems: DataFrame) -> None:
+        change = self.store.change()
+        change.append("refused_files", problems)
+        change.commit()
+
+    def purge(self, run_id: str | None, file: str | None) -> None:
+        """Take out one file's rows of one run; its name then counts as not loaded.
+
+        Only the months in which the run loaded rows are rewritten.
+        """
+        change = self.store.change()
+        if "raw_trades" in change.tables:
+            hit = purged(run_id, file)
+            months = [row[0] for row in change.read("raw_trades").filter(hit).select(F.date_format("_loaded_at", "yyyy-MM")).distinct().collect()]
+            if months:
+                change.replace_months("raw_trades", change.read("raw_trades", months).filter(~hit), months)
+        if "loaded_files" in change.tables:
+            entry = F.coalesce((F.col("run_id") == F.lit(run_id)) & (F.col("file_name") == F.lit(file)), F.lit(False))
+            change.replace("loaded_files", change.read("loaded_files").filter(~entry))
+        change.commit({"purged": {"run_id": run_id, "file": file}})
 
 
 @dataclass
@@ -119,8 +168,12 @@ def load_trade_files(
     run_id: str,
     now: dt.datetime | None = None,
     clock: Callable[[], dt.datetime] = utc_now,
+    refused: Sequence[dict] = (),
 ) -> LoadResult:
-    """One loader run over the landing lines; see the module docstring."""
+    """One loader run over the landing lines; see the module docstring.
+
+    ``refused`` holds the results of files left out beforehand, for the run log.
+    """
     run_id = require_uuid(run_id)
     started = clock()
     loaded_at = now or started
@@ -130,7 +183,15 @@ def load_trade_files(
         raise LoadRefused(problems, count)
     _, fresh = new_trade_files(lines, raw)
     fresh = fresh.cache()
-    per_file = fresh.select("file_name", F.greatest(F.col("line_count") - 1, F.lit(0)).alias("rows")).orderBy("file_name").collect()
+    entries = fresh.select(
+        "file_name",
+        "file_modified_at",
+        "file_bytes",
+        F.greatest(F.col("line_count") - 1, F.lit(0)).alias("rows"),
+        F.lit(run_id).alias("run_id"),
+        F.lit(as_utc(loaded_at)).cast("timestamp").alias("loaded_at"),
+    )
+    per_file = entries.select("file_name", "rows").orderBy("file_name").collect()
     files_found = files.count()
     row = {
         "run_id": run_id,
@@ -141,18 +202,18 @@ def load_trade_files(
         "files_loaded": 0,
         "rows_loaded": 0,
         "error_message": None,
-        "copy_results": [],
+        "copy_results": list(refused),
     }
     rows = landing.parse_trade_rows(lines, fresh, run_id, loaded_at)
     try:
         if per_file:
-            raw.append(rows)
+            raw.append(rows, entries)
         row["files_loaded"] = len(per_file)
         row["rows_loaded"] = sum(r["rows"] for r in per_file)
         row["copy_results"] = [
             {"file": f["file_name"].rsplit("/", 1)[-1], "status": "LOADED", "rows_parsed": f["rows"], "rows_loaded": f["rows"], "errors_seen": 0, "first_error": None}
             for f in per_file
-        ]
+        ] + list(refused)
     except Exception as exc:
         row.update(status="FAILED", files_loaded=0, rows_loaded=0, copy_results=None, error_message=str(exc)[:ERROR_LIMIT])
         row["finished_at"] = clock()
@@ -193,6 +254,35 @@ def load_valid_files(
     return load_trade_files(spark, lines, raw, run_log, run_id, now, clock), problems
 
 
+def load_folder(
+    spark: SparkSession, folder: str, raw: RawTradeLog, run_log: RunLog, run_id: str, clock: Callable[[], dt.datetime] = utc_now
+) -> LoadResult:
+    """Load every new good file of a landing folder in one commit, and set the refused ones aside.
+
+    A refused file stays where it is; its problems go to ``raw.refused()``, and later
+    runs leave it out until its size or time changes.  The run log has one result per
+    file of the run, with the first problem of a refused one.  A folder that cannot be
+    read stops the run.
+    """
+    run_id = require_uuid(run_id)
+    lines = landing.read_landing_folder(spark, folder)
+    seen = raw.refused().select("file_name", "file_modified_at", "file_bytes").distinct()
+    lines = lines.join(seen, ["file_name", "file_modified_at", "file_bytes"], "left_anti")
+    files = landing.list_trade_files(lines)
+    found = landing.validate_trade_files(lines, files).join(files.select("file_name", "file_modified_at", "file_bytes"), "file_name")
+    raw.set_aside(found.select("file_name", "file_modified_at", "file_bytes", F.lit(run_id).alias("run_id"), "line_no", "problem", "field_count"))
+    now_refused = raw.refused().filter(F.col("run_id") == run_id)
+    by_file = now_refused.groupBy("file_name").agg(F.count("*").alias("problems"), F.min(F.struct("line_no", "problem")).alias("first")).orderBy("file_name").collect()
+    results = [
+        {"file": r["file_name"].rsplit("/", 1)[-1], "status": "REFUSED", "rows_parsed": 0, "rows_loaded": 0, "errors_seen": r["problems"], "first_error": f"line {r['first']['line_no']}: {r['first']['problem']}"}
+        for r in by_file
+    ]
+    for result in results:
+        log.warning("refused %s: %s", result["file"], result["first_error"])
+    good = lines.join(now_refused.select("file_name").distinct(), "file_name", "left_anti")
+    return load_trade_files(spark, good, raw, run_log, run_id, clock=clock, refused=results)
+
+
 def loaded_files(raw: DataFrame) -> DataFrame:
     """Files already in the raw log, with their rows, runs and load times."""
     return raw.groupBy("_source_file").agg(
@@ -218,7 +308,11 @@ def load_file_results(runs: DataFrame, run_id: str | None = None) -> DataFrame:
     )
 
 
+def purged(run_id: str | None, file: str | None) -> Column:
+    """Rows of one file in one run; unknown or missing parameters match nothing."""
+    return F.coalesce((F.col("_load_run_id") == F.lit(run_id)) & (F.col("_source_file") == F.lit(file)), F.lit(False))
+
+
 def purge_load(raw: DataFrame, run_id: str | None, file: str | None) -> DataFrame:
     """The raw log without one file's rows of one run; unknown parameters remove nothing."""
-    hit = (F.col("_load_run_id") == F.lit(run_id)) & (F.col("_source_file") == F.lit(file))
-    return raw.filter(~F.coalesce(hit, F.lit(False)))
+    return raw.filter(~purged(run_id, file))

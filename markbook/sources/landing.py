@@ -49,9 +49,9 @@ def source_path(encoded: Column) -> Column:
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing folder as lines, read on executors.
+    """The landing folder and its subfolders as lines, read on executors.
 
-    The file listing (names, sizes, times) comes from the file system;
+    ``file_name`` is the path below ``folder``.  The file listing (names, sizes, times) comes from the file system;
     zero-byte files, which text sources skip, are added from it with line 0.
     A file with bytes but no lines was not read, which is an error.
     """
@@ -59,12 +59,15 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     listing = []
-    for status in fs.listStatus(hpath):
-        if status.isFile():
-            modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
-            listing.append((status.getPath().toString(), modified, int(status.getLen())))
-    files = spark.createDataFrame(listing, "file_path string, file_modified_at timestamp_ntz, file_bytes bigint")
-    non_empty = [p for p, _, n in listing if n > 0]
+    top = fs.makeQualified(hpath).toString().rstrip("/")
+    found = fs.listFiles(hpath, True)
+    while found.hasNext():
+        status = found.next()
+        modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
+        path = status.getPath().toString()
+        listing.append((path, path.removeprefix(top).lstrip("/"), modified, int(status.getLen())))
+    files = spark.createDataFrame(listing, "file_path string, file_name string, file_modified_at timestamp_ntz, file_bytes bigint")
+    non_empty = [path for path, _, _, size in listing if size > 0]
     if non_empty:
         text = spark.read.text(non_empty, wholetext=True).select(
             source_path(F.col("_metadata.file_path")).alias("file_path"), "value"
@@ -77,7 +80,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         lines = spark.createDataFrame([], "file_path string, line_no bigint, line string")
     joined = files.join(lines, "file_path", "left")
     return joined.select(
-        F.col("file_path").alias("file_name"),
+        "file_name",
         "file_modified_at",
         "file_bytes",
         F.coalesce(F.col("line_no"), F.when(F.col("file_bytes") == 0, F.lit(0)).otherwise(F.raise_error(F.concat(F.lit("no lines read from "), "file_path")))).cast("bigint").alias("line_no"),

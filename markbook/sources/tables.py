@@ -7,6 +7,7 @@ datasets named ``<root>/<name>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -130,8 +131,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the curated book list from a CSV seed with a header row."""
-    return spark.read.schema(BOOKS).option("header", True).csv(path)
+    """Read the curated book list from a CSV seed with a header row.
+
+    Values are text as written.  A quoted one may hold commas, line breaks and
+    doubled quotes; an empty one, quoted or not, is NULL.
+    """
+    raw = spark.read.schema(BOOKS).options(header=True, multiLine=True, escape='"', enforceSchema=False).csv(path)
+    return raw.select(*[F.nullif(F.col(name), F.lit("")).alias(name) for name in BOOKS.names])
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

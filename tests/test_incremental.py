@@ -1,12 +1,12 @@
 """Upsert, look-back, restatements and build equality."""
 
-import datetime as dt
 from dataclasses import replace
 from decimal import Decimal
 
 from markbook.config import PipelineConfig
 from markbook.operators.incremental import SchemaChanged, keyed_diff, require_same_schema, table_diff, upsert
 from markbook.plans import core, incremental, restatements, staging
+from markbook.sources.store import TableStore
 from tests.fixtures import D, closes, fx_rows
 
 import pytest
@@ -14,50 +14,60 @@ import pytest
 CFG = PipelineConfig(start_date=D(2025, 1, 1), lookback_days=3)
 
 
+def prices(spark, rows):
+    return staging.stock_prices(closes(spark, rows), CFG)
+
+
+def rates(spark):
+    return staging.fx_rates(fx_rows(spark, [(q, D(2025, 1, 2), 0.9) for q in CFG.report_currencies]), CFG)
+
+
+def opened(spark, tmp_path, daily):
+    """A change of a new store that holds ``daily`` and the history that follows from it."""
+    change = TableStore(spark, str(tmp_path / "store")).change()
+    incremental.adopt_prices(change, daily, rates(spark), CFG)
+    change.commit()
+    return change
+
+
 def test_lookback_batch_window(spark, tmp_path):
-    source = staging.stock_prices(closes(spark, [("AAA", D(2025, 1, d), float(d)) for d in (6, 7, 10, 13)]), CFG)
-    stored = core.daily_prices(staging.stock_prices(closes(spark, [("AAA", D(2025, 1, d), 1.0) for d in (6, 7, 10)]), CFG))
-    store = str(tmp_path / "store")
-    incremental.bootstrap_store(spark, stored, store, str(tmp_path / "s0"))
-    out = incremental.update_daily_prices(spark, source, store, str(tmp_path / "s1"), CFG)
-    first = sorted(out.collect())
+    source = prices(spark, [("AAA", D(2025, 1, d), float(d)) for d in (6, 7, 10, 13)])
+    change = opened(spark, tmp_path, core.daily_prices(prices(spark, [("AAA", D(2025, 1, d), 1.0) for d in (6, 7, 10)])))
+    first = sorted(incremental.update_daily_prices(change, source, CFG).collect())
     got = {r.trade_date.day: r.close_price for r in first}
     assert got == {6: Decimal("1.000000"), 7: Decimal("7.000000"), 10: Decimal("10.000000"), 13: Decimal("13.000000")}
-    again = incremental.update_daily_prices(spark, source, store, str(tmp_path / "s2"), CFG)
-    assert sorted(again.collect()) == first
+    assert sorted(incremental.update_daily_prices(change, source, CFG).collect()) == first
 
 
 def test_incremental_equals_full_when_changes_are_inside_the_window(spark, tmp_path):
     days = [D(2025, 1, d) for d in range(2, 20)]
-    source = staging.stock_prices(closes(spark, [("AAA", d, float(d.day)) for d in days]), CFG)
-    old = staging.stock_prices(closes(spark, [("AAA", d, float(d.day) + (1 if d.day > 14 else 0)) for d in days[:-2]]), CFG)
-    store = str(tmp_path / "store")
-    incremental.bootstrap_store(spark, core.daily_prices(old), store, str(tmp_path / "s0"))
-    out = incremental.update_daily_prices(spark, source, store, str(tmp_path / "s1"), CFG)
+    source = prices(spark, [("AAA", d, float(d.day)) for d in days])
+    old = prices(spark, [("AAA", d, float(d.day) + (1 if d.day > 14 else 0)) for d in days[:-2]])
+    out = incremental.update_daily_prices(opened(spark, tmp_path, core.daily_prices(old)), source, CFG)
     assert table_diff(out, core.daily_prices(source)).count() == 0
 
 
 def test_an_empty_store_is_built_in_full(spark, tmp_path):
-    source = staging.stock_prices(closes(spark, [("AAA", D(2025, 1, d), float(d)) for d in (6, 7)]), CFG)
-    rates = staging.fx_rates(fx_rows(spark, [(q, D(2025, 1, 6), 0.9) for q in CFG.report_currencies]), CFG)
-    full = core.daily_prices(source)
-    prices, history = str(tmp_path / "prices"), str(tmp_path / "history")
-    incremental.bootstrap_store(spark, full.limit(0), prices, str(tmp_path / "s0"))
-    incremental.bootstrap_store(spark, core.price_history(full.limit(0), rates, CFG), history, str(tmp_path / "s1"))
-    daily = incremental.update_daily_prices(spark, source, prices, str(tmp_path / "s2"), CFG)
-    assert table_diff(daily, full).count() == 0
-    assert incremental.update_price_history(spark, daily, rates, history, str(tmp_path / "s3"), CFG).count() == 2
-
-
-def test_price_history_refuses_other_report_currencies(spark, tmp_path):
-    daily = core.daily_prices(staging.stock_prices(closes(spark, [("AAA", D(2025, 1, 6), 6.0)]), CFG))
-    rates = staging.fx_rates(fx_rows(spark, [(q, D(2025, 1, 6), 0.9) for q in CFG.report_currencies]), CFG)
-    history = str(tmp_path / "history")
-    stored = incremental.bootstrap_store(spark, core.price_history(daily, rates, CFG), history, str(tmp_path / "s0"))
+    full = core.daily_prices(prices(spark, [("AAA", D(2025, 1, d), float(d)) for d in (6, 7)]))
+    change = opened(spark, tmp_path, full.limit(0))
+    incremental.update_prices(change, prices(spark, [("AAA", D(2025, 1, d), float(d)) for d in (6, 7)]), rates(spark), CFG)
+    assert table_diff(change.read("daily_prices"), full).count() == 0
+    assert change.rows("price_history") == change.read("price_history").count() == 2
+
+
+def test_other_report_currencies_are_refused_until_a_full_refresh(spark, tmp_path):
+    source = prices(spark, [("AAA", D(2025, 1, 6), 6.0), ("AAA", D(2025, 1, 7), 7.0)])
+    change = opened(spark, tmp_path, core.daily_prices(source.where("trade_date < '2025-01-07'")))
     fewer = replace(CFG, report_currencies=CFG.report_currencies[:1])
     with pytest.raises(SchemaChanged):
-        incremental.update_price_history(spark, daily, rates, history, str(tmp_path / "s1"), fewer)
-    assert incremental.read_store(spark, history, stored.schema).count() == 1
+        incremental.update_prices(change, source, rates(spark), fewer)
+    assert change.tables == change.before and change.rows("daily_prices") == 1
+    incremental.refresh_prices(change, source, rates(spark), fewer)
+    change.commit()
+    columns = change.read("price_history").columns
+    assert "usd_eur_rate" in columns and "usd_gbp_rate" not in columns and change.rows("price_history") == 2
+    incremental.update_prices(change, source, rates(spark), fewer)
+    assert change.rows("price_history") == 2
 
 
 def test_schema_change_is_refused(spark):
@@ -101,11 +111,17 @@ def test_restatements_window_and_age(spark):
 
 
 def test_history_delete_of_lost_closes(spark, tmp_path):
-    cfg = PipelineConfig(start_date=D(2025, 1, 1), lookback_days=3)
-    fx = spark.createDataFrame([], "base_currency string, quote_currency string, quote_currency_name string, rate_date date, fx_rate decimal(38,10), rate_source string, rate_type string")
-    full = core.daily_prices(staging.stock_prices(closes(spark, [("AAA", D(2025, 1, d), 1.0) for d in (2, 3, 8, 9)]), cfg))
-    store = str(tmp_path / "hist")
-    incremental.bootstrap_store(spark, core.price_history(full, fx, cfg), store, str(tmp_path / "s0"))
-    later = core.daily_prices(staging.stock_prices(closes(spark, [("AAA", D(2025, 1, d), 1.0) for d in (2, 3, 9)]), cfg))
-    out = incremental.update_price_history(spark, later, fx, store, str(tmp_path / "s1"), cfg)
+    change = opened(spark, tmp_path, core.daily_prices(prices(spark, [("AAA", D(2025, 1, d), 1.0) for d in (2, 3, 8, 9)])))
+    change.replace("daily_prices", core.daily_prices(prices(spark, [("AAA", D(2025, 1, d), 1.0) for d in (2, 3, 9)])), "trade_date")
+    out = incremental.update_price_history(change, rates(spark), CFG)
     assert sorted(r.trade_date.day for r in out.collect()) == [2, 3, 9]
+
+
+def test_an_emptied_month_goes_without_touching_the_others(spark, tmp_path):
+    days = [D(2025, 1, 30), D(2025, 2, 26), D(2025, 3, 3)]
+    change = opened(spark, tmp_path, core.daily_prices(prices(spark, [("AAA", d, 1.0) for d in days])))
+    files = change.tables["price_history"]["months"]["2025-01"]
+    change.replace("daily_prices", core.daily_prices(prices(spark, [("AAA", days[0], 1.0), ("AAA", days[2], 1.0)])), "trade_date")
+    incremental.update_price_history(change, rates(spark), CFG)
+    assert change.months("price_history") == ["2025-01", "2025-03"]
+    assert change.tables["price_history"]["months"]["2025-01"] == files

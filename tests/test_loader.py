@@ -57,9 +57,9 @@ def test_first_run_rerun_and_renamed_resend(spark, tmp_path):
     assert first.appended.count() == 1 and first.run_row["files_loaded"] == 2 and first.run_row["rows_loaded"] == 1
     assert [c["file"] for c in first.run_row["copy_results"]] == ["trades_1.csv", "trades_2.csv"]
     again = loader.load_trade_files(spark, lines(spark, files), raw, runs, str(uuid.uuid4()), NOW)
-    # a header-only file leaves no raw row, so its name stays new and it loads 0 rows again
-    assert again.appended.count() == 0 and again.run_row["files_uploaded"] == 1 and again.run_row["rows_loaded"] == 0
-    assert [c["file"] for c in again.run_row["copy_results"]] == ["trades_2.csv"]
+    # the ledger also knows the header-only file, which left no raw row
+    assert again.appended.count() == 0 and again.run_row["files_uploaded"] == 0 and again.run_row["rows_loaded"] == 0
+    assert again.run_row["copy_results"] == []
     files["in/trades_1_resend.csv"] = GOOD
     resend = loader.load_trade_files(spark, lines(spark, files), raw, runs, str(uuid.uuid4()), NOW)
     assert resend.appended.count() == 1 and resend.run_row["files_found"] == 3
@@ -83,7 +83,7 @@ def test_failed_append_is_logged_then_raised(spark, tmp_path):
     raw, runs = _stores(spark, tmp_path)
 
     class Broken(loader.RawTradeLog):
-        def append(self, rows):
+        def append(self, rows, files):
             raise OSError("disk full " + "x" * 5000)
 
     broken = Broken(spark, raw.append_path)

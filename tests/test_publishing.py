@@ -2,9 +2,13 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from markbook.config import PipelineConfig
 from markbook.plans.build import Build
-from markbook.plans.daily import daily_build, publish_if_clean
+from markbook.plans.daily import SHARED, daily_build, publish_if_clean
+from markbook.sources.store import TableStore
 from markbook.sources.tables import LOAD_RUNS
 from tests.fixtures import HEADER, D, books, daily_store, fx_rows, lines, price_rows, raw_trades, trade
 
@@ -29,7 +33,7 @@ def build(spark, folder, currency="USD", loaded=dt.datetime(2025, 1, 7, 18, 0, t
     }
     for name, rows in tables.items():
         rows.write.parquet(f"{folder}/{name}.parquet")
-    return Build(spark, str(folder), CFG, materialize=True)
+    return Build(spark, str(folder), CFG, materialize=SHARED)
 
 
 def test_a_clean_build_publishes_what_was_audited(spark, tmp_path):
@@ -37,9 +41,22 @@ def test_a_clean_build_publishes_what_was_audited(spark, tmp_path):
     finance, audit, published = publish_if_clean(clean, NOW)
     assert audit.where("status = 'fail'").collect() == []
     assert published and finance.count() == 2
+    store = TableStore(spark, f"{clean.folder}/reports")
     for name in ("book_pnl", "position_exposure", "cash_balance"):
-        stored = spark.read.parquet(f"{clean.folder}/{name}")
-        assert sorted(spark.read.parquet(f"{clean.folder}/published/{name}").collect()) == sorted(stored.collect())
+        assert store.change().tables[f"published_{name}"] == store.change().tables[name]
+        assert sorted(store.read(f"published_{name}").collect()) == sorted(getattr(clean, name).collect()) != []
+
+
+def test_a_stop_between_reports_leaves_the_published_ones(spark, tmp_path):
+    clean = build(spark, tmp_path)
+    store = TableStore(spark, str(tmp_path / "store"))
+    publish_if_clean(clean, NOW, store)
+    before = {name: table for name, table in store.change().tables.items() if name.startswith("published_")}
+    again = Build(spark, str(tmp_path), CFG, materialize=SHARED)
+    again.position_exposure = clean.book_pnl.select(F.raise_error(F.lit("disk full")).alias("position_date"))
+    with pytest.raises(Exception, match="disk full"):
+        publish_if_clean(again, NOW, store)
+    assert before == {name: table for name, table in store.change().tables.items() if name.startswith("published_")} and len(before) == 3
 
 
 def test_a_defect_blocks_publication(spark, tmp_path):
