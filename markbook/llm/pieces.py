@@ -47,15 +47,21 @@ class PieceEncoder:
     """Encodes texts with ``encode``, which takes pieces and returns a result for each.
 
     Short pieces are remembered, up to a number of them, and long ones are encoded
-    each time, so memory stays bounded.  Without a ``boundary`` texts stay whole.
+    each time, so memory stays bounded.  Without a ``boundary`` texts stay whole, as
+    do those that hold ``whole_with``, a character that may join what a space parts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], boundary: re.Pattern | None):
-        self.encode, self.boundary, self.known = encode, boundary, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable], boundary: re.Pattern | None, whole_with: str | None = None):
+        self.encode, self.boundary, self.whole_with, self.known = encode, boundary, whole_with, {}
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.boundary is None or (self.whole_with and self.whole_with in text):
+            return [text]
+        return split_text(text, self.boundary)
 
     def __call__(self, texts: list[str]) -> list[list]:
         """The results of the pieces of each text, in order."""
-        split = [split_text(text, self.boundary) if self.boundary else [text] for text in texts]
+        split = list(map(self._pieces, texts))
         new = list(set().union(*split).difference(self.known))
         self.known.update(zip(new, self.encode(new)))
         results = [list(map(self.known.__getitem__, pieces)) for pieces in split]

@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from markbook.llm.pieces import AT_SPACE, PieceEncoder, balanced
 
+# The model writes a space as this character, so one in a text joins the spaces beside it.
+SPACE_MARK = "▁"
+
 
 def _counter(model: bytes) -> PieceEncoder:
     """Counts by piece, if no token of the model reaches over a single space."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     tokens = (processor.id_to_piece(i) for i in range(processor.get_piece_size()))
     # The model puts a space before a text, as it does before each later word.
-    safe = processor.encode("a", out_type=str)[0].startswith("▁") and not any(re.search("[^▁]▁", t) for t in tokens)
-    return PieceEncoder(lambda pieces: map(len, processor.encode(pieces, num_threads=1)), AT_SPACE if safe else None)
+    safe = processor.encode("a", out_type=str)[0].startswith(SPACE_MARK) and not any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", t) for t in tokens)
+    return PieceEncoder(lambda pieces: map(len, processor.encode(pieces, num_threads=1)), AT_SPACE if safe else None, SPACE_MARK)
 
 
 def token_counts(docs: DataFrame, model_file: str, limit: int = 4096, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -22,6 +22,8 @@ TEXTS = [
     " a  b\n c \n\n d\t e ",
     "x<|endoftext|> y <|endoftext|>z <s> </s> <unk>",
     "it's we'll 1234 5 6 　 日本語 \U0001f600\U0001f600  ▁ a▁b",
+    "x ▁ 漢字",
+    "▁ a ▁b c▁ d",
     "\x1c a \x1d \x85 b \x00",
     "  " * 40 + "end",
     "word " * 60_000,
