@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.llm.words import letters_and_digits, sequences, span_hashes, text_slices, word_spans
+from markbook.llm.words import continues, letters_and_digits, sequences, span_hashes, text_slices, word_spans
 from markbook.session import new_run_folder
 
 WINDOW_WORDS = 5
@@ -56,7 +56,8 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     """
     word = letters_and_digits(data)
     digit = _DIGIT[data]
-    word[1:-1] |= digit[:-2] & digit[2:] & np.isin(data[1:-1], [ord("."), ord(",")])
+    joined = continues(data, offsets)
+    word[1:-1] |= digit[:-2] & digit[2:] & np.isin(data[1:-1], [ord("."), ord(",")]) & joined[1:-1] & joined[2:]
     starts, ends, first = word_spans(word, offsets)
     values = span_hashes(data, starts, ends)
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.llm.words import letters_and_digits, span_hashes, text_slices, word_spans
+from markbook.llm.words import continues, letters_and_digits, span_hashes, text_slices, word_spans
 
 # Plain insults, so that a few labels are enough to start with.
 LEXICON = "idiot moron stupid dumb loser scum trash pathetic worthless disgusting clown imbecile filth vermin".split()
@@ -44,7 +44,7 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     stops = np.concatenate([ends, *(starts[at] + n for at, n in zip(longer, STEM_BYTES))])
     capitals = np.concatenate([[0], np.cumsum(_IS_CAPITAL[data])])
     shouted = rows[(ends - starts > 3) & (capitals[ends] - capitals[starts] == ends - starts)]
-    marks = np.flatnonzero(_IS_MARK[data[:-1]] & _IS_MARK[data[1:]])
+    marks = np.flatnonzero(_IS_MARK[data[:-1]] & _IS_MARK[data[1:]] & continues(data, offsets)[1:])
     marked = np.searchsorted(offsets, marks, side="right") - 1
     features = np.concatenate([span_hashes(data, spans, stops), np.full(len(shouted), SHOUTING), np.full(len(marked), REPEATED_MARKS)])
     return features, np.concatenate([rows, *(rows[at] for at in longer), shouted, marked])

@@ -60,6 +60,13 @@ def letters_and_digits(data: np.ndarray) -> np.ndarray:
     return _IS_LETTER_OR_DIGIT[data]
 
 
+def continues(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks the bytes whose neighbour before them belongs to the same text."""
+    inside = np.ones(len(data) + 1, bool)
+    inside[offsets] = False
+    return inside[:-1]
+
+
 def word_spans(of_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every run of bytes marked in ``of_word``, and the first one of every row (with their number last)."""
     inside = np.append(of_word, False)
