@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,6 +64,7 @@ def asof_join(
     right_on: str,
     by: Sequence[str],
     payload: Sequence[str],
+    bucket: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """For each left row, the payload of the latest right row at or before it, per ``by``.
 
@@ -72,8 +73,10 @@ def asof_join(
     NULL field is never filled from an older row.  Unmatched left rows keep
     NULLs.  ``right`` must be unique per (by, right_on); rows with a NULL key
     or time on the right are dropped.  Each ``by`` group is sorted in one
-    task, so use it where groups are bounded (per-key series) and
-    ``asof_lookup`` when the left side is large.
+    task, which suits bounded series.  For longer ones, ``bucket`` maps a time to
+    its period (such as its month): every period is sorted on its own, and one
+    row per period carries the last payload into the next.  ``asof_lookup`` helps
+    where the left side repeats its times.
     """
     by = list(by)
     side = "_asof_side"
@@ -99,9 +102,22 @@ def asof_join(
         if c not in by:
             right_full = right_full.withColumn(c, F.lit(None).cast(left.schema[c].dataType))
     unioned = left_rows.unionByName(right_full)
-    w = Window.partitionBy(*by).orderBy(time, side).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    period = [] if bucket is None else ["_asof_period"]
+    if bucket is not None:
+        unioned = unioned.withColumn("_asof_period", bucket(F.col(time)))
+    w = Window.partitionBy(*by, *period).orderBy(time, side).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = F.last("_asof_payload", ignorenulls=True).over(w)
     out = unioned.withColumn("_asof_match", carried).filter(F.col(side) == 1)
+    if bucket is not None:
+        latest = F.max_by("_asof_payload", F.when(F.col(side) == 0, F.col(time)))
+        earlier = Window.partitionBy(*by).orderBy("_asof_period").rowsBetween(Window.unboundedPreceding, -1)
+        before = unioned.groupBy(*by, "_asof_period").agg(latest.alias("_asof_last")).select(
+            *[F.col(c).alias(f"_asof_of_{c}") for c in [*by, "_asof_period"]], F.last("_asof_last", ignorenulls=True).over(earlier).alias("_asof_before")
+        )
+        same = F.lit(True)
+        for c in [*by, "_asof_period"]:
+            same = same & F.col(c).eqNullSafe(F.col(f"_asof_of_{c}"))
+        out = out.join(before, same).withColumn("_asof_match", F.coalesce("_asof_match", "_asof_before"))
     return out.select(*left_cols, *[F.col(f"_asof_match.{p}").alias(p) for p in payload])
 
 

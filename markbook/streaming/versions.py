@@ -5,9 +5,11 @@ associative aggregate, so a streaming aggregation with state in the
 checkpoint gives exactly the batch result however rows are split into
 micro-batches, and an earlier-loaded copy arriving later still wins.  No
 watermark is used: an amendment or back-dated trade can arrive at any age.
-Each micro-batch emits the changed versions (update mode) and upserts them
-into the stored table, rewriting only the hash buckets they fall in; a
-replayed batch emits the same rows, so the upsert is idempotent.
+Each micro-batch emits the changed versions (update mode) and appends them to
+a log in the table store, so it writes as much as it changes, whatever the
+table's size.  The entry with the most copies is the current one.  A replayed
+batch appends equal entries, which change nothing.  Once the log has doubled
+since it was last compacted, it is reduced to the current entries.
 """
 
 from __future__ import annotations
@@ -16,21 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from markbook.operators.incremental import upsert
-from markbook.plans.loader import read_appended
 from markbook.plans.staging import TYPED_TRADE_COLUMNS, trade_versions
+from markbook.sources.store import TableStore
 
-BUCKET = "bucket"
+TABLE = "trade_version_log"
 KEYS = ["trade_id", "version"]
+COLUMNS = [*TYPED_TRADE_COLUMNS, "_source_file", "_source_row_number", "_load_run_id", "_loaded_at", "times_loaded"]
 
 
-def bucket_of(buckets: int):
-    return F.pmod(F.xxhash64(F.col("trade_id")), F.lit(buckets)).cast("int")
+def current_versions(log: DataFrame) -> DataFrame:
+    """The newest entry of each trade version."""
+    rest = [c for c in COLUMNS if c not in KEYS]
+    newest = log.groupBy(*KEYS).agg(F.max_by(F.struct(*rest), "times_loaded").alias("_entry"))
+    return newest.select(*KEYS, "_entry.*").select(*COLUMNS)
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    cols = [*TYPED_TRADE_COLUMNS, "_source_file", "_source_row_number", "_load_run_id", "_loaded_at", "times_loaded"]
-    return spark.read.parquet(path).select(*cols)
+    return current_versions(TableStore(spark, path).read(TABLE))
 
 
 def start_versions_stream(
@@ -38,32 +42,20 @@ def start_versions_stream(
     raw_stream: DataFrame,
     store_path: str,
     checkpoint: str,
-    buckets: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
     versions = trade_versions(raw_stream)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.withColumn(BUCKET, bucket_of(buckets)).persist()
-        try:
-            touched = [r[0] for r in updated.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            stored = read_appended(spark, store_path, updated.schema).filter(F.col(BUCKET).isin(*touched)).select(*updated.columns)
-            merged = upsert(stored, updated, KEYS)
-            staged = f"{checkpoint}/staged/{batch_id}"
-            merged.write.mode("overwrite").parquet(staged)
-            (
-                spark.read.parquet(staged)
-                .repartition(BUCKET)
-                .write.partitionBy(BUCKET)
-                .mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .parquet(store_path)
-            )
-        finally:
-            updated.unpersist()
-
-    writer = versions.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/state")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store = TableStore(spark, store_path)
+        change = store.change()
+        compacted = store.commit_record(change.version)["note"]["compacted_rows"] if change.version else 0
+        change.append(TABLE, batch.select(*COLUMNS))
+        if change.rows(TABLE) > 2 * compacted:
+            change.replace(TABLE, current_versions(change.read(TABLE)))
+            compacted = change.rows(TABLE)
+        change.commit({"batch": batch_id, "compacted_rows": compacted})
+
+    writer = versions.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", f"{checkpoint}/state")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -87,3 +87,19 @@ def test_hot_trade_and_hot_position_key(spark):
         running += 2 * sum(1 for i in range(30) if days[i % 6] == d)
         expected[d] = running
     assert held == expected
+
+
+def test_asof_join_by_periods_splits_a_long_series(spark):
+    """One key holds most rows; its periods are joined apart and still see what came before them."""
+    rng = random.Random(8)
+    start = dt.date(2024, 1, 1)
+    right = {(rng.choice("AAAAB"), start + dt.timedelta(days=rng.randrange(900))): rng.choice([None, 1, 2, 3]) for _ in range(120)}
+    left = [(i, rng.choice(["A", "A", "A", "A", "B", None]), rng.choice([start + dt.timedelta(days=rng.randrange(-30, 930)), None] if i % 50 == 0 else [start + dt.timedelta(days=rng.randrange(-30, 930))])) for i in range(2000)]
+    ldf = spark.createDataFrame(left, "id int, k string, day date")
+    rdf = spark.createDataFrame([(k, d, v) for (k, d), v in right.items()], "k string, at date, v int")
+    joined = asof_join(ldf, rdf, "day", "at", ["k"], ["at", "v"], bucket=lambda day: F.trunc(day, "month"))
+    got = {r.id: (r.at, r.v) for r in joined.collect()}
+    assert len(got) == len(left)
+    for i, k, day in left:
+        known = [d for key, d in right if key == k and day is not None and d <= day]
+        assert got[i] == ((max(known), right[k, max(known)]) if known else (None, None))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from markbook.operators.incremental import table_diff
 from markbook.plans import loader, staging
+from markbook.sources.store import TableStore
 from markbook.sources.tables import RAW_TRADES
 from markbook.streaming import ingest, versions
 from tests.fixtures import HEADER, LOADED, lines, raw_trades, trade
@@ -22,7 +23,7 @@ def test_versions_stream_equals_batch_even_when_the_earlier_copy_arrives_later(s
     for i, rows in enumerate(batches):
         raw_trades(spark, rows).coalesce(1).write.parquet(str(src / f"{i:03d}"))
     stream = spark.readStream.schema(RAW_TRADES).option("maxFilesPerTrigger", 1).parquet(str(src / "*"))
-    versions.start_versions_stream(spark, stream, str(tmp_path / "store"), str(tmp_path / "ckpt"), buckets=4).awaitTermination()
+    versions.start_versions_stream(spark, stream, str(tmp_path / "store"), str(tmp_path / "ckpt")).awaitTermination()
     streamed = versions.read_versions(spark, str(tmp_path / "store"))
     batch = staging.trade_versions(raw_trades(spark, batches[0] + batches[1]))
     assert table_diff(streamed, batch).count() == 0
@@ -56,3 +57,21 @@ def test_ingest_stream_restart_loads_each_name_once(spark, tmp_path):
     refused = {r.file_name for r in spark.read.parquet(str(tmp_path / "refused")).collect()}
     assert refused == {"in/trades_2.csv"}
     assert runs.rows().count() == 5
+
+
+def test_each_batch_of_versions_writes_only_its_own_rows(spark, tmp_path):
+    src, store = tmp_path / "raw", TableStore(spark, str(tmp_path / "store"))
+    many = [trade(f"T{i}", 1, "NEW", 10, 5, "2025-01-02") for i in range(500)]
+    batches = [many, [trade("T3", 2, "AMEND", 11, 5, "2025-01-02")], [dict(many[4], _source_file="landing/again.csv")], [trade(f"U{i}", 1, "NEW", 1, 1, "2025-01-02") for i in range(700)]]
+
+    def run(number):
+        raw_trades(spark, batches[number]).coalesce(1).write.parquet(str(src / f"{number:03d}"))
+        stream = spark.readStream.schema(RAW_TRADES).parquet(str(src / "*"))
+        versions.start_versions_stream(spark, stream, store.folder, str(tmp_path / "ckpt")).awaitTermination()
+        return store.change().rows(versions.TABLE), versions.read_versions(spark, store.folder).count()
+
+    assert [run(n) for n in range(3)] == [(500, 500), (501, 501), (502, 501)]
+    # The log has more than doubled and is compacted.
+    assert run(3) == (1201, 1201)
+    batch = staging.trade_versions(raw_trades(spark, many).union(raw_trades(spark, batches[1])).union(raw_trades(spark, batches[2])).union(raw_trades(spark, batches[3])))
+    assert table_diff(versions.read_versions(spark, store.folder), batch).count() == 0
