@@ -48,9 +48,20 @@ def times_rate(price: Column, rate: Column) -> Column:
     return dec(price, 18, 6) * dec(rate, 18, 10)
 
 
+SHARES_AT_ONCE = 10**11
+
+
 def shares_times_price(shares: Column, price16: Column) -> Column:
-    """Shares times a 16-decimal price, exact: decimal(38,16)."""
-    return dec(shares, 11, 0) * dec(price16, 26, 16)
+    """Shares times a 16-decimal price, exact: decimal(38,16).
+
+    One product has room for 11 digits of shares.  The digits of a larger holding above
+    those are multiplied on their own, by the price with its point moved, and added.
+    """
+    once = dec(shares, 11, 0) * dec(price16, 26, 16)
+    rest = dec(shares % SHARES_AT_ONCE, 11, 0) * dec(price16, 26, 16)
+    above = F.call_function("div", shares, F.lit(SHARES_AT_ONCE)).cast("decimal(11,0)")
+    moved = (dec(price16, 25, 16) * F.lit(SHARES_AT_ONCE).cast("decimal(12,0)")).cast("decimal(26,5)")
+    return F.when(F.abs(shares) < SHARES_AT_ONCE, once).otherwise(dec(rest, 37, 16) + dec(above * moved, 37, 16))
 
 
 def value_plus_cash(value16: Column, cash6: Column) -> Column:

@@ -1,12 +1,13 @@
 """The loader with file names, fields and failures that are easy to get wrong.  All rows are made up for the test."""
 
 import datetime as dt
+from decimal import Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
 
 from markbook.config import TRADE_FIELDS
-from markbook.functions.money import rounded_share
+from markbook.functions.money import rounded_share, shares_times_price
 from markbook.functions.parsing import try_iso_instant_utc
 from markbook.plans import loader
 from markbook.sources import landing
@@ -47,3 +48,14 @@ def test_a_time_alone_is_no_instant(spark):
     texts = ["10:30:00", "2025-01", "2025-01-02T10:30:00", "2025-01-02T10:30:00+01:00", "n/a"]
     got = [r.t for r in spark.createDataFrame([(t,) for t in texts], "c string").select(try_iso_instant_utc(F.col("c")).alias("t")).collect()]
     assert got == [None, None, dt.datetime(2025, 1, 2, 10, 30), dt.datetime(2025, 1, 2, 9, 30), None]
+
+
+def test_products_of_very_large_holdings_are_exact(spark):
+    """A quadrillion shares and more, either way round, against Python's exact arithmetic."""
+    cases = [(s, p) for s in ("999999999999999", "1000000000000", "99999999999", "100000000000", "123456789012345678", "0") for p in ("123.4567890123456789", "0.0000000000000001", "987.0000000000000000")]
+    cases += [("-" + s, p) for s, p in cases if s != "0"] + [(None, "1.5"), ("1000000000000", None)]
+    frame = spark.createDataFrame(cases, "s string, p string").select("s", "p", shares_times_price(F.col("s").cast("decimal(38,0)"), F.col("p").cast("decimal(38,16)")).alias("value"))
+    assert frame.schema["value"].dataType.simpleString() == "decimal(38,16)"
+    with localcontext(prec=60):
+        for s, p, value in frame.collect():
+            assert value == (None if s is None or p is None else Decimal(s) * Decimal(p)), (s, p)
