@@ -1,9 +1,9 @@
-"""Near duplicates by a forest of sorted MinHash signatures.
+"""Near duplicates by common prefixes of MinHash signatures.
 
 A text's signature holds one minimum for each of 64 hash functions over its
-word shingles.  Every tree of the forest sorts the signatures from another
-starting function, so that texts with a long common prefix are neighbours.  A
-region, the texts that share a prefix, is compared on the exact shingle sets.  A
+word shingles.  Each of 16 trees reads the signatures from another starting
+function and groups the texts that share a prefix of four minima.  Such a
+region is compared on the exact shingle sets.  A
 region with many texts is compared in blocks, and then whatever the blocks left
 apart with the whole region, so it gives the same components as all its pairs.
 """
