@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from markbook.llm import near_duplicates as nd
@@ -79,3 +80,34 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(500) if i != 250] + [(900, 900)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
     assert got == {i: 0 if i <= 250 else 251 for i in range(501)}
+
+
+def test_rows_that_share_an_identifier_are_linked_by_their_own_text(spark):
+    shared, unique = " ".join(f"s{i}" for i in range(60)), " ".join(f"u{i}" for i in range(60))
+    for rows in ([(7, unique), (7, shared), (9, shared + " end")], [(7, shared), (7, unique), (9, shared + " end")]):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert sorted((r.doc_id, r.component_id) for r in nd.near_duplicates(docs).collect()) == [(7, 7), (7, 7), (9, 7)]
+    docs = spark.createDataFrame([(5, unique), (5, shared), (3, shared)], "doc_id long, text string")
+    assert sorted(map(tuple, nd.drop_near_duplicates(docs).collect())) == [(3, shared), (5, unique)]
+
+
+def test_large_regions_of_alike_texts_without_links_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(nd, "REGION_TEXTS", 15)
+    rng = random.Random(9)
+    rows = []
+    for i in range(150):
+        words = [f"w{k}" for k in range(200)]
+        place = rng.randrange(150)
+        words[place : place + 30] = [f"own{i}-{k}" for k in range(30)]
+        rows.append((i, " ".join(words), None))
+    got = nd.near_duplicates(spark.createDataFrame(rows, SCHEMA), 3, 85)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 3, 85)
+
+
+def test_an_order_is_cut_between_the_least_alike_neighbours():
+    common = np.array([0, 3, 1, 8, 8, 0, 8, 8, 8])
+    total = np.arange(10)
+    assert nd.cut(common, total, 0, 9, 9) == [0]
+    assert nd.cut(common, total, 0, 9, 5) == [0, 5]
+    assert nd.cut(common, total, 0, 9, 3) == [0, 2, 5, 8]
+    assert nd.cut(common, np.append(0, np.full(9, 50).cumsum()), 0, 9, 10) == list(range(9))
