@@ -1,6 +1,6 @@
 """Main text of made-up pages with menus, adverts, comments and broken markup."""
 
-from markbook.llm.page_templates import extract_text, main_text
+from markbook.llm.page_templates import align, extract_text, main_text
 
 SCHEMA = "page_id long, url string, html string, text string"
 
@@ -38,16 +38,16 @@ def test_shared_texts_are_no_content_without_an_article(spark):
 
 def test_omitted_end_tags():
     menu = "<nav><ul>" + "<li>entry" * 200 + "</ul></nav>"
-    assert main_text(f"{menu}<article><p>story</article>", frozenset(), 1) == "story"
-    assert main_text("<article><p class=notice>cookies<p>story<table><tr><td class=ad>buy<td>cell</table></article>", frozenset(), 1) == "story\ncell"
+    assert main_text(f"{menu}<article><p>story</article>", [], 1) == "story"
+    assert main_text("<article><p class=notice>cookies<p>story<table><tr><td class=ad>buy<td>cell</table></article>", [], 1) == "story\ncell"
 
 
 def test_names_that_only_contain_a_listed_word():
     story = '<div class="elementor-widget-text-editor"><p>story</p><p>Share this</p></div>'
-    assert main_text(f'<body class="right-sidebar"><article>{story}</article>', frozenset(), 1) == "story\nShare this"
-    assert main_text(f'<body class="sidebar">{story}', frozenset(["text Share this"]), 9) == "story"
-    assert main_text(f"<article>{story}</article>", frozenset(["text Share this", "<article >"]), 9) == "story"
-    assert main_text(f'<form id=page><div class="sidebar"><article>{story}</article>x</div></form>', frozenset(), 1) == "story\nShare this"
+    assert main_text(f'<body class="right-sidebar"><article>{story}</article>', [], 1) == "story\nShare this"
+    assert main_text(f'<body class="sidebar">{story}', [(9, ["text Share this"])], 9) == "story"
+    assert main_text(f"<article>{story}</article>", [(9, ["<article >", "text Share this"])], 9) == "story"
+    assert main_text(f'<form id=page><div class="sidebar"><article>{story}</article>x</div></form>', [], 1) == "story\nShare this"
 
 
 def test_long_shared_texts_are_no_content_without_an_article(spark):
@@ -58,3 +58,32 @@ def test_long_shared_texts_are_no_content_without_an_article(spark):
 
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_notice_inside_every_article_is_no_content(spark):
+    def article(i):
+        optional = "<p>Read on in our app</p>" if i % 3 else ""
+        return f"<nav>Home</nav><article><h2>Summary</h2><p>story {i} of the day, told at some length</p>{optional}<p>All rights reserved</p><p>more on {i}</p></article>"
+
+    rows = [(i, "http://h.example/", article(i), None) for i in range(12)]
+    rows += [(i, "http://few.example/", article(i), None) for i in range(20, 24)]
+    rows += [(i, "http://copies.example/", "<article><p>one text</p><p>on all pages</p></article>", None) for i in range(30, 45)]
+    text = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    app = "Read on in our app\n"
+    for i in range(12):
+        assert text[i] == f"Summary\nstory {i} of the day, told at some length\n{app if i % 3 else ''}more on {i}"
+    for i in range(20, 24):
+        assert text[i] == f"Summary\nstory {i} of the day, told at some length\n{app if i % 3 else ''}All rights reserved\nmore on {i}"
+    assert {text[i] for i in range(30, 45)} == {"one text\non all pages"}
+
+
+def test_pages_are_aligned_with_nested_classes_in_order():
+    template = [(9, ["a", "b", "c", "d"]), (6, ["x", "y"])]
+    assert align(["a", "?", "b", "x", "?", "y", "c", "d"], template) == {0: 9, 2: 9, 3: 6, 5: 6, 6: 9, 7: 9}
+    # One token stands in another place, one occurs twice, and two nested ones are turned round.
+    assert align(["d", "a", "b", "y", "x", "c", "c"], template) == {1: 9, 2: 9, 3: 6}
+
+
+def test_a_host_with_one_page_and_an_article_of_comments(spark):
+    rows = [(1, "http://h.example/", "<div>Home</div><article><p>story</p></article><article class=reply>me too</article>", None)]
+    assert [r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()] == ["story\nme too"]
