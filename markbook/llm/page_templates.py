@@ -14,6 +14,7 @@ import bisect
 import hashlib
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -107,7 +108,7 @@ def deduce_templates(pages: DataFrame, folder: str) -> DataFrame:
     a host is summed up in a fixed number of bits, so a host of any size is counted in
     parallel.  Tokens with equal vectors are one class; it is valid if it occurs once per
     page and on at least half of the pages.  Its tokens are in the order they have on
-    the first page that holds them.
+    one page, that with the smallest hash of those that hold them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,20 +118,20 @@ def deduce_templates(pages: DataFrame, folder: str) -> DataFrame:
                 tokens = [token for token in (_token(*part) for part in _tokens(page)) if token]
                 place = {token: at for at, token in enumerate(tokens)}
                 for token, n in Counter(["page", *tokens]).items():
-                    first = (page_id or 0, place.get(token, -1))
+                    first = zlib.crc32(str(page_id).encode()) << 31 | place.get(token, 0)
                     row = found.setdefault((host, token), [0, 0, 0, first])
                     row[0] += 1
                     row[1] += n == 1
                     row[2] ^= hash((page_id or 0, n))
                     row[3] = min(row[3], first)
-            rows = [(*key, *row[:3], *row[3]) for key, row in found.items()]
-            names = ["host", "token", "pages", "once", "vector", "first_page", "place"]
-            types = [pa.string()] * 2 + [pa.int64()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [()] * 7, types)], names)
+            rows = [(*key, *row) for key, row in found.items()]
+            names = ["host", "token", "pages", "once", "vector", "first"]
+            types = [pa.string()] * 2 + [pa.int64()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [()] * 6, types)], names)
 
-    counted = pages.select("host", "page_id", "html").mapInArrow(count, "host string, token string, pages long, once long, vector long, first_page long, place long")
+    counted = pages.select("host", "page_id", "html").mapInArrow(count, "host string, token string, pages long, once long, vector long, first long")
     counted = counted.groupBy("host", "token").agg(
-        F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.bit_xor("vector").alias("vector"), F.min(F.struct("first_page", "place")).alias("first")
+        F.sum("pages").alias("pages"), F.sum("once").alias("once"), F.bit_xor("vector").alias("vector"), F.min("first").alias("first")
     )
     # Both uses below read this, so that no page is parsed for each.
     size = F.col("token") == "page"
