@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.money import dec, round_to, shares_times_price, times_rate, value_plus_cash
+from markbook.operators.timeseries import asof_join
 from markbook.plans.core import POSITION_KEY, trading_days
 
 REVISED_AMOUNTS = ("market_value", "cumulative_cash", "pnl")
+# Shares of one position that are paired in one task.
+SHARES_TOGETHER = 10_000_000
 
 
 def price_age_report(filled: DataFrame, positions: DataFrame, max_days: int) -> DataFrame:
@@ -35,6 +38,11 @@ def price_age_report(filled: DataFrame, positions: DataFrame, max_days: int) ->
     )
 
 
+def counted_trades(live: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The live trades that count in a position: all key columns are filled and the market was open."""
+    return live.dropna(subset=list(POSITION_KEY)).join(F.broadcast(trading_days(calendar)), F.col("trade_date") == F.col("date_day"), "left_semi")
+
+
 def traced_trades(live: DataFrame, versions: DataFrame, calendar: DataFrame) -> DataFrame:
     """The live trades that count in a position, each with the file row and load run it came from.
 
@@ -42,7 +50,7 @@ def traced_trades(live: DataFrame, versions: DataFrame, calendar: DataFrame) ->
     cumulative cash of that day's PnL rows.  The calendar is bounded by the date
     range, so it is broadcast.
     """
-    counted = live.dropna(subset=list(POSITION_KEY)).join(F.broadcast(trading_days(calendar)), F.col("trade_date") == F.col("date_day"), "left_semi")
+    counted = counted_trades(live, calendar)
     source = versions.select(F.col("trade_id").alias("_id"), F.col("version").alias("_version"), "times_loaded", "_source_file", "_source_row_number", "_load_run_id", "_loaded_at")
     return counted.join(source, F.col("trade_id").eqNullSafe(F.col("_id")) & F.col("current_version").eqNullSafe(F.col("_version"))).select(
         *POSITION_KEY, F.col("trade_date").alias("position_date"), "trade_id", F.col("current_version").alias("version"), "signed_quantity", "cash_flow",
@@ -127,3 +135,55 @@ def book_value_at_risk(marked: DataFrame, filled: DataFrame, newest: dt.date | N
         F.min(F.when(F.col("allowed"), F.col("loss"))).alias("value_at_risk"),
         F.max(F.when(F.col("scenario"), F.col("loss"))).alias("worst_loss"),
     )
+
+
+def _numbered_shares(trades: DataFrame) -> DataFrame:
+    """Each trade with the numbers of its shares among those its position bought or sold: after ``start`` up to ``end``.
+
+    Days are summed first, so the trades of a position are only sorted within a day.
+    """
+    key = [*POSITION_KEY, "bought", "trade_date"]
+    rows = trades.filter("signed_quantity != 0").select(
+        *POSITION_KEY, "trade_date", "booked_at_utc", "trade_id", "price", (F.col("signed_quantity") > 0).alias("bought"), F.abs("signed_quantity").cast("decimal(38,0)").alias("shares")
+    )
+    earlier = Window.partitionBy(*key[:-1]).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*key).agg(F.sum("shares").alias("_day")).withColumn("_before", F.coalesce(F.sum("_day").over(earlier), F.lit(0))).drop("_day")
+    day = Window.partitionBy(*key).orderBy(F.asc_nulls_last("booked_at_utc"), F.asc_nulls_last("trade_id")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = (F.col("_before") + F.sum("shares").over(day)).cast("decimal(38,0)")
+    return rows.join(days, key).withColumn("end", end).withColumn("start", (F.col("end") - F.col("shares")).cast("decimal(38,0)"))
+
+
+def realized_pnl(trades: DataFrame, marked: DataFrame) -> DataFrame:
+    """Realized profit of shares bought and sold, first in first out, and open profit of the others.
+
+    The nth share sold belongs to the nth bought, also if it was sold first.  At every
+    share number where a trade ends, an as-of join finds the purchase and the sale that
+    hold this share; the shares since the later of their starts are one row.  Long
+    positions are joined in ranges of ``SHARES_TOGETHER`` shares.
+    """
+    key = list(POSITION_KEY)
+    shares = _numbered_shares(trades).withColumn("place", (-F.col("end")).cast("decimal(38,0)"))
+
+    def together(place: Column) -> Column:
+        return F.floor(place / SHARES_TOGETHER)
+
+    pairs = shares.select(*key, "place").distinct()
+    for side, bought in (("buy", True), ("sell", False)):
+        names = {"trade_id": f"{side}_trade_id", "trade_date": f"{side}_date", "price": f"{side}_price", "start": f"{side}_start"}
+        one = shares.filter(F.col("bought") == bought).withColumnsRenamed(names)
+        pairs = asof_join(pairs, one, "place", "place", key, list(names.values()), together)
+    totals = shares.groupBy(*key).agg(*[F.coalesce(F.max(F.when(F.col("bought") == b, F.col("end"))), F.lit(0)).alias(n) for n, b in (("_buys", True), ("_sales", False))])
+    newest = marked.groupBy(*key).agg(F.max_by("close_price", "position_date").alias("_close"))
+    no_buy, no_sale = F.col("buy_start").isNull(), F.col("sell_start").isNull()
+    start = F.greatest("buy_start", "sell_start", F.when(no_buy, F.col("_buys")), F.when(no_sale, F.col("_sales")))
+    realized = dec("quantity", 18, 0) * (dec("sell_price", 18, 6) - dec("buy_price", 18, 6))
+    move = F.when(no_sale, dec("_close", 25, 16) - dec("buy_price", 18, 6)).when(no_buy, dec("sell_price", 18, 6) - dec("_close", 25, 16))
+    return (
+        pairs.join(totals, key).join(newest, key, "left")
+        .withColumn("quantity", (-F.col("place") - start).cast("decimal(38,0)"))
+        .select(
+            *key, "buy_trade_id", "buy_date", "sell_trade_id", "sell_date", "quantity",
+            dec("buy_price", 18, 6).alias("buy_price"), dec("sell_price", 18, 6).alias("sell_price"),
+            dec(realized, 38, 6).alias("realized_pnl"), dec(shares_times_price(F.col("quantity"), move), 38, 16).alias("unrealized_pnl"),
+        )
+    )

@@ -369,6 +369,18 @@ def pnl_explain(spark: SparkSession, root: str) -> DataFrame:
     return analysis.pnl_explain(_build(spark, root, materialize=LIVE).marked_positions)
 
 
+def realized_pnl(spark: SparkSession, root: str) -> DataFrame:
+    """Each position's PnL as realized profit of paired shares and open profit of the others."""
+    b = _build(spark, root, materialize=LIVE)
+    return analysis.realized_pnl(analysis.counted_trades(b.live_trades, b.calendar), b.marked_positions)
+
+
+def monthly_pnl_usd(spark: SparkSession, root: str) -> DataFrame:
+    """PnL per month and year to date in US dollars, for each book, each desk and the firm."""
+    b = _build(spark, root, materialize=FACT)
+    return reports.monthly_pnl_usd(b.pnl_fact, b.books)
+
+
 def book_pnl_revisions(spark: SparkSession, root: str, known_at: dt.datetime = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Book PnL figures that changed after ``known_at`` through trades loaded later."""
     current = _build(spark, root, materialize=FACT | {"daily_prices"})

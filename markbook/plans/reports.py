@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markbook.functions.money import round_to, rounded_share
+from markbook.functions.money import dec, round_to, rounded_share
 
 
 def book_pnl_unrounded(fact: DataFrame) -> DataFrame:
@@ -133,3 +133,35 @@ def feed_completeness(daily: DataFrame) -> DataFrame:
         (F.col("tickers_received") - F.lag("tickers_received").over(ordered)).cast("bigint").alias("tickers_received_change"),
         (F.col("trade_date") == F.max("trade_date").over(everything)).alias("is_latest_day"),
     )
+
+
+def _in_dollars(amount: Column, rate: Column) -> Column:
+    """An amount with 6 decimals over a rate with 10, rounded half away from zero to cents; NULL for a rate of 0."""
+    parts = F.abs(dec(amount, 28, 6) * 1_000_000).cast("decimal(28,0)") * F.lit(2_000_000).cast("decimal(7,0)")
+    divisor = F.abs(dec(rate, 18, 10) * 10_000_000_000).cast("decimal(18,0)")
+    cents = F.call_function("div", parts + divisor, F.nullif(divisor, F.lit(0).cast("decimal(18,0)")) * 2)
+    sign = F.when((amount < 0) != (rate < 0), -1).otherwise(1)
+    return ((cents * sign).cast("decimal(30,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,2)")
+
+
+def monthly_pnl_usd(fact: DataFrame, books: DataFrame) -> DataFrame:
+    """PnL in US dollars at the close of each month, with its change in the month and the year.
+
+    One row per month and book, desk and for the firm.  A month closes on its newest
+    day with positions, and only those days are summed.  Amounts are converted and
+    rounded per book and currency, so books and desks add up to the firm.
+    """
+    month = F.trunc("position_date", "month")
+    closes = fact.groupBy(month.alias("month")).agg(F.max("position_date").alias("position_date"))
+    open_without_value = (F.col("shares_held") != 0) & F.col("pnl").isNull()
+    sums = fact.join(closes, "position_date").groupBy("month", "book", "currency").agg(
+        F.sum("pnl").alias("pnl"), F.max("usd_fx_rate").alias("rate"), F.count_if(open_without_value).alias("unvalued")
+    )
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in (("book", F.col("book")), ("desk", F.col("desk_name")), ("firm", F.lit("all")))])
+    named = sums.join(books.select("book", "desk_name"), "book", "left").select("month", F.explode(levels).alias("of"), _in_dollars(F.col("pnl"), F.col("rate")).alias("pnl"), "unvalued")
+    totals = named.groupBy("month", "of.level", "of.name").agg(F.coalesce(F.sum("pnl"), F.lit(0)).cast("decimal(38,2)").alias("pnl_to_date"), F.sum("unvalued").alias("unvalued_positions"))
+    same = Window.partitionBy("level", "name")
+    last_year = F.max(F.struct("month", "pnl_to_date")).over(same.orderBy(F.year("month")).rangeBetween(Window.unboundedPreceding, -1))
+    before = {"month_pnl": F.lag("pnl_to_date").over(same.orderBy("month")), "year_pnl": last_year["pnl_to_date"]}
+    changes = [(F.col("pnl_to_date") - F.coalesce(old, F.lit(0))).cast("decimal(38,2)").alias(name) for name, old in before.items()]
+    return totals.select("month", "level", "name", "pnl_to_date", *changes, "unvalued_positions")

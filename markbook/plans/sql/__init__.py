@@ -56,6 +56,8 @@ DEPENDS = {
     "price_age_report": ["filled_prices", "daily_positions"],
     "trace_pnl_to_files": ["live_trades", "trade_versions", "trading_calendar"],
     "pnl_explain": ["marked_positions"],
+    "realized_pnl": ["live_trades", "trading_calendar", "marked_positions"],
+    "monthly_pnl_usd": ["pnl_fact", "books_dimension"],
 }
 
 

@@ -45,3 +45,26 @@ def test_value_at_risk_allows_one_scenario_in_a_hundred(spark):
     assert abs(row.value_at_risk - 300) < 1e-9 and abs(row.worst_loss - 500) < 1e-9
     (row,) = analysis.book_value_at_risk(marked, filled.filter(filled.calendar_date == days[0]), days[-1]).collect()
     assert (row.scenarios, row.value_at_risk, row.worst_loss) == (0, None, None)
+
+
+def test_realized_and_open_profit_add_up_to_the_pnl_of_each_position(spark, data_root, monkeypatch):
+    root = os.path.join(data_root, "sf0.001")
+    whole = sorted(map(str, jobs.realized_pnl(spark, root).collect()))
+    # Positions are then paired in many short ranges of shares.
+    monkeypatch.setattr(analysis, "SHARES_TOGETHER", 300)
+    profits = jobs.realized_pnl(spark, root).collect()
+    assert sorted(map(str, profits)) == whole
+    key = ("book", "trader", "instrument", "currency")
+    total, unknown = {}, set()
+    for row in profits:
+        position = tuple(row[c] for c in key)
+        amount = row.realized_pnl if row.unrealized_pnl is None else row.unrealized_pnl
+        if amount is None:
+            unknown.add(position)
+        total[position] = total.get(position, 0) + (amount or 0)
+    newest = {}
+    for row in jobs.marked_positions(spark, root).select(*key, "position_date", "pnl").collect():
+        position = tuple(row[c] for c in key)
+        newest[position] = max(newest.get(position, (row.position_date, row.pnl)), (row.position_date, row.pnl), key=lambda r: r[0])
+    known = set(total) - unknown
+    assert known and all(total[p] == newest[p][1] for p in known if newest[p][1] is not None)

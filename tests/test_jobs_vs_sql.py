@@ -35,6 +35,8 @@ JOBS = [
     "price_age_report",
     "trace_pnl_to_files",
     "pnl_explain",
+    "realized_pnl",
+    "monthly_pnl_usd",
 ]
 
 
