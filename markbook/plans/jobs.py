@@ -19,7 +19,7 @@ from markbook.config import PipelineConfig
 from markbook.operators.bounds import max_value, scalar
 from markbook.operators.incremental import SchemaChanged
 from markbook.operators.incremental import table_diff as diff_tables
-from markbook.plans import analysis, checks, core, daily, incremental, loader, nightly, reports
+from markbook.plans import analysis, checks, core, daily, fact_updates, incremental, loader, nightly, reports
 from markbook.plans.build import Build
 from markbook.session import new_run_folder
 from markbook.sources import landing
@@ -190,6 +190,21 @@ def nightly_catch_up(spark: SparkSession, root: str, store: str | None = None, n
     return nights
 
 
+def update_pnl_fact(spark: SparkSession, root: str, store: str | None = None, stored_at: dt.datetime = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Bring the stored PnL fact up to date with all loaded trades and return the rows that changed.
+
+    Give the same ``store`` folder every time.  A new store starts from the fact of the
+    trades loaded before ``stored_at``.
+    """
+    b, tables = _build(spark, root, materialize=LIVE | {"daily_prices"}), _open_store(spark, store)
+    if not tables.holds(fact_updates.PNL_FACT):
+        earlier = _build(spark, root, materialize=LIVE)
+        earlier.tables.replace("raw_trades", b.tables.raw_trades.filter(F.col("_loaded_at") < F.lit(stored_at)))
+        earlier.daily_prices = b.daily_prices
+        fact_updates.adopt_fact(tables, earlier)
+    return fact_updates.update_fact(tables, b)
+
+
 def undo_catch_up(spark: SparkSession, root: str, store: str | None = None, first_night: dt.date | None = None) -> DataFrame:
     """Take back the nights from ``first_night`` on (default: all) and return the restored price history.
 
