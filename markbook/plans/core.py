@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.config import PRICE_VARIABLES, VOLUME_VARIABLE, PipelineConfig
@@ -18,6 +18,21 @@ DAILY_PRICE_COLUMNS = (
 )
 
 
+def signed_quantity() -> Column:
+    """Shares a trade adds to its position; sales count negative."""
+    return F.when(F.col("side") == "SELL", -F.col("quantity")).otherwise(F.col("quantity")).cast("decimal(18,0)")
+
+
+def cash_flow() -> Column:
+    """Cash a trade brings in: the price of shares sold, less that of shares bought."""
+    return (-signed_quantity() * F.col("price")).cast("decimal(38,6)")
+
+
+def is_live() -> Column:
+    """Whether a trade counts, judged by its latest version."""
+    return F.col("status").isNotNull() & (F.col("status") != "CANCEL")
+
+
 def live_trades(versions: DataFrame) -> DataFrame:
     """Current state of each trade: its highest version, unless that is a CANCEL.
 
@@ -27,9 +42,7 @@ def live_trades(versions: DataFrame) -> DataFrame:
     """
     payload = ["status", "book", "trader", "instrument", "side", "quantity", "price", "currency", "trade_date", "booked_at_utc"]
     latest = latest_version(versions, "trade_id", "version", payload)
-    live = latest.filter(F.col("status").isNotNull() & (F.col("status") != "CANCEL"))
-    signed = F.when(F.col("side") == "SELL", -F.col("quantity")).otherwise(F.col("quantity"))
-    return live.select(
+    return latest.filter(is_live()).select(
         "trade_id",
         F.col("version").alias("current_version"),
         "book",
@@ -37,12 +50,12 @@ def live_trades(versions: DataFrame) -> DataFrame:
         "instrument",
         "side",
         "quantity",
-        signed.cast("decimal(18,0)").alias("signed_quantity"),
+        signed_quantity().alias("signed_quantity"),
         "price",
         "currency",
         "trade_date",
         "booked_at_utc",
-        (-signed * F.col("price")).cast("decimal(38,6)").alias("cash_flow"),
+        cash_flow().alias("cash_flow"),
     )
 
 
