@@ -17,7 +17,7 @@ import copy
 import datetime as dt
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -171,14 +171,32 @@ class Change:
             raise ValueError(f"rows of {sorted(strange)} would replace months that were not named")
         table["months"] = {month: part for month, part in table["months"].items() if month not in months} | written
 
-    def append(self, name: str, rows: DataFrame, date_column: str | None = None) -> None:
-        """Add rows to a table, which is created if it does not exist; stored files stay as they are."""
+    def append(self, name: str, rows: DataFrame, date_column: str | None = None) -> DataFrame:
+        """Add rows to a table, which is created if it does not exist, and return them as stored.
+
+        Files stored before stay as they are.
+        """
         if name not in self.tables:
-            return self.replace(name, rows, date_column)
+            self.replace(name, rows, date_column)
+            return self.read(name)
         table = self.tables[name]
-        for month, part in self._write(rows.select(*self.schema(name).names), table["date_column"]).items():
+        written = self._write(rows.select(*self.schema(name).names), table["date_column"])
+        for month, part in written.items():
             old = table["months"].get(month, {"paths": [], "rows": 0})
             table["months"][month] = {"paths": old["paths"] + part["paths"], "rows": old["rows"] + part["rows"]}
+        return self._scan(table | {"months": written}, None)
+
+    def compact(self, name: str, reduce: Callable[[DataFrame], DataFrame], compacted: int | None) -> int:
+        """Store ``reduce`` of a table once it has more than doubled since it had ``compacted`` rows.
+
+        Returns its rows when it was last reduced; a table without such a number counts as just reduced.
+        """
+        if compacted is None:
+            return self.rows(name)
+        if self.rows(name) <= 2 * compacted:
+            return compacted
+        self.replace(name, reduce(self.read(name)), self.tables[name]["date_column"])
+        return self.rows(name)
 
     def share(self, name: str, source: str) -> None:
         """Let ``name`` show what ``source`` holds now, without copying any data."""

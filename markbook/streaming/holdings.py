@@ -1,40 +1,34 @@
 """Streaming holdings: what every trader holds while trades are booked, amended and cancelled.
 
-The state keeps one row per trade: the earliest copy of its highest version.  When
-that row changes, the stream sends the trade's old effect on its position with the
-sign reversed, and the new effect.  These entries only ever add up, so a trade can
-arrive late, move to another position or be cancelled at any age, and the sum is the
-same however the rows were split into batches.  Each batch appends its netted entries
-to the table store, so it writes as much as it changes.  Once the entries have doubled
-since they were last compacted, they are reduced to one per position and trade date.
-
-The commit of a batch carries its number, and a batch that was committed before a stop
-is not added again.  A store therefore belongs to one checkpoint.
+The store keeps one entry per trade: the earliest copy of its highest version.  When
+a batch brings a better one, the trade's old effect on its position is taken back and
+the new effect is added.  These changes only ever add up, so a trade can arrive late,
+move to another position or be cancelled at any age, and the sum is the same however
+the rows were split into batches.  A batch reads the stored entries of its own trades
+and appends what it changes.  Once a table has doubled since it was last compacted, it
+is reduced: the trades to their newest entries, the changes to one per position and
+trade date.
+
+Trades and holdings are committed together with the number of the batch, and a batch
+that was committed before a stop is not added again.  A store therefore belongs to one
+checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from markbook.plans.core import POSITION_KEY, cash_flow, is_live, signed_quantity
 from markbook.plans.staging import type_trades
 from markbook.sources.store import TableStore
 
 TABLE = "holding_changes"
+TRADES = "holding_trades"
 EFFECT = [*POSITION_KEY, "trade_date", "shares", "cash", "trades"]
-EFFECT_SCHEMA = (
-    "book string, trader string, instrument string, currency string, trade_date date, "
-    "shares decimal(38,0), cash decimal(38,6), trades bigint"
-)
 # Copies of a trade are ranked by these columns; the least one counts.
 RANK = ["version_rank", "loaded_rank", "_source_file", "_source_row_number"]
-STATE_SCHEMA = f"version_rank bigint, loaded_rank bigint, _source_file string, _source_row_number bigint, {EFFECT_SCHEMA}"
 NO_VERSION = 2**63 - 1
 
 
@@ -56,24 +50,34 @@ def _ranked_effects(raw: DataFrame) -> DataFrame:
     )
 
 
-def _revise(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Entries that replace the old effect of one trade by the new one."""
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for chunk in chunks:
-        rows = chunk[RANK + EFFECT].itertuples(index=False, name=None)
-        best = min([*([best] if best else []), *rows], key=lambda row: row[: len(RANK)])
-    if best == old:
-        return
-    state.update(best)
-    entries = []
-    if old and old[-1]:
-        *position, shares, cash, trades = old[len(RANK) :]
-        entries.append((*position, -shares, -cash, -trades))
-    if best[-1]:
-        entries.append(best[len(RANK) :])
-    if entries:
-        yield pd.DataFrame(entries, columns=EFFECT)
+def _revisions(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The new entry of every trade that changes, with the stored one that it replaces."""
+    entry = F.struct(*RANK, *EFFECT)
+    both = arrived.select("trade_id", entry.alias("_entry"), F.lit(False).alias("_stored"))
+    if stored is not None:
+        keys = arrived.select(F.col("trade_id").alias("_arrived")).distinct()
+        known = stored.join(keys, F.col("trade_id").eqNullSafe(F.col("_arrived")), "left_semi")
+        both = both.unionByName(known.select("trade_id", entry.alias("_entry"), F.lit(True).alias("_stored")))
+    best = both.groupBy("trade_id").agg(F.min("_entry").alias("_new"), F.min(F.when(F.col("_stored"), F.col("_entry"))).alias("replaced"))
+    changed = best.filter(F.col("replaced").isNull() | (_rank("_new") < _rank("replaced")))
+    return changed.select("trade_id", "_new.*", "replaced")
+
+
+def _rank(entry: str) -> Column:
+    return F.struct(*[F.col(f"{entry}.{c}") for c in RANK])
+
+
+def _newest(entries: DataFrame) -> DataFrame:
+    """The newest entry of each trade."""
+    best = entries.groupBy("trade_id").agg(F.min(F.struct(*RANK, *EFFECT)).alias("_new"))
+    return best.select("trade_id", "_new.*", F.lit(None).cast(entries.schema["replaced"].dataType).alias("replaced"))
+
+
+def _changes(revisions: DataFrame) -> DataFrame:
+    """What the revised trades add to their positions, less what they added before."""
+    old = revisions.filter("replaced is not null").select("replaced.*")
+    back = old.select(*[(-F.col(c)).alias(c) if c in ("shares", "cash", "trades") else F.col(c) for c in EFFECT])
+    return _net(revisions.select(*EFFECT).unionByName(back))
 
 
 def _net(entries: DataFrame) -> DataFrame:
@@ -106,26 +110,18 @@ def start_holdings_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the holdings in ``store_path`` current as raw trade rows arrive, in any order."""
-    changes = (
-        _ranked_effects(raw_stream)
-        .groupBy("trade_id")
-        .applyInPandasWithState(_revise, EFFECT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
 
     def append(batch: DataFrame, batch_id: int) -> None:
         change = TableStore(spark, store_path).change()
-        note = change.store.commit_record(change.version)["note"] if change.version else {"batch": -1, "compacted_rows": 0}
+        note = change.store.commit_record(change.version)["note"] if change.version else {"batch": -1, "compacted_rows": {}}
         if batch_id <= note["batch"]:
-            # Its entries are stored, but the state of the trades is still to be built.
-            batch.write.format("noop").mode("overwrite").save()
             return
-        compacted = note["compacted_rows"]
-        change.append(TABLE, _net(batch))
-        if change.rows(TABLE) > 2 * compacted:
-            change.replace(TABLE, _net(change.read(TABLE)))
-            compacted = change.rows(TABLE)
+        stored = change.read(TRADES) if TRADES in change.tables else None
+        revisions = change.append(TRADES, _revisions(_ranked_effects(batch), stored))
+        change.append(TABLE, _changes(revisions))
+        compacted = {name: change.compact(name, reduce, note["compacted_rows"].get(name)) for name, reduce in ((TRADES, _newest), (TABLE, _net))}
         change.commit({"batch": batch_id, "compacted_rows": compacted})
 
-    writer = changes.writeStream.outputMode("append").foreachBatch(append).option("checkpointLocation", checkpoint)
+    writer = raw_stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -77,3 +77,19 @@ def test_any_split_of_the_given_trades_gives_the_sums_over_live_trades(spark, da
     for number, part in enumerate(parts):
         raw.filter(F.pmod(F.hash("_source_file", "_source_row_number"), F.lit(3)) == part).coalesce(1).write.parquet(f"{tmp_path}/raw/{number:03d}")
     assert table_diff(run(spark, str(tmp_path)), expected(raw)).count() == 0
+
+
+def test_a_batch_appends_only_the_trades_it_changes(spark, tmp_path):
+    folder, store = str(tmp_path), TableStore(spark, f"{tmp_path}/store")
+    add(spark, folder, 1, [trade(f"T{i}", 1, "NEW", 10, 5, "2025-01-02") for i in range(300)])
+    run(spark, folder)
+    # One amendment, and one copy that was loaded later and so changes nothing.
+    add(spark, folder, 2, [trade("T7", 2, "AMEND", 4, 5, "2025-01-02"), dict(trade("T8", 1, "NEW", 99, 5, "2025-01-02"), _loaded_at=LOADED + dt.timedelta(days=1))])
+    assert as_dict(run(spark, folder)) == {("B1", "AAA"): (2994, -14970.0, 300, "2025-01-02")}
+    assert store.change().rows(holdings.TRADES) == 301
+
+
+def test_trades_are_revised_without_a_python_call_per_trade(spark):
+    rows = holdings._ranked_effects(raw_trades(spark, [trade("T1", 1, "NEW", 10, 5, "2025-01-02")]))
+    plan = holdings._revisions(rows, holdings._revisions(rows, None))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
