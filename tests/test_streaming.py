@@ -75,3 +75,15 @@ def test_each_batch_of_versions_writes_only_its_own_rows(spark, tmp_path):
     assert run(3) == (1201, 1201)
     batch = staging.trade_versions(raw_trades(spark, many).union(raw_trades(spark, batches[1])).union(raw_trades(spark, batches[2])).union(raw_trades(spark, batches[3])))
     assert table_diff(versions.read_versions(spark, store.folder), batch).count() == 0
+
+
+def test_a_batch_of_versions_stored_before_a_stop_is_not_counted_again(spark, tmp_path):
+    raw_trades(spark, [trade("T1", 1, "NEW", 10, 5, "2025-01-02")] * 2).coalesce(1).write.parquet(str(tmp_path / "raw" / "000"))
+    for checkpoint in ("ckpt", "lost"):
+        # With an empty checkpoint the same batch comes again under the same number.
+        stream = spark.readStream.schema(RAW_TRADES).parquet(str(tmp_path / "raw" / "*"))
+        query = versions.start_versions_stream(spark, stream, str(tmp_path / "store"), str(tmp_path / checkpoint))
+        query.awaitTermination()
+        # No trade is held in the memory of the stream.
+        assert not query.lastProgress or not query.lastProgress["stateOperators"]
+    assert [r.times_loaded for r in versions.read_versions(spark, str(tmp_path / "store")).collect()] == [2]
