@@ -144,50 +144,77 @@ def securities(daily: DataFrame) -> DataFrame:
     )
 
 
-def positions_with_cash(live: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Daily positions plus the running cash of each position.
-
-    Trades are netted per position key and day first (a partial aggregate,
-    so a hot key is combined before any shuffle), then the small netted
-    table is hash-partitioned by the key.  The dense grid is generated from
-    it against the broadcast calendar and both running sums are computed in
-    place: the large grid itself is never shuffled.
+def position_steps(live: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What each position holds from one trade date to the next, split by calendar month.
+
+    Trades are netted per position key and day first (a partial aggregate, so a hot
+    key is combined before any shuffle), and the running sums are taken over these few
+    rows.  ``on_days`` then repeats them for the days they hold on, so the large daily
+    grid is never sorted.  A trade on a day without trading, or with a NULL key part,
+    starts its position but adds nothing to it.
     """
     key = list(POSITION_KEY)
     net = (
-        live.groupBy(*key, "trade_date")
+        live.filter(F.col("trade_date").isNotNull())
+        .groupBy(*key, "trade_date")
         .agg(F.sum("signed_quantity").alias("net_quantity"), F.sum("cash_flow").alias("net_cash"))
-        .repartition(grid_partitions(live), *key)
     )
-    starts = net.filter(F.col("trade_date").isNotNull()).groupBy(*key).agg(F.min("trade_date").alias("_start"))
-    grid = densify(starts, "_start", trading_days(calendar).withColumnRenamed("date_day", "position_date"), "position_date")
-    trades = net.select(
-        *[F.col(k).alias(f"_t_{k}") for k in key], F.col("trade_date").alias("_t_date"), "net_quantity", "net_cash"
+    days = trading_days(calendar)
+    counts = F.col("date_day").isNotNull()
+    for c in key:
+        counts = counts & F.col(c).isNotNull()
+    counted = net.join(F.broadcast(days), F.col("trade_date") == F.col("date_day"), "left").select(
+        *key, "trade_date", *[F.when(counts, F.col(c)).alias(c) for c in ("net_quantity", "net_cash")]
     )
-    cond = [F.col(k) == F.col(f"_t_{k}") for k in key] + [F.col("position_date") == F.col("_t_date")]
-    joined = grid.join(trades, cond, "left").select(*key, "position_date", "net_quantity", "net_cash")
-    action = (
-        F.when(F.col("net_quantity") > 0, "BUY")
-        .when(F.col("net_quantity") < 0, "SELL")
-        .when(F.col("net_quantity") == 0, "MIXED")
-        .otherwise("HOLD")
-    )
-    qty = F.coalesce(F.col("net_quantity"), F.lit(0)).cast("decimal(38,0)")
-    cash = F.coalesce(F.col("net_cash"), F.lit(0)).cast("decimal(38,6)")
-    w = Window.partitionBy(*key).orderBy("position_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select(
+    dates = Window.partitionBy(*key).orderBy("trade_date")
+    so_far = dates.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = counted.select(
         *key,
+        "trade_date",
+        F.lead("trade_date").over(dates).alias("_until"),
+        "net_quantity",
+        "net_cash",
+        F.sum(F.coalesce(F.col("net_quantity"), F.lit(0)).cast("decimal(38,0)")).over(so_far).cast("decimal(38,0)").alias("shares_held"),
+        F.sum(F.coalesce(F.col("net_cash"), F.lit(0)).cast("decimal(38,6)")).over(so_far).cast("decimal(38,6)").alias("cumulative_cash"),
+    )
+    months = days.groupBy(F.trunc("date_day", "month").alias("_month")).agg(F.min("date_day").alias("_first"), F.max("date_day").alias("_last"))
+    holds = (F.col("_last") >= F.col("trade_date")) & (F.col("_until").isNull() | (F.col("_first") < F.col("_until")))
+    return steps.join(F.broadcast(months), holds).drop("_first", "_last")
+
+
+def on_days(steps: DataFrame, days: DataFrame, day: str, by: str | None = None) -> DataFrame:
+    """The steps of positions as one row per position and day of ``days``.
+
+    With ``by``, a column of both sides, each position meets only the days of its own
+    value; the other columns of ``days`` follow those of the position.  Month by month,
+    a key with many days is spread over tasks.
+    """
+    extra = [c for c in days.columns if c not in (day, by)]
+    right = days.select(F.col(day).alias("position_date"), F.trunc(day, "month").alias("_day_month"), *([F.col(by).alias("_by")] if by else []), *extra)
+    same = (F.col("_month") == F.col("_day_month")) & (F.col("position_date") >= F.col("trade_date"))
+    same = same & (F.col("_until").isNull() | (F.col("position_date") < F.col("_until")))
+    if by:
+        same = same & (F.col(by) == F.col("_by"))
+    traded = F.col("position_date") == F.col("trade_date")
+    quantity = F.when(traded, F.col("net_quantity"))
+    action = F.when(quantity > 0, "BUY").when(quantity < 0, "SELL").when(quantity == 0, "MIXED").otherwise("HOLD")
+    return steps.join(right if by else F.broadcast(right), same).select(
+        *POSITION_KEY,
         "position_date",
         action.alias("action"),
-        qty.alias("traded_quantity"),
-        cash.alias("cash_flow"),
-    ).select(
-        "*",
-        F.sum("traded_quantity").over(w).cast("decimal(38,0)").alias("shares_held"),
-        F.sum("cash_flow").over(w).cast("decimal(38,6)").alias("cumulative_cash"),
+        F.coalesce(quantity, F.lit(0)).cast("decimal(38,0)").alias("traded_quantity"),
+        F.coalesce(F.when(traded, F.col("net_cash")), F.lit(0)).cast("decimal(38,6)").alias("cash_flow"),
+        "shares_held",
+        "cumulative_cash",
+        *extra,
     )
 
 
+def positions_with_cash(live: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Daily positions plus the running cash of each position."""
+    return on_days(position_steps(live, calendar), trading_days(calendar), "date_day")
+
+
 def daily_positions(live: DataFrame, calendar: DataFrame) -> DataFrame:
     """Position per key on every trading day from its first trade on.
 
@@ -249,18 +276,35 @@ def fx_asof_daily(calendar: DataFrame, fx: DataFrame, cfg: PipelineConfig) -> Da
 
 
 def marked_positions(positions: DataFrame, filled: DataFrame, fx_daily: DataFrame) -> DataFrame:
-    """Mark each position to market in its own currency, unrounded.
+    """Mark each daily position to market in its own currency, unrounded.
 
     ``positions`` carries its running cash (see ``positions_with_cash``).
-    The rate table is one row per trading day and report currency, bounded
-    by the calendar, so it is broadcast; USD positions take a rate of 1 and
-    other currencies without a rate stay NULL.
     """
     joined = positions.join(
         filled,
         (positions["instrument"] == filled["instrument"]) & (positions["position_date"] == filled["calendar_date"]),
         "inner",
     ).drop(filled["instrument"])
+    return _valued(joined, fx_daily)
+
+
+def marked_trades(live: DataFrame, calendar: DataFrame, filled: DataFrame, fx_daily: DataFrame) -> DataFrame:
+    """The marked positions of ``live`` trades.
+
+    The steps of positions meet the prices of their instrument before they are
+    repeated for every day, so the daily rows are not shuffled.
+    """
+    prices = filled.select("instrument", "calendar_date", "close_price_usd", "last_price_date", "price_age_days")
+    return _valued(on_days(position_steps(live, calendar), prices, "calendar_date", "instrument"), fx_daily)
+
+
+def _valued(joined: DataFrame, fx_daily: DataFrame) -> DataFrame:
+    """Positions with their price in USD, valued in their own currency.
+
+    The rate table is one row per trading day and report currency, bounded
+    by the calendar, so it is broadcast; USD positions take a rate of 1 and
+    other currencies without a rate stay NULL.
+    """
     rates = F.broadcast(fx_daily.select(F.col("currency").alias("_ccy"), F.col("date_day").alias("_day"), F.col("fx_rate").alias("_rate")))
     with_rate = joined.join(
         rates, (joined["currency"] == rates["_ccy"]) & (joined["position_date"] == rates["_day"]), "left"

@@ -166,3 +166,21 @@ def test_position_concentration_picks_the_largest_share(spark):
     assert got[("B1", D(2025, 1, 2))] == (3, "BBB", "T2", "USD", Decimal("0.7500"))
     assert got[("B1", D(2025, 1, 3))] == (2, "AAA", "T1", "USD", Decimal("0.5000"))
     assert got[(None, D(2025, 1, 3))] == (1, None, None, None, None)
+
+
+def test_positions_are_repeated_for_each_day_after_the_running_sums(spark):
+    # A trade on a weekend starts the position but adds nothing; a NULL trader never matches a trade.
+    raw = raw_trades(spark, [
+        trade("T1", 1, "NEW", 9, 5, "2025-01-04"), trade("T2", 1, "NEW", 10, 5, "2025-01-07"), trade("T3", 1, "NEW", 4, 5, "2025-01-09", side="SELL"),
+        dict(trade("T4", 1, "NEW", 3, 5, "2025-01-08"), trader=None),
+    ])
+    daily = core.daily_prices(staging.stock_prices(closes(spark, [("AAA", D(2025, 1, d), 5.0) for d in (3, 6, 7, 8, 9)]), PipelineConfig()))
+    days = core.positions_with_cash(core.live_trades(staging.trade_versions(raw)), core.trading_calendar(daily, PipelineConfig()))
+    got = sorted((r.trader or "", r.position_date.day, r.action, int(r.shares_held), int(r.cumulative_cash)) for r in days.collect())
+    assert got == [
+        ("", 8, "HOLD", 0, 0), ("", 9, "HOLD", 0, 0),
+        ("T1", 6, "HOLD", 0, 0), ("T1", 7, "BUY", 10, -50), ("T1", 8, "HOLD", 10, -50), ("T1", 9, "SELL", 6, -30),
+    ]
+    # The daily rows, many more than the trades, are neither sorted nor shuffled.
+    plan = days._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Join") < plan.index("Window")
