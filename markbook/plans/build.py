@@ -97,7 +97,7 @@ class Build:
 
     @cached_property
     def marked_positions(self) -> DataFrame:
-        return self._maybe_store(core.marked_positions(self.positions_with_cash, self.filled_prices, self.fx_daily), "marked_positions")
+        return self._maybe_store(core.marked_trades(self.live_trades, self.calendar, self.filled_prices, self.fx_daily), "marked_positions")
 
     @cached_property
     def pnl_fact(self) -> DataFrame:

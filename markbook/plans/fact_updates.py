@@ -84,7 +84,7 @@ def update_fact(store: TableStore, build: Build) -> DataFrame:
         positions = moved.select(*core.POSITION_KEY).distinct()
         live, stored = (_of_keys(rows, positions, core.POSITION_KEY, "left_semi") for rows in (live, stored))
     filled = core.filled_prices(live, build.calendar, build.daily_prices, build.cfg)
-    marked = core.marked_positions(core.positions_with_cash(live, build.calendar), filled, build.fx_daily)
+    marked = core.marked_trades(live, build.calendar, filled, build.fx_daily)
     change.replace(CHANGES, fact_changes(stored, core.pnl_fact(marked)), "position_date")
     changes = change.read(CHANGES)
     if same_market and not change.rows(CHANGES) and moved.isEmpty():
