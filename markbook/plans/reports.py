@@ -51,18 +51,19 @@ def position_exposure(fact: DataFrame, securities: DataFrame) -> DataFrame:
 
     Book totals come from a grouped aggregate joined back on (book, day)
     rather than a window, so a book holding most positions is summed with
-    a partial aggregate and the join can be split by adaptive skew handling.
+    a partial aggregate.  The totals, one row per book and day, and the
+    securities, one row per ticker, are broadcast, so the fact is not shuffled.
     """
     open_rows = fact.filter(F.col("shares_held") != 0)
     totals = open_rows.groupBy("book", "position_date").agg(F.sum("market_value").alias("_book_value"))
     joined = open_rows.join(
-        totals.withColumnRenamed("book", "_tbook").withColumnRenamed("position_date", "_tdate"),
+        F.broadcast(totals.withColumnRenamed("book", "_tbook").withColumnRenamed("position_date", "_tdate")),
         F.col("book").eqNullSafe(F.col("_tbook")) & (F.col("position_date") == F.col("_tdate")),
         "left",
     )
     share = rounded_share(F.col("market_value"), F.col("_book_value"))
     sec = securities.select(F.col("ticker").alias("_ticker"), "asset_class")
-    with_class = joined.join(sec, joined["instrument"] == sec["_ticker"], "left")
+    with_class = joined.join(F.broadcast(sec), joined["instrument"] == sec["_ticker"], "left")
     return with_class.select(
         "book", "trader", "instrument", "asset_class", "currency", "position_date", "shares_held",
         round_to("market_value", 2).alias("market_value"),

@@ -184,3 +184,17 @@ def test_positions_are_repeated_for_each_day_after_the_running_sums(spark):
     # The daily rows, many more than the trades, are neither sorted nor shuffled.
     plan = days._jdf.queryExecution().sparkPlan().toString()
     assert plan.index("Join") < plan.index("Window")
+
+
+def test_exposure_does_not_shuffle_the_fact_to_meet_its_book_totals(spark):
+    fact = spark.range(1).selectExpr(
+        "concat('B', id) book", "'T1' trader", "concat('A', id) instrument", "'USD' currency", "date_add(date'2025-01-02', int(id)) position_date", "cast(1 as decimal(38,0)) shares_held",
+        "cast(5 as decimal(38,6)) market_value", "0 price_age_days",
+    )
+    securities = spark.range(1).selectExpr("concat('A', id) ticker", "'Equity' asset_class")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = reports.position_exposure(fact, securities)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
