@@ -15,6 +15,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,8 +102,17 @@ class RawTradeLog:
             out = out.unionByName(df.select(*RAW_TRADES.fieldNames()))
         return out
 
+    @cached_property
+    def _existing_names(self) -> DataFrame:
+        """File names of the rows loaded elsewhere, gathered once however many loads follow."""
+        names = self.spark.createDataFrame([], "file_name string")
+        for df in self.existing:
+            names = names.union(df.select("_source_file"))
+        return names.distinct().persist()
+
     def loaded_names(self) -> DataFrame:
-        return self.rows().select(F.col("_source_file").alias("file_name")).union(self.ledger().select("file_name")).distinct()
+        appended = self.appended().select("_source_file")
+        return self._existing_names.union(appended).union(self.ledger().select("file_name")).distinct()
 
     def append(self, rows: DataFrame, files: DataFrame) -> None:
         """Add the rows of all ``files`` and their ledger entries in one commit."""
@@ -176,12 +186,25 @@ def load_trade_files(
     """
     run_id = require_uuid(run_id)
     started = clock()
-    loaded_at = now or started
-    files = landing.list_trade_files(lines)
-    problems = landing.validate_trade_files(lines, files)
+    problems = landing.validate_trade_files(lines, landing.list_trade_files(lines))
     if count := problems.count():
         raise LoadRefused(problems, count)
-    _, fresh = new_trade_files(lines, raw)
+    return _load_checked(lines, raw, run_log, run_id, started, now, clock, refused)
+
+
+def _load_checked(
+    lines: DataFrame,
+    raw: RawTradeLog,
+    run_log: RunLog,
+    run_id: str,
+    started: dt.datetime,
+    now: dt.datetime | None,
+    clock: Callable[[], dt.datetime],
+    refused: Sequence[dict] = (),
+) -> LoadResult:
+    """Append the new files of ``lines``, in which no problem was found, and log the run."""
+    loaded_at = now or started
+    files, fresh = new_trade_files(lines, raw)
     fresh = fresh.cache()
     entries = fresh.select(
         "file_name",
@@ -238,20 +261,24 @@ def load_valid_files(
     run_id: str,
     now: dt.datetime | None = None,
     clock: Callable[[], dt.datetime] = utc_now,
-) -> tuple[LoadResult, list]:
+    problems: DataFrame | None = None,
+) -> tuple[LoadResult, DataFrame]:
     """Like ``load_trade_files``, but each file is validated on its own.
 
     Files with a problem are left out, and their problems are returned as a
     DataFrame over ``lines`` (a bad file may have a problem on every line,
-    so they stay distributed); the other new files load.
+    so they stay distributed); the other new files load.  ``problems`` are those
+    of an earlier check of the same lines, which is then not repeated.
     """
-    files = landing.list_trade_files(lines)
-    problems = landing.validate_trade_files(lines, files)
+    run_id = require_uuid(run_id)
+    started = clock()
+    if problems is None:
+        problems = landing.validate_trade_files(lines, landing.list_trade_files(lines))
     refused = problems.select("file_name").distinct()
     if count := refused.count():
         log.warning("refused trade files: %d", count)
         lines = lines.join(refused, "file_name", "left_anti")
-    return load_trade_files(spark, lines, raw, run_log, run_id, now, clock), problems
+    return _load_checked(lines, raw, run_log, run_id, started, now, clock), problems
 
 
 def load_folder(

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from markbook.plans import loader
 from markbook.sources import landing
-from markbook.sources.tables import TRADE_FILE_LINES
+from markbook.sources.tables import TRADE_FILE_LINES, write_table
 
 log = logging.getLogger(__name__)
 
@@ -79,9 +79,8 @@ def start_ingest_stream(
         batch = batch.persist()
         try:
             # The report comes before the run row, in a folder of the run, so a replay replaces it.
-            problems = landing.validate_trade_files(batch, landing.list_trade_files(batch))
-            problems.write.mode("overwrite").parquet(f"{refused_path}/run_id={run_id}")
-            loader.load_valid_files(spark, batch, raw, run_log, run_id, now())
+            problems = write_table(landing.validate_trade_files(batch, landing.list_trade_files(batch)), f"{refused_path}/run_id={run_id}")
+            loader.load_valid_files(spark, batch, raw, run_log, run_id, now(), problems=problems)
         finally:
             batch.unpersist()
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from markbook.operators.incremental import table_diff
 from markbook.plans import loader, staging
+from markbook.sources import landing
 from markbook.sources.store import TableStore
 from markbook.sources.tables import RAW_TRADES
 from markbook.streaming import ingest, versions
@@ -59,6 +60,18 @@ def test_ingest_stream_restart_loads_each_name_once(spark, tmp_path):
     assert runs.rows().count() == 5
 
 
+def test_ingest_stream_checks_the_lines_of_a_batch_once(spark, tmp_path, monkeypatch):
+    checked, check = [], landing.validate_trade_files
+    monkeypatch.setattr(landing, "validate_trade_files", lambda *args: checked.append(args) or check(*args))
+    _write_file(spark, str(tmp_path / "landing"), 1, "in/trades_1.csv", [HEADER, ROW.format(n=1)])
+    _write_file(spark, str(tmp_path / "landing"), 2, "in/trades_2.csv", [HEADER, ROW.format(n=2), ""])
+    raw, runs = loader.RawTradeLog(spark, str(tmp_path / "raw")), loader.RunLog(spark, str(tmp_path / "runs"))
+    stream = ingest.read_line_stream(spark, str(tmp_path / "landing/*"))
+    ingest.start_ingest_stream(spark, stream, raw, runs, str(tmp_path / "refused"), str(tmp_path / "ckpt")).awaitTermination()
+    assert [row.trade_id for row in raw.rows().collect()] == ["T1"]
+    assert len(checked) == 1
+
+
 def test_each_batch_of_versions_writes_only_its_own_rows(spark, tmp_path):
     src, store = tmp_path / "raw", TableStore(spark, str(tmp_path / "store"))
     many = [trade(f"T{i}", 1, "NEW", 10, 5, "2025-01-02") for i in range(500)]
