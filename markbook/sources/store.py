@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from markbook.sources.tables import COMPRESSION
+
 MONTH = "_month"
 UNDATED = "0000-00"
 
@@ -224,6 +226,6 @@ class Change:
         """
         path = f"data/{uuid.uuid4().hex}"
         month = F.coalesce(F.date_format(date_column, "yyyy-MM"), F.lit(UNDATED)) if date_column else F.lit(UNDATED)
-        rows.withColumn(MONTH, month).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{self.store.folder}/{path}")
+        rows.withColumn(MONTH, month).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{self.store.folder}/{path}", compression=COMPRESSION)
         counted = self.store.spark.read.schema(f"{MONTH} string").parquet(f"{self.store.folder}/{path}").groupBy(MONTH).count().collect()
         return {row[MONTH]: {"paths": [f"{path}/{MONTH}={row[MONTH]}"], "rows": row["count"]} for row in counted}

@@ -121,6 +121,10 @@ SCHEMAS = {
 }
 
 
+# Wide decimals take 16 bytes each, mostly zeros, which zstd packs far better than the default codec.
+COMPRESSION = "zstd"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -142,7 +146,7 @@ def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace a stored table in full and continue from the written copy."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from markbook.sources.store import ChangeConflict, TableStore, VersionGone
+from markbook.sources.tables import write_table
 
 SCHEMA = "day date, n int"
 
@@ -69,3 +70,13 @@ def test_earlier_states_come_back_or_nothing_changes(spark, tmp_path):
     with pytest.raises(VersionGone):
         store.restore(7, ["t"])
     assert stored(store) == [1]
+
+
+def test_stored_tables_are_written_with_the_compact_codec(spark, tmp_path):
+    rows = days(spark, ((1, 2), 1))
+    write_table(rows, str(tmp_path / "table"))
+    change = TableStore(spark, str(tmp_path / "store")).change()
+    change.replace("table", rows, "day")
+    for folder in ("table", "store"):
+        files = [file.name for file in (tmp_path / folder).rglob("part-*.parquet")]
+        assert files and all(name.endswith(".zstd.parquet") for name in files)
