@@ -33,6 +33,18 @@ def first_arrival(
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in cols], *([count_as] if count_as else []))
 
 
+def latest_arrival(df: DataFrame, key: str, version: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """``latest_version`` of the ``first_arrival`` of each (key, version), in one aggregation.
+
+    The version is compared by its complement, so that its highest value and the
+    earliest copy are both the smallest; NULL versions come last.
+    """
+    cols = [version, *order, *[c for c in payload if c not in (key, version, *order)]]
+    ranked = F.struct(F.col(version).isNull().alias("_no_version"), F.bitwise_not(version).alias("_descending"), *cols)
+    out = df.groupBy(key).agg(F.min(ranked).alias("_latest"))
+    return out.select(key, *[F.col(f"_latest.{c}").alias(c) for c in cols])
+
+
 def latest_version(df: DataFrame, key: str, version: str, payload: Sequence[str]) -> DataFrame:
     """The row with the highest version per key; NULL versions rank below every number."""
     cols = [version] + [c for c in payload if c not in (key, version)]

@@ -42,8 +42,10 @@ class Build:
 
     def _maybe_store(self, df: DataFrame, name: str) -> DataFrame:
         """Store a shared model when the build materializes it (all, or the named ones)."""
-        wanted = self.materialize is True or (not isinstance(self.materialize, bool) and name in self.materialize)
-        return self.store(df, name) if wanted else df
+        return self.store(df, name) if self._stores(name) else df
+
+    def _stores(self, name: str) -> bool:
+        return self.materialize is True or (not isinstance(self.materialize, bool) and name in self.materialize)
 
     # staging
     @cached_property
@@ -65,7 +67,12 @@ class Build:
     # core
     @cached_property
     def live_trades(self) -> DataFrame:
-        return self._maybe_store(core.live_trades(self.trade_versions), "live_trades")
+        """Read from the trade versions where these are stored, else resolved straight from the raw log."""
+        if self._stores("trade_versions"):
+            live = core.live_trades(self.trade_versions)
+        else:
+            live = core.current_trades(staging.latest_trade_versions(self.tables.raw_trades))
+        return self._maybe_store(live, "live_trades")
 
     @cached_property
     def daily_prices(self) -> DataFrame:

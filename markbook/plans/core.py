@@ -41,7 +41,11 @@ def live_trades(versions: DataFrame) -> DataFrame:
     replaces every field, the trade date included.
     """
     payload = ["status", "book", "trader", "instrument", "side", "quantity", "price", "currency", "trade_date", "booked_at_utc"]
-    latest = latest_version(versions, "trade_id", "version", payload)
+    return current_trades(latest_version(versions, "trade_id", "version", payload))
+
+
+def current_trades(latest: DataFrame) -> DataFrame:
+    """The live trades among the latest versions of all trades."""
     return latest.filter(is_live()).select(
         "trade_id",
         F.col("version").alias("current_version"),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from markbook.config import PipelineConfig
 from markbook.functions.parsing import clean_text, try_decimal, try_iso_date, try_iso_instant_utc, try_whole
-from markbook.operators.versions import first_arrival
+from markbook.operators.versions import first_arrival, latest_arrival
+
+ARRIVAL = ("_loaded_at", "_source_file", "_source_row_number")
 
 TYPED_TRADE_COLUMNS = (
     "trade_id", "version", "status", "book", "trader", "instrument", "side",
@@ -48,13 +50,18 @@ def trade_versions(raw: DataFrame) -> DataFrame:
     first = first_arrival(
         typed,
         keys=["trade_id", "version"],
-        order=["_loaded_at", "_source_file", "_source_row_number"],
+        order=ARRIVAL,
         payload=payload,
         count_as="times_loaded",
     )
     return first.select(*TYPED_TRADE_COLUMNS, "_source_file", "_source_row_number", "_load_run_id", "_loaded_at", "times_loaded")
 
 
+def latest_trade_versions(raw: DataFrame) -> DataFrame:
+    """The rows of ``trade_versions`` with the highest version of their trade, shuffled once."""
+    return latest_arrival(type_trades(raw), "trade_id", "version", ARRIVAL, TYPED_TRADE_COLUMNS).select(*TYPED_TRADE_COLUMNS)
+
+
 def stock_prices(price_series: DataFrame, cfg: PipelineConfig) -> DataFrame:
     """Vendor long prices from the start date on, values as 6-decimal fixed point."""
     return price_series.filter(F.col("date") >= F.lit(cfg.start_date)).select(

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from markbook.config import PipelineConfig
+from markbook.operators.incremental import table_diff
 from markbook.plans import core, reports, staging
 from tests.fixtures import D, LOADED, closes, fx_rows, price_rows, raw_trades, trade
 
@@ -104,6 +105,21 @@ def test_trade_versions_first_arrival_and_count(spark):
     assert r._source_file == "landing/trades_a.csv"
 
 
+def test_latest_trade_versions_are_the_newest_of_all_versions_as_first_loaded(spark):
+    later = LOADED + dt.timedelta(days=1)
+    raw = raw_trades(spark, [
+        trade("A", 2, "AMEND", 7, 10, "2025-01-03", _loaded_at=later),
+        trade("A", "02", "AMEND", 5, 10, "2025-01-03"),
+        trade("A", 1, "NEW", 9, 10, "2025-01-02"),
+        trade("N", None, "NEW", 1, 10, "2025-01-02"),
+        trade("N", -3, "NEW", 2, 10, "2025-01-02", _loaded_at=later),
+        dict(trade("X", 1, "NEW", 3, 10, "2025-01-02"), trade_id=None),
+    ])
+    latest = staging.latest_trade_versions(raw)
+    assert {r.trade_id: r.quantity for r in latest.collect()} == {"A": 5, "N": 2, None: 3}
+    assert table_diff(core.current_trades(latest), core.live_trades(staging.trade_versions(raw))).isEmpty()
+
+
 def test_trade_versions_tolerant_parsing(spark):
     rows = staging.trade_versions(raw_trades(spark, [
         dict(trade("T1", "1", "NEW", "1,250", "-3", "2025-01-02"), booked_at="2025-01-02T14:00:00+02:00"),

@@ -28,6 +28,10 @@ def test_pivot_is_one_exchange(build):
     assert len(re.findall(r"Exchange hashpartitioning", plan(build.daily_prices))) == 1
 
 
+def test_live_trades_are_shuffled_once(build):
+    assert len(re.findall(r"Exchange hashpartitioning", plan(build.live_trades))) == 1
+
+
 def test_price_history_joins_rates_back_by_broadcast(build):
     text = plan(build.price_history)
     assert "BroadcastHashJoin" in text
