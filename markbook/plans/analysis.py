@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.money import dec, round_to, shares_times_price, times_rate, value_plus_cash
 from markbook.operators.timeseries import asof_join
-from markbook.plans.core import POSITION_KEY, trading_days
+from markbook.plans.core import POSITION_KEY, marked_trades, trading_days
 
 REVISED_AMOUNTS = ("market_value", "cumulative_cash", "pnl")
 # Shares of one position that are paired in one task.
@@ -63,15 +63,27 @@ def _minus(a: Column, b: Column) -> Column:
     return dec(a, 37, 16) - dec(b, 37, 16)
 
 
-def pnl_explain(marked: DataFrame) -> DataFrame:
+def pnl_explain(live: DataFrame, calendar: DataFrame, filled: DataFrame, fx_daily: DataFrame) -> DataFrame:
     """Each book's daily change in PnL, split by what caused it.
 
     The price and rate effects value yesterday's shares, the trading effect
     compares the day's trades with its close.  ``other_effect`` is the rest, such as
     positions that got their first price.  Amounts are summed exactly and rounded last.
+
+    A position has a row on every trading day from its first one on.  So yesterday's
+    shares are today's less those traded today, and yesterday's price and rate are looked
+    up once per instrument and currency; the daily rows are neither shuffled nor sorted.
     """
-    w = Window.partitionBy(*POSITION_KEY).orderBy("position_date")
-    before = marked.withColumns({f"old_{c}": F.lag(c).over(w) for c in ("shares_held", "close_price_usd", "usd_fx_rate")})
+    of_instrument = Window.partitionBy("instrument").orderBy("calendar_date")
+    prices = filled.withColumn("old_close_price_usd", F.lag("close_price_usd").over(of_instrument))
+    of_currency = Window.partitionBy("currency").orderBy("date_day")
+    rates = fx_daily.select(F.col("currency").alias("_of"), F.col("date_day").alias("_day"), F.lag("fx_rate").over(of_currency).alias("_old_rate"))
+    old_rate = F.when(F.col("currency") == "USD", F.lit(1)).otherwise(F.col("_old_rate")).cast("decimal(38,10)")
+    before = (
+        marked_trades(live, calendar, prices, fx_daily, ["old_close_price_usd"])
+        .join(F.broadcast(rates), (F.col("currency") == F.col("_of")) & (F.col("position_date") == F.col("_day")), "left")
+        .withColumns({"old_usd_fx_rate": old_rate, "old_shares_held": (F.col("shares_held") - F.col("traded_quantity")).cast("decimal(38,0)")})
+    )
     effects = {
         "price_effect": shares_times_price(F.col("old_shares_held"), times_rate(dec("close_price_usd", 17, 6) - dec("old_close_price_usd", 17, 6), F.col("old_usd_fx_rate"))),
         "fx_effect": shares_times_price(F.col("old_shares_held"), times_rate(F.col("close_price_usd"), dec("usd_fx_rate", 17, 10) - dec("old_usd_fx_rate", 17, 10))),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -292,17 +294,17 @@ def marked_positions(positions: DataFrame, filled: DataFrame, fx_daily: DataFram
     return _valued(joined, fx_daily)
 
 
-def marked_trades(live: DataFrame, calendar: DataFrame, filled: DataFrame, fx_daily: DataFrame) -> DataFrame:
-    """The marked positions of ``live`` trades.
+def marked_trades(live: DataFrame, calendar: DataFrame, filled: DataFrame, fx_daily: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The marked positions of ``live`` trades, followed by the ``extra`` columns of ``filled``.
 
     The steps of positions meet the prices of their instrument before they are
     repeated for every day, so the daily rows are not shuffled.
     """
-    prices = filled.select("instrument", "calendar_date", "close_price_usd", "last_price_date", "price_age_days")
-    return _valued(on_days(position_steps(live, calendar), prices, "calendar_date", "instrument"), fx_daily)
+    prices = filled.select("instrument", "calendar_date", "close_price_usd", "last_price_date", "price_age_days", *extra)
+    return _valued(on_days(position_steps(live, calendar), prices, "calendar_date", "instrument"), fx_daily, extra)
 
 
-def _valued(joined: DataFrame, fx_daily: DataFrame) -> DataFrame:
+def _valued(joined: DataFrame, fx_daily: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Positions with their price in USD, valued in their own currency.
 
     The rate table is one row per trading day and report currency, bounded
@@ -324,7 +326,7 @@ def _valued(joined: DataFrame, fx_daily: DataFrame) -> DataFrame:
         .select(
             "book", "trader", "instrument", "currency", "position_date", "action", "traded_quantity",
             "cash_flow", "shares_held", "close_price_usd", "last_price_date", "price_age_days",
-            "usd_fx_rate", "close_price", "market_value", "cumulative_cash", "pnl",
+            "usd_fx_rate", "close_price", "market_value", "cumulative_cash", "pnl", *extra,
         )
     )
 

@@ -381,7 +381,8 @@ def trace_pnl_to_files(spark: SparkSession, root: str) -> DataFrame:
 
 def pnl_explain(spark: SparkSession, root: str) -> DataFrame:
     """Each book's daily change in PnL by prices, exchange rates and trading."""
-    return analysis.pnl_explain(_build(spark, root, materialize=LIVE).marked_positions)
+    b = _build(spark, root, materialize=LIVE)
+    return analysis.pnl_explain(b.live_trades, b.calendar, b.filled_prices, b.fx_daily)
 
 
 def realized_pnl(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from markbook.plans import analysis
 from markbook.plans.build import Build
 
 
@@ -42,6 +43,12 @@ def test_positions_grid_uses_broadcast_calendar(build):
     assert "BroadcastNestedLoopJoin" in text and "BroadcastExchange" in text
 
 
+def test_explaining_pnl_shuffles_no_daily_rows_by_position(build):
+    explained = plan(analysis.pnl_explain(build.live_trades, build.calendar, build.filled_prices, build.fx_daily))
+    by_position = r"Exchange hashpartitioning\(book#\d+, trader"
+    assert len(re.findall(by_position, explained)) == len(re.findall(by_position, plan(build.marked_positions)))
+
+
 def test_lookback_filter_reaches_the_scan(spark, data_root):
     import datetime as dt
 
