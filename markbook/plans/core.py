@@ -193,7 +193,7 @@ def on_days(steps: DataFrame, days: DataFrame, day: str, by: str | None = None)
 
     With ``by``, a column of both sides, each position meets only the days of its own
     value; the other columns of ``days`` follow those of the position.  Month by month,
-    a key with many days is spread over tasks.
+    a key with many days is spread over tasks.  Steps with a ``_since`` begin on that day.
     """
     extra = [c for c in days.columns if c not in (day, by)]
     right = days.select(F.col(day).alias("position_date"), F.trunc(day, "month").alias("_day_month"), *([F.col(by).alias("_by")] if by else []), *extra)
@@ -201,6 +201,8 @@ def on_days(steps: DataFrame, days: DataFrame, day: str, by: str | None = None)
     same = same & (F.col("_until").isNull() | (F.col("position_date") < F.col("_until")))
     if by:
         same = same & (F.col(by) == F.col("_by"))
+    if "_since" in steps.columns:
+        same = same & (F.col("position_date") >= F.col("_since"))
     traded = F.col("position_date") == F.col("trade_date")
     quantity = F.when(traded, F.col("net_quantity"))
     action = F.when(quantity > 0, "BUY").when(quantity < 0, "SELL").when(quantity == 0, "MIXED").otherwise("HOLD")
@@ -294,14 +296,22 @@ def marked_positions(positions: DataFrame, filled: DataFrame, fx_daily: DataFram
     return _valued(joined, fx_daily)
 
 
-def marked_trades(live: DataFrame, calendar: DataFrame, filled: DataFrame, fx_daily: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def marked_trades(live: DataFrame, calendar: DataFrame, filled: DataFrame, fx_daily: DataFrame, extra: Sequence[str] = (), since: DataFrame | None = None) -> DataFrame:
     """The marked positions of ``live`` trades, followed by the ``extra`` columns of ``filled``.
 
     The steps of positions meet the prices of their instrument before they are
-    repeated for every day, so the daily rows are not shuffled.
+    repeated for every day, so the daily rows are not shuffled.  With ``since``, a first
+    day per position, only these positions are marked, and only from that day on.
     """
+    steps = position_steps(live, calendar)
+    if since is not None:
+        first = since.select(*[F.col(c).alias(f"_of_{c}") for c in POSITION_KEY], F.col("since").alias("_since"))
+        wanted = F.col("_until").isNull() | (F.col("_until") > F.col("_since"))
+        for c in POSITION_KEY:
+            wanted = wanted & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+        steps = steps.join(first, wanted & (F.last_day("_month") >= F.col("_since")))
     prices = filled.select("instrument", "calendar_date", "close_price_usd", "last_price_date", "price_age_days", *extra)
-    return _valued(on_days(position_steps(live, calendar), prices, "calendar_date", "instrument"), fx_daily, extra)
+    return _valued(on_days(steps, prices, "calendar_date", "instrument"), fx_daily, extra)
 
 
 def _valued(joined: DataFrame, fx_daily: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The store also keeps the live trades behind the fact.  Comparing them with today's
 names the positions that may differ, whatever the age of a trade, and only those are
-valued again.  When prices, rates or the calendar changed, every position is.  The
+valued again, from the day of their earliest trade that differs.  When prices, rates or the calendar changed, every position is.  The
 fact, its trades and the list of changes are committed together, so readers can follow
 the fact by its changes alone.
 """
@@ -45,10 +45,13 @@ def adopt_fact(store: TableStore, build: Build) -> None:
     change.commit()
 
 
-def _of_keys(rows: DataFrame, keys: DataFrame, names: Sequence[str], how: str) -> DataFrame:
-    """Rows with (``left_semi``) or without (``left_anti``) a partner in ``keys``; NULL equals NULL."""
-    keys = keys.select(*[F.col(name).alias(f"_of_{name}") for name in names])
-    same = F.lit(True)
+def _of_keys(rows: DataFrame, keys: DataFrame, names: Sequence[str], how: str, since: str | None = None) -> DataFrame:
+    """Rows with (``left_semi``) or without (``left_anti``) a partner in ``keys``; NULL equals NULL.
+
+    With ``since``, a column of ``keys``, only rows from that day on have a partner.
+    """
+    keys = keys.select(*[F.col(name).alias(f"_of_{name}") for name in (*names, *([since] if since else []))])
+    same = F.col("position_date") >= F.col(f"_of_{since}") if since else F.lit(True)
     for name in names:
         same = same & F.col(name).eqNullSafe(F.col(f"_of_{name}"))
     return rows.join(keys, same, how)
@@ -78,13 +81,14 @@ def update_fact(store: TableStore, build: Build) -> DataFrame:
     """
     change = store.change()
     live, stored = build.live_trades, change.read(PNL_FACT)
-    moved = table_diff(change.read(TRADES).select(*live.columns), live)
+    moved = table_diff(change.read(TRADES).select(*live.columns), live).groupBy(*core.POSITION_KEY).agg(F.min("trade_date").alias("since"))
+    moved = build.store(moved, "moved_positions")
     same_market = table_diff(change.read(MARKET), market_state(build)).isEmpty()
     if same_market:
-        positions = moved.select(*core.POSITION_KEY).distinct()
-        live, stored = (_of_keys(rows, positions, core.POSITION_KEY, "left_semi") for rows in (live, stored))
+        live = _of_keys(live, moved, core.POSITION_KEY, "left_semi")
+        stored = _of_keys(stored, moved, core.POSITION_KEY, "left_semi", "since")
     filled = core.filled_prices(live, build.calendar, build.daily_prices, build.cfg)
-    marked = core.marked_trades(live, build.calendar, filled, build.fx_daily)
+    marked = core.marked_trades(live, build.calendar, filled, build.fx_daily, since=moved if same_market else None)
     change.replace(CHANGES, fact_changes(stored, core.pnl_fact(marked)), "position_date")
     changes = change.read(CHANGES)
     if same_market and not change.rows(CHANGES) and moved.isEmpty():
