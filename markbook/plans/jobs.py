@@ -399,7 +399,7 @@ def monthly_pnl_usd(spark: SparkSession, root: str) -> DataFrame:
 
 def book_pnl_revisions(spark: SparkSession, root: str, known_at: dt.datetime = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Book PnL figures that changed after ``known_at`` through trades loaded later."""
-    current = _build(spark, root, materialize=FACT | {"daily_prices"})
+    current = _build(spark, root, materialize=LIVE | {"daily_prices"})
     reported = _build(spark, root, materialize=LIVE)
     reported.tables.replace("raw_trades", current.tables.raw_trades.filter(F.col("_loaded_at") < F.lit(known_at)))
     reported.daily_prices = current.daily_prices

@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 from markbook.plans import analysis, jobs
+from markbook.plans.build import Build
 from tests.fixtures import D
 
 UTC = dt.timezone.utc
@@ -31,6 +32,13 @@ def test_nothing_is_revised_after_the_last_load(spark, data_root):
     assert not jobs.book_pnl_revisions(spark, root).isEmpty()
 
 
+def test_revisions_do_not_store_the_daily_fact(spark, data_root, monkeypatch):
+    stored, store = [], Build.store
+    monkeypatch.setattr(Build, "store", lambda self, df, name: stored.append(name) or store(self, df, name))
+    jobs.book_pnl_revisions(spark, os.path.join(data_root, "sf0.001"))
+    assert "live_trades" in stored and "pnl_fact" not in stored
+
+
 def test_value_at_risk_allows_one_scenario_in_a_hundred(spark):
     days = [D(2025, 1, 1) + dt.timedelta(days=i) for i in range(201)]
     # AAA falls by 50, 40 and 30 percent once each, and rises back the day after; BBB has no price at all.
