@@ -86,9 +86,13 @@ class Build:
     def securities(self) -> DataFrame:
         return core.securities(self.daily_prices)
 
+    @cached_property
+    def position_steps(self) -> DataFrame:
+        return self._maybe_store(core.position_steps(self.live_trades, self.calendar), "position_steps")
+
     @cached_property
     def positions_with_cash(self) -> DataFrame:
-        return core.positions_with_cash(self.live_trades, self.calendar)
+        return core.on_days(self.position_steps, core.trading_days(self.calendar), "date_day")
 
     @cached_property
     def daily_positions(self) -> DataFrame:
@@ -104,7 +108,12 @@ class Build:
 
     @cached_property
     def marked_positions(self) -> DataFrame:
-        return self._maybe_store(core.marked_trades(self.live_trades, self.calendar, self.filled_prices, self.fx_daily), "marked_positions")
+        return self._maybe_store(core.marked_steps(self.position_steps, self.filled_prices, self.fx_daily), "marked_positions")
+
+    @cached_property
+    def newest_positions(self) -> DataFrame:
+        """The marked positions of the newest trading day, on which every position has a row."""
+        return core.marked_on(self.position_steps, self.filled_prices, self.fx_daily, self.last_market_day)
 
     @cached_property
     def pnl_fact(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -299,9 +300,8 @@ def marked_positions(positions: DataFrame, filled: DataFrame, fx_daily: DataFram
 def marked_trades(live: DataFrame, calendar: DataFrame, filled: DataFrame, fx_daily: DataFrame, extra: Sequence[str] = (), since: DataFrame | None = None) -> DataFrame:
     """The marked positions of ``live`` trades, followed by the ``extra`` columns of ``filled``.
 
-    The steps of positions meet the prices of their instrument before they are
-    repeated for every day, so the daily rows are not shuffled.  With ``since``, a first
-    day per position, only these positions are marked, and only from that day on.
+    With ``since``, a first day per position, only these positions are marked, and only
+    from that day on.
     """
     steps = position_steps(live, calendar)
     if since is not None:
@@ -310,6 +310,22 @@ def marked_trades(live: DataFrame, calendar: DataFrame, filled: DataFrame, fx_da
         for c in POSITION_KEY:
             wanted = wanted & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
         steps = steps.join(first, wanted & (F.last_day("_month") >= F.col("_since")))
+    return marked_steps(steps, filled, fx_daily, extra)
+
+
+def marked_on(steps: DataFrame, filled: DataFrame, fx_daily: DataFrame, day: dt.date | None) -> DataFrame:
+    """The marked positions of one trading day; only the steps that hold on it are valued."""
+    on = F.lit(day).cast("date")
+    held = steps.filter((F.col("_month") == F.trunc(on, "month")) & (F.col("trade_date") <= on) & (F.col("_until").isNull() | (F.col("_until") > on)))
+    return marked_steps(held, filled.filter(F.col("calendar_date") == on), fx_daily)
+
+
+def marked_steps(steps: DataFrame, filled: DataFrame, fx_daily: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The marked positions behind ``position_steps``.
+
+    The steps meet the prices of their instrument before they are repeated for every
+    day, so the daily rows are not shuffled.
+    """
     prices = filled.select("instrument", "calendar_date", "close_price_usd", "last_price_date", "price_age_days", *extra)
     return _valued(on_days(steps, prices, "calendar_date", "instrument"), fx_daily, extra)
 

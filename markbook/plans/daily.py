@@ -33,9 +33,11 @@ STEPS = T.StructType(
 
 
 # The fact and the reports go to the table store, from which later steps read them;
-# the models that they share are stored in the run's own folder.
+# the models that they share are stored in the run's own folder.  Marked positions are
+# as many and as wide as the fact, so they are valued from the stored steps and prices.
 REPORTS = ("book_pnl", "position_exposure", "cash_balance")
-SHARED = frozenset({"trade_versions", "live_trades", "daily_prices", "trading_calendar", "filled_prices", "marked_positions", "price_history"})
+PER_POSITION = ("pnl_fact", "position_exposure")
+SHARED = frozenset({"trade_versions", "live_trades", "daily_prices", "trading_calendar", "position_steps", "filled_prices", "price_history"})
 
 
 def publish_if_clean(build: Build, now: dt.datetime | None = None, store: TableStore | None = None) -> tuple[DataFrame, DataFrame, bool]:
@@ -49,7 +51,7 @@ def publish_if_clean(build: Build, now: dt.datetime | None = None, store: TableS
     store = store or TableStore(build.spark, f"{build.folder}/reports")
     change = store.change()
     for name in ("pnl_fact", *REPORTS):
-        change.replace(name, getattr(build, name), "position_date")
+        change.replace(name, getattr(build, name), "position_date", in_place=name in PER_POSITION)
         setattr(build, name, change.read(name))
     change.commit({"stored": list(REPORTS)})
     audit = build.store(build.audit_summary(now), "audit_summary")

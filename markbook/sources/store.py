@@ -17,7 +17,8 @@ import copy
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,20 @@ from markbook.sources.tables import COMPRESSION
 
 MONTH = "_month"
 UNDATED = "0000-00"
+# Months that one task writes side by side.
+OPEN_MONTHS = 60
+
+
+@contextmanager
+def _open_files(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let a task keep so many files open at once while it writes; with more, or 0, it sorts its rows by file first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 class ChangeConflict(RuntimeError):
@@ -161,9 +176,13 @@ class Change:
         old, new = (tables.get(name, {"months": {}})["months"] for tables in (self.before, self.tables))
         return sorted(month for month in old.keys() | new.keys() if old.get(month) != new.get(month))
 
-    def replace(self, name: str, rows: DataFrame, date_column: str | None = None) -> None:
-        """Store ``rows`` as the whole table, by months of ``date_column`` if one is given."""
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "date_column": date_column, "months": self._write(rows, date_column)}
+    def replace(self, name: str, rows: DataFrame, date_column: str | None = None, in_place: bool = False) -> None:
+        """Store ``rows`` as the whole table, by months of ``date_column`` if one is given.
+
+        Large tables whose rows are spread evenly over tasks can be written ``in_place``: each
+        task writes its own file for every month it holds, and no row is shuffled.
+        """
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "date_column": date_column, "months": self._write(rows, date_column, in_place)}
 
     def replace_months(self, name: str, rows: DataFrame, months: Sequence[str]) -> None:
         """Put ``rows`` in place of the given months; a month without new rows is dropped."""
@@ -218,14 +237,16 @@ class Change:
         paths = [f"{self.store.folder}/{path}" for month, part in table["months"].items() if wanted is None or month in wanted for path in part["paths"]]
         return self.store.spark.read.schema(schema).parquet(*paths) if paths else self.store.spark.createDataFrame([], schema)
 
-    def _write(self, rows: DataFrame, date_column: str | None) -> dict[str, dict]:
+    def _write(self, rows: DataFrame, date_column: str | None, in_place: bool = False) -> dict[str, dict]:
         """Write rows to a new folder, one subfolder per month, and count them.
 
-        Spark balances the files by size: small months are written together by one
-        task, and a large month by several.
+        Spark balances the files by size, unless they are written ``in_place``: small months
+        are written together by one task, and a large month by several.
         """
         path = f"data/{uuid.uuid4().hex}"
         month = F.coalesce(F.date_format(date_column, "yyyy-MM"), F.lit(UNDATED)) if date_column else F.lit(UNDATED)
-        rows.withColumn(MONTH, month).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{self.store.folder}/{path}", compression=COMPRESSION)
+        dated = rows.withColumn(MONTH, month)
+        with _open_files(self.store.spark, OPEN_MONTHS if in_place else 0):
+            (dated if in_place else dated.hint("rebalance", MONTH)).write.partitionBy(MONTH).parquet(f"{self.store.folder}/{path}", compression=COMPRESSION)
         counted = self.store.spark.read.schema(f"{MONTH} string").parquet(f"{self.store.folder}/{path}").groupBy(MONTH).count().collect()
         return {row[MONTH]: {"paths": [f"{path}/{MONTH}={row[MONTH]}"], "rows": row["count"]} for row in counted}

@@ -80,3 +80,15 @@ def test_stored_tables_are_written_with_the_compact_codec(spark, tmp_path):
     for folder in ("table", "store"):
         files = [file.name for file in (tmp_path / folder).rglob("part-*.parquet")]
         assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_rows_written_in_place_are_not_shuffled(spark, tmp_path):
+    change = TableStore(spark, str(tmp_path)).change()
+    rows = spark.range(0, 90, numPartitions=3).selectExpr("id", "date_add(date'2025-01-01', int(id % 40)) AS day")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    change.replace("table", rows, "day", in_place=True)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert change.months("table") == ["2025-01", "2025-02"] and change.rows("table") == 90
+    assert sorted(change.read("table").collect()) == sorted(rows.collect())
+    # One file of each task that holds rows of the month.
+    assert len(change.read("table", ["2025-01"]).inputFiles()) == 3
