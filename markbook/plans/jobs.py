@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.config import PipelineConfig
-from markbook.operators.bounds import max_value, scalar
+from markbook.operators.bounds import scalar
 from markbook.operators.incremental import SchemaChanged
 from markbook.operators.incremental import table_diff as diff_tables
 from markbook.plans import analysis, checks, core, daily, fact_updates, incremental, loader, nightly, reports
@@ -408,8 +408,8 @@ def book_pnl_revisions(spark: SparkSession, root: str, known_at: dt.datetime = d
 
 def book_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
     """What each book's newest positions would lose in one day, by every past day's price moves."""
-    b = _build(spark, root, materialize=LIVE | {"filled_prices", "marked_positions"})
-    return analysis.book_value_at_risk(b.marked_positions, b.filled_prices, max_value(b.marked_positions, "position_date"))
+    b = _build(spark, root, materialize=LIVE | {"filled_prices"})
+    return analysis.book_value_at_risk(b.newest_positions, b.filled_prices, b.last_market_day)
 
 
 def reconcile_finance_treasury(spark: SparkSession, root: str) -> DataFrame:

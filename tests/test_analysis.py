@@ -76,3 +76,25 @@ def test_realized_and_open_profit_add_up_to_the_pnl_of_each_position(spark, data
         newest[position] = max(newest.get(position, (row.position_date, row.pnl)), (row.position_date, row.pnl), key=lambda r: r[0])
     known = set(total) - unknown
     assert known and all(total[p] == newest[p][1] for p in known if newest[p][1] is not None)
+
+
+def test_the_newest_positions_are_those_marked_on_the_newest_day(spark, data_root):
+    build = Build(spark, os.path.join(data_root, "odd"), materialize=jobs.LIVE)
+    marked = build.marked_positions
+    newest = marked.agg({"position_date": "max"}).first()[0]
+    rows = sorted(map(str, build.newest_positions.collect()))
+    assert rows == sorted(map(str, marked.filter(marked.position_date == newest).collect())) != []
+
+
+def test_numbered_shares_are_stored_once(spark, data_root):
+    build = Build(spark, os.path.join(data_root, "sf0.001"), materialize=jobs.LIVE)
+    stored = []
+
+    def store(rows, name):
+        stored.append(name)
+        return build.store(rows, name)
+
+    trades = analysis.counted_trades(build.live_trades, build.calendar)
+    kept = sorted(map(str, analysis.realized_pnl(trades, build.newest_positions, store).collect()))
+    assert stored == ["numbered_shares"]
+    assert kept == sorted(map(str, analysis.realized_pnl(trades, build.marked_positions).collect())) != []
