@@ -74,8 +74,8 @@ def asof_join(
     NULLs.  ``right`` must be unique per (by, right_on); rows with a NULL key
     or time on the right are dropped.  Each ``by`` group is sorted in one
     task, which suits bounded series.  For longer ones, ``bucket`` maps a time to
-    its period (such as its month): every period is sorted on its own, and one
-    row per period carries the last payload into the next.  ``asof_lookup`` helps
+    its period (such as its month): every period is sorted on its own, after one
+    row with the last payload of the periods before it.  ``asof_lookup`` helps
     where the left side repeats its times.
     """
     by = list(by)
@@ -105,19 +105,16 @@ def asof_join(
     period = [] if bucket is None else ["_asof_period"]
     if bucket is not None:
         unioned = unioned.withColumn("_asof_period", bucket(F.col(time)))
-    w = Window.partitionBy(*by, *period).orderBy(time, side).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = F.last("_asof_payload", ignorenulls=True).over(w)
-    out = unioned.withColumn("_asof_match", carried).filter(F.col(side) == 1)
-    if bucket is not None:
         latest = F.max_by("_asof_payload", F.when(F.col(side) == 0, F.col(time)))
         earlier = Window.partitionBy(*by).orderBy("_asof_period").rowsBetween(Window.unboundedPreceding, -1)
-        before = unioned.groupBy(*by, "_asof_period").agg(latest.alias("_asof_last")).select(
-            *[F.col(c).alias(f"_asof_of_{c}") for c in [*by, "_asof_period"]], F.last("_asof_last", ignorenulls=True).over(earlier).alias("_asof_before")
+        before = unioned.groupBy(*by, *period).agg(latest.alias("_asof_last")).select(
+            *by, *period, F.lit(0).alias(side), F.last("_asof_last", ignorenulls=True).over(earlier).alias("_asof_payload")
         )
-        same = F.lit(True)
-        for c in [*by, "_asof_period"]:
-            same = same & F.col(c).eqNullSafe(F.col(f"_asof_of_{c}"))
-        out = out.join(before, same).withColumn("_asof_match", F.coalesce("_asof_match", "_asof_before"))
+        # Without a time, these rows come first in their period.
+        unioned = unioned.unionByName(before.filter(F.col("_asof_payload").isNotNull()), allowMissingColumns=True)
+    w = Window.partitionBy(*by, *period).orderBy(time, side).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.last("_asof_payload", ignorenulls=True).over(w)
+    out = unioned.withColumn("_asof_match", carried).filter(F.col(side) == 1)
     return out.select(*left_cols, *[F.col(f"_asof_match.{p}").alias(p) for p in payload])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -165,16 +166,18 @@ def _numbered_shares(trades: DataFrame) -> DataFrame:
     return rows.join(days, key).withColumn("end", end).withColumn("start", (F.col("end") - F.col("shares")).cast("decimal(38,0)"))
 
 
-def realized_pnl(trades: DataFrame, marked: DataFrame) -> DataFrame:
+def realized_pnl(trades: DataFrame, marked: DataFrame, store: Callable[[DataFrame, str], DataFrame] = lambda rows, name: rows) -> DataFrame:
     """Realized profit of shares bought and sold, first in first out, and open profit of the others.
 
     The nth share sold belongs to the nth bought, also if it was sold first.  At every
     share number where a trade ends, an as-of join finds the purchase and the sale that
     hold this share; the shares since the later of their starts are one row.  Long
-    positions are joined in ranges of ``SHARES_TOGETHER`` shares.
+    positions are joined in ranges of ``SHARES_TOGETHER`` shares.  ``store`` may keep the
+    numbered shares, which are read several times.
     """
     key = list(POSITION_KEY)
-    shares = _numbered_shares(trades).withColumn("place", (-F.col("end")).cast("decimal(38,0)"))
+    numbered = _numbered_shares(trades).drop("booked_at_utc", "shares")
+    shares = store(numbered, "numbered_shares").withColumn("place", (-F.col("end")).cast("decimal(38,0)"))
 
     def together(place: Column) -> Column:
         return F.floor(place / SHARES_TOGETHER)

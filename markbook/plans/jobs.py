@@ -388,7 +388,7 @@ def pnl_explain(spark: SparkSession, root: str) -> DataFrame:
 def realized_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Each position's PnL as realized profit of paired shares and open profit of the others."""
     b = _build(spark, root, materialize=LIVE)
-    return analysis.realized_pnl(analysis.counted_trades(b.live_trades, b.calendar), b.marked_positions)
+    return analysis.realized_pnl(analysis.counted_trades(b.live_trades, b.calendar), b.newest_positions, b.store)
 
 
 def monthly_pnl_usd(spark: SparkSession, root: str) -> DataFrame:
