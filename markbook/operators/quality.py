@@ -68,10 +68,20 @@ def row_rules(df: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     return counts.select(F.inline(packed))
 
 
-def unique(df: DataFrame, cols: Sequence[str], name: str, severity: str = BLOCK) -> DataFrame:
-    """Distinct key values (NULL a value) that occur twice or more."""
-    dupes = df.groupBy(*cols).count().filter(F.col("count") > 1)
-    return dupes.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+def unique(df: DataFrame, cols: Sequence[str], name: str, severity: str = BLOCK, day: str | None = None) -> DataFrame:
+    """Distinct key values (NULL a value) that occur twice or more.
+
+    With ``day``, the date among ``cols``, the days of a month are counted side by side in
+    one group, so a daily table is combined before it is shuffled.
+    """
+    if day is None:
+        failures = F.count_if(F.col("count") > 1)
+        groups = df.groupBy(*cols).count()
+    else:
+        of_month = F.coalesce(F.day(day), F.lit(0))
+        groups = df.groupBy(*[c for c in cols if c != day], F.trunc(day, "month").alias("_month")).agg(*[F.count_if(of_month == n).alias(f"_{n}") for n in range(32)])
+        failures = F.coalesce(F.sum(sum((F.col(f"_{n}") > 1).cast("int") for n in range(32))), F.lit(0))
+    return groups.agg(failures.cast("bigint").alias("failures")).select(
         F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), "failures"
     )
 

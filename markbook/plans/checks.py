@@ -66,7 +66,7 @@ def trade_versions_declared(versions: DataFrame) -> DataFrame:
 
 def price_rows_declared(prices: DataFrame) -> DataFrame:
     return summarize([
-        unique(prices, ["ticker", "trade_date", "variable"], "unique_ticker_trade_date_variable"),
+        unique(prices, ["ticker", "trade_date", "variable"], "unique_ticker_trade_date_variable", day="trade_date"),
         row_rules(prices, [
             not_null("ticker"),
             not_null("variable"),
@@ -94,7 +94,7 @@ def live_trades_declared(live: DataFrame, books: DataFrame, daily: DataFrame) ->
 
 def calendar_declared(daily: DataFrame, calendar: DataFrame, securities: DataFrame, books: DataFrame) -> DataFrame:
     return summarize([
-        unique(daily, ["ticker", "trade_date"], "unique_daily_prices"),
+        unique(daily, ["ticker", "trade_date"], "unique_daily_prices", day="trade_date"),
         unique(calendar, ["date_day"], "unique_date_day"),
         row_rules(calendar, [
             not_null("date_day"),
@@ -110,20 +110,20 @@ def calendar_declared(daily: DataFrame, calendar: DataFrame, securities: DataFra
 
 def positions_declared(positions: DataFrame, filled: DataFrame) -> DataFrame:
     return summarize([
-        unique(positions, ["book", "trader", "instrument", "currency", "position_date"], "unique_position_day"),
+        unique(positions, ["book", "trader", "instrument", "currency", "position_date"], "unique_position_day", day="position_date"),
         row_rules(positions, [
             not_null("shares_held"),
             accepted_values("action", POSITION_ACTIONS, "accepted_action"),
             expression_is_true(F.col("shares_held") >= 0, "shares_held_non_negative"),
         ]),
-        unique(filled, ["instrument", "calendar_date"], "unique_instrument_day"),
+        unique(filled, ["instrument", "calendar_date"], "unique_instrument_day", day="calendar_date"),
     ])
 
 
 def pnl_fact_declared(marked: DataFrame, fact: DataFrame) -> DataFrame:
     return summarize([
         row_rules(marked, [not_null("close_price_usd"), not_null("usd_fx_rate")]),
-        unique(fact, ["book", "trader", "instrument", "position_date"], "unique_fact_key"),
+        unique(fact, ["book", "trader", "instrument", "position_date"], "unique_fact_key", day="position_date"),
         row_rules(fact, [
             *[not_null(c, f"not_null_fact_{c}") for c in ("book", "trader", "instrument", "position_date")],
             expression_is_true(F.col("price_age_days") <= 5, "price_age_at_most_5", WARN),
@@ -133,7 +133,7 @@ def pnl_fact_declared(marked: DataFrame, fact: DataFrame) -> DataFrame:
 
 def price_history_declared(history: DataFrame) -> DataFrame:
     return summarize([
-        unique(history, ["ticker", "trade_date"], "unique_ticker_trade_date"),
+        unique(history, ["ticker", "trade_date"], "unique_ticker_trade_date", day="trade_date"),
         row_rules(history, [not_null(c) for c in ("ticker", "trade_date", "close_price_eur", "close_price_gbp")]),
     ])
 
@@ -145,7 +145,7 @@ def reports_declared(book_pnl: DataFrame, exposure: DataFrame, cash: DataFrame)
             not_null("market_value", "not_null_finance_market_value"),
             not_null("pnl", "not_null_finance_pnl"),
         ]),
-        unique(exposure, ["book", "trader", "instrument", "position_date"], "unique_risk_key"),
+        unique(exposure, ["book", "trader", "instrument", "position_date"], "unique_risk_key", day="position_date"),
         row_rules(exposure, [
             not_null("share_of_book"),
             expression_is_true(F.col("share_of_book").between(0, 1), "share_of_book_in_range"),

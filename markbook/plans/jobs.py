@@ -308,7 +308,7 @@ def check_price_history_declared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_reports_declared(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=FACT)
+    b = _build(spark, root, materialize=FACT | {"position_steps"})
     return checks.reports_declared(b.book_pnl, b.position_exposure, b.cash_balance)
 
 

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from markbook.operators import quality
 from markbook.plans import checks, core, staging
 from tests.fixtures import D, LOADED, books, closes, raw_trades, trade
@@ -155,3 +157,11 @@ def test_fx_rate_gaps_match_a_brute_force_walk(spark):
     got = {tuple(r) for r in checks.fx_rate_gaps(fx_daily, 2).collect()}
     assert got == want
     assert ("GBP", None, days[0], days[4], 5) in got and ("EUR", days[1], days[2], days[6], 5) in got
+
+
+def test_keys_with_a_day_repeat_as_often_as_plain_keys(spark):
+    days = [None, None, "2025-01-31", "2025-01-31", "2025-01-31", "2025-02-28", "2025-02-28", "2025-03-31", "2024-01-31"]
+    rows = spark.createDataFrame([("AAA", day) for day in days] + [(None, "2025-01-02")] * 2 + [("BBB", "2025-01-31")], "ticker string, day string").withColumn("day", F.to_date("day"))
+    for table, failures in ((rows, 4), (rows.limit(0), 0)):
+        for day in (None, "day"):
+            assert quality.unique(table, ["ticker", "day"], "unique_day", day=day).first()["failures"] == failures
