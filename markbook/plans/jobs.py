@@ -120,6 +120,13 @@ def book_pnl_window(
     return reports.book_pnl_window(_build(spark, root, materialize=FACT).book_pnl, from_date, to_date)
 
 
+def _exposure_build(spark: SparkSession, root: str) -> Build:
+    """A build for the Risk report alone, which stores only the part of the fact that this report reads."""
+    b = _build(spark, root, materialize=LIVE)
+    b.pnl_fact = b.store(reports.open_positions(b.pnl_fact), "open_positions")
+    return b
+
+
 def position_exposure(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root, materialize=FACT).position_exposure
 
@@ -352,7 +359,7 @@ def check_price_jumps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_exposure_shares(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=FACT)
+    b = _exposure_build(spark, root)
     return checks.exposure_shares(b.position_exposure, b.cfg.share_tolerance)
 
 

@@ -46,6 +46,11 @@ def book_pnl_window(report: DataFrame, from_date: dt.date, to_date: dt.date) ->
     return report.filter(F.col("position_date").between(F.lit(from_date), F.lit(to_date)))
 
 
+def open_positions(fact: DataFrame) -> DataFrame:
+    """The part of the fact that the Risk report reads: open positions, without their cash and PnL."""
+    return fact.filter(F.col("shares_held") != 0).select("book", "trader", "instrument", "currency", "position_date", "shares_held", "market_value", "price_age_days")
+
+
 def position_exposure(fact: DataFrame, securities: DataFrame) -> DataFrame:
     """Risk report: open positions with value, share of book value and price age.
 
@@ -54,7 +59,7 @@ def position_exposure(fact: DataFrame, securities: DataFrame) -> DataFrame:
     a partial aggregate.  The totals, one row per book and day, and the
     securities, one row per ticker, are broadcast, so the fact is not shuffled.
     """
-    open_rows = fact.filter(F.col("shares_held") != 0)
+    open_rows = open_positions(fact)
     totals = open_rows.groupBy("book", "position_date").agg(F.sum("market_value").alias("_book_value"))
     joined = open_rows.join(
         F.broadcast(totals.withColumnRenamed("book", "_tbook").withColumnRenamed("position_date", "_tdate")),
