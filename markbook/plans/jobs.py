@@ -128,7 +128,7 @@ def _exposure_build(spark: SparkSession, root: str) -> Build:
 
 
 def position_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return _build(spark, root, materialize=FACT).position_exposure
+    return _exposure_build(spark, root).position_exposure
 
 
 def cash_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +306,7 @@ def check_positions_declared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_pnl_fact_declared(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=FACT)
+    b = _build(spark, root, materialize=FACT | {"position_steps"})
     return checks.pnl_fact_declared(b.marked_positions, b.pnl_fact)
 
 
@@ -315,7 +315,7 @@ def check_price_history_declared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_reports_declared(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root, materialize=FACT | {"position_steps"})
+    b = _build(spark, root, materialize=FACT)
     return checks.reports_declared(b.book_pnl, b.position_exposure, b.cash_balance)
 
 
@@ -371,7 +371,7 @@ def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def position_exposure_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Per book and day, the open position with the largest share of the book."""
-    return _build(spark, root, materialize=FACT).position_concentration
+    return _exposure_build(spark, root).position_concentration
 
 
 def price_age_report(spark: SparkSession, root: str, max_days: int = 5) -> DataFrame:
