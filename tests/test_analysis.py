@@ -4,9 +4,11 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from markbook.plans import analysis, jobs
+from markbook.config import PipelineConfig
+from markbook.plans import analysis, core, jobs, staging
 from markbook.plans.build import Build
-from tests.fixtures import D
+from markbook.sources.tables import write_table
+from tests.fixtures import D, closes, fx_rows, raw_trades, trade
 
 UTC = dt.timezone.utc
 
@@ -78,23 +80,38 @@ def test_realized_and_open_profit_add_up_to_the_pnl_of_each_position(spark, data
     assert known and all(total[p] == newest[p][1] for p in known if newest[p][1] is not None)
 
 
-def test_the_newest_positions_are_those_marked_on_the_newest_day(spark, data_root):
-    build = Build(spark, os.path.join(data_root, "odd"), materialize=jobs.LIVE)
-    marked = build.marked_positions
-    newest = marked.agg({"position_date": "max"}).first()[0]
-    rows = sorted(map(str, build.newest_positions.collect()))
-    assert rows == sorted(map(str, marked.filter(marked.position_date == newest).collect())) != []
+def positions(spark):
+    """Three positions, one of which starts after the last price; every value is made up for the test."""
+    days, cfg = [D(2025, 1, 30), D(2025, 1, 31), D(2025, 2, 3)], PipelineConfig(start_date=D(2025, 1, 6))
+    trades = [
+        trade("T1", 1, "NEW", 5, 9, days[0]), trade("T2", 1, "NEW", 2, 11, days[2], side="SELL"),
+        trade("T3", 1, "NEW", 4, 9, days[1], trader="T2"), trade("T4", 1, "NEW", 4, 9, D(2025, 2, 4), trader="T3"),
+    ]
+    live = core.live_trades(staging.trade_versions(raw_trades(spark, trades)))
+    daily = core.daily_prices(staging.stock_prices(closes(spark, [("AAA", d, 10.0 + i) for i, d in enumerate(days)]), cfg))
+    calendar = core.trading_calendar(daily, cfg)
+    fx = core.fx_asof_daily(calendar, staging.fx_rates(fx_rows(spark, [("EUR", days[0], 0.9)]), cfg), cfg)
+    return live, calendar, core.filled_prices(live, calendar, daily, cfg), fx, days[-1]
 
 
-def test_numbered_shares_are_stored_once(spark, data_root):
-    build = Build(spark, os.path.join(data_root, "sf0.001"), materialize=jobs.LIVE)
+def test_positions_of_one_day_are_those_marked_on_it(spark):
+    live, calendar, filled, fx, newest = positions(spark)
+    marked = core.marked_trades(live, calendar, filled, fx)
+    rows = sorted(core.marked_on(core.position_steps(live, calendar), filled, fx, newest).collect())
+    assert rows == sorted(marked.filter(marked.position_date == newest).collect())
+    assert [(row.trader, row.shares_held) for row in rows] == [("T1", 3), ("T2", 4)]
+    assert core.marked_on(core.position_steps(live, calendar), filled, fx, None).collect() == []
+
+
+def test_numbered_shares_are_stored_once(spark, tmp_path):
+    live, calendar, filled, fx, _ = positions(spark)
     stored = []
 
     def store(rows, name):
         stored.append(name)
-        return build.store(rows, name)
+        return write_table(rows, f"{tmp_path}/{name}")
 
-    trades = analysis.counted_trades(build.live_trades, build.calendar)
-    kept = sorted(map(str, analysis.realized_pnl(trades, build.newest_positions, store).collect()))
-    assert stored == ["numbered_shares"]
-    assert kept == sorted(map(str, analysis.realized_pnl(trades, build.marked_positions).collect())) != []
+    trades, marked = analysis.counted_trades(live, calendar), core.marked_trades(live, calendar, filled, fx)
+    kept = sorted(map(str, analysis.realized_pnl(trades, marked, store).collect()))
+    assert stored == ["numbered_shares"] and len(kept) == 3
+    assert kept == sorted(map(str, analysis.realized_pnl(trades, marked).collect()))
