@@ -17,9 +17,11 @@ def dec(col: Column | str, precision: int, scale: int) -> Column:
 
 
 def round_to(col: Column | str, scale: int, precision: int = 38) -> Column:
-    """Round half away from zero and fix the type to decimal(precision, scale)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.round(c, scale).cast(f"decimal({precision},{scale})")
+    """A decimal rounded half away from zero, with the type decimal(precision, scale).
+
+    The cast alone rounds that way, and costs nothing where the type fits already.
+    """
+    return dec(col, precision, scale)
 
 
 def div0(numerator: Column, denominator: Column) -> Column:

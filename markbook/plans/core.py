@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.config import PRICE_VARIABLES, VOLUME_VARIABLE, PipelineConfig
-from markbook.functions.money import shares_times_price, times_rate, value_plus_cash
+from markbook.functions.money import round_to, shares_times_price, times_rate, value_plus_cash
 from markbook.operators.timeseries import asof_join, densify, forward_fill, pivot_long
 from markbook.operators.versions import latest_version
 
@@ -360,12 +360,12 @@ def _valued(joined: DataFrame, fx_daily: DataFrame, extra: Sequence[str] = ()) -
 def pnl_fact(marked: DataFrame) -> DataFrame:
     """The published fact: amounts fixed at 6 decimals, the rate at 10."""
     def r6(c: str):
-        return F.round(F.col(c), 6).cast("decimal(38,6)").alias(c)
+        return round_to(c, 6).alias(c)
 
     return marked.select(
         "book", "trader", "instrument", "currency", "position_date", "action", "traded_quantity", "shares_held",
         r6("cash_flow"), r6("close_price_usd"),
-        F.round("usd_fx_rate", 10).cast("decimal(38,10)").alias("usd_fx_rate"),
+        round_to("usd_fx_rate", 10).alias("usd_fx_rate"),
         r6("close_price"), "last_price_date", "price_age_days",
         r6("market_value"), r6("cumulative_cash"), r6("pnl"),
     )

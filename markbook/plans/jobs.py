@@ -431,7 +431,7 @@ def reconcile_treasury_trades(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_summary(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
     """Every check's status line; the heavy shared models are stored first."""
-    return _build(spark, root, materialize=True).audit_summary(now)
+    return _build(spark, root, materialize=daily.SHARED | {"pnl_fact", *daily.REPORTS}).audit_summary(now)
 
 
 # loader
